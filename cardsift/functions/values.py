@@ -36,16 +36,30 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (F.abs(value) < float("inf"))
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_double(name: str) -> Column:
-    return F.col(name).cast("double")
+    return F.expr(f"double({quoted(name)})")
+
+
+# Expressions over all features are parsed from text: building them column by column takes thousands of JVM calls.
+def double_array(names: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})").cast("array<double>")
+
+
+def _holds_for_all(condition: str, names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(condition.format(quoted(name)) for name in names) or "true")
 
 
 def all_present(names: Iterable[str]) -> Column:
-    return all_of(is_present(as_double(name)) for name in names)
+    return _holds_for_all("{0} IS NOT NULL AND NOT isnan(double({0}))", names)
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    return all_of(is_finite(as_double(name)) for name in names)
+    return _holds_for_all("{0} IS NOT NULL AND abs(double({0})) < double('Infinity')", names)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -1,5 +1,7 @@
 """The five classifiers that model selection compares. All of them weigh the two classes equally."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,10 +11,11 @@ from typing import Protocol
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams
+from cardsift.functions.scores import sigmoid
 from cardsift.learning.boosting import Weighting, fit_boosted
 from cardsift.learning.concurrency import run_together
 from cardsift.learning.training_sets import TrainingSet
@@ -20,7 +23,7 @@ from cardsift.operators.weights import ClassCounts
 from cardsift.schema import DEFAULT_SEED, KEY, LABEL, SCORE, VECTOR
 from cardsift.sources.scratch import materialize
 
-_COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "weightCol": "_weight", "probabilityCol": "_probabilities"}
+_COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "weightCol": "_weight"}
 _UNPRUNED = {"maxDepth": 30, "cacheNodeIds": True}
 _ROWS_PER_PARTITION = 250_000
 _FOREST_PARTS = 10
@@ -47,27 +50,45 @@ class BoostingLearner:
 
 
 @dataclass(frozen=True)
-class MllibClassifier:
+class LinearClassifier:
+    """The coefficients of a logistic regression, applied as column arithmetic."""
+
+    intercept: float
+    slopes: Sequence[float]
+
+    @classmethod
+    def of(cls, models: Sequence[Model]) -> LinearClassifier:
+        (model,) = models
+        return cls(model.intercept, model.coefficients.toArray().tolist())
+
+    def log_odds(self) -> Column:
+        return sum((slope * F.get(VECTOR, place) for place, slope in enumerate(self.slopes)), F.lit(self.intercept))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SCORE, sigmoid(self.log_odds()))
+
+
+@dataclass(frozen=True)
+class AveragedModels:
     """One or more MLlib models, whose probabilities are averaged."""
 
     models: Sequence[Model]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumns({"_vector": array_to_vector(VECTOR), SCORE: F.lit(0.0)})
-        for model in self.models:
-            scored = (
-                model.transform(scored, {model.predictionCol: "", model.rawPredictionCol: ""})
-                .withColumn(SCORE, F.col(SCORE) + vector_to_array("_probabilities")[1])
-                .drop("_probabilities")
-            )
-        return scored.withColumn(SCORE, F.col(SCORE) / len(self.models)).drop("_vector")
+        scored, chances = rows.withColumn("_vector", array_to_vector(VECTOR)), []
+        for number, model in enumerate(self.models):
+            outputs = {model.probabilityCol: f"_chances_{number}", model.predictionCol: "", model.rawPredictionCol: ""}
+            scored = model.transform(scored, outputs)
+            chances.append(vector_to_array(F.col(f"_chances_{number}"))[1])
+        return scored.select(*rows.drop(SCORE).columns, (sum(chances) / len(chances)).alias(SCORE))
 
 
 @dataclass(frozen=True)
 class MllibLearner:
-    """Fits, with balanced class weights, the estimators that ``estimators`` makes for a number of rows."""
+    """Fits the ``estimators`` for a number of rows with balanced weights, and joins them into a ``classifier``."""
 
     estimators: Callable[[int], list[Estimator]]
+    classifier: Callable[[Sequence[Model]], Classifier] = AveragedModels
 
     def fit(self, sets: Sequence[TrainingSet]) -> list[Classifier]:
         if not sets:
@@ -81,7 +102,7 @@ class MllibLearner:
             for training, rows in zip(sets, inputs)
         ]
         models = iter(run_together(spark, [fit for of_set in fits for fit in of_set]))
-        return [MllibClassifier([next(models) for _ in of_set]) for of_set in fits]
+        return [self.classifier([next(models) for _ in of_set]) for of_set in fits]
 
 
 def _weighted_vectors(training: TrainingSet) -> DataFrame:
@@ -120,7 +141,7 @@ def _forest(_row_count: int) -> list[Estimator]:
 
 BASELINE = "boosted"
 CANDIDATES: dict[str, Learner] = {
-    "logistic": MllibLearner(_logistic),
+    "logistic": MllibLearner(_logistic, LinearClassifier.of),
     "tree": MllibLearner(_tree),
     "forest": MllibLearner(_forest),
     BASELINE: BoostingLearner(BoostParams()),

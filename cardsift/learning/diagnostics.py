@@ -1,7 +1,5 @@
 """What a fitted model depends on, and how it came to be as good as it is."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,14 +109,9 @@ def logistic_terms(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         return literal_table(rows.sparkSession, [], columns)
     transform = fit_interpolated(rows, spec)
     training = TrainingSet(examples(transform.apply(rows), spec.target), counts, transform)
-    (model,) = CANDIDATES["logistic"].fit([training])[0].models
-    slopes = model.coefficients.toArray().tolist()
-    objective = _weighted_loss(training, model.intercept, slopes) + sum(slope**2 for slope in slopes) / 2
-    terms = [("intercept", model.intercept), *zip(spec.features, slopes)]
+    (model,) = CANDIDATES["logistic"].fit([training])
+    loss = F.sum(counts.balanced_weights().column() * log_loss(F.col("log_odds"), F.col(LABEL)))
+    penalty = sum(slope**2 for slope in model.slopes) / 2
+    objective = training.rows.withColumn("log_odds", model.log_odds()).agg(loss).first()[0] + penalty
+    terms = [("intercept", model.intercept), *zip(spec.features, model.slopes)]
     return literal_table(rows.sparkSession, [(*term, objective, counts.total) for term in terms], columns)
-
-
-def _weighted_loss(training: TrainingSet, intercept: float, slopes: Sequence[float]) -> float:
-    log_odds = sum((slope * F.col(VECTOR)[place] for place, slope in enumerate(slopes)), F.lit(intercept))
-    loss = training.counts.balanced_weights().column() * log_loss(F.col("log_odds"), F.col(LABEL))
-    return training.rows.withColumn("log_odds", log_odds).agg(F.sum(loss)).first()[0]

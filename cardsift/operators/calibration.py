@@ -30,8 +30,9 @@ class Calibration:
     loss_after: float | None
 
     def corrected(self, score: Column) -> Column:
+        """The corrected probability; null if the score is no probability or there is no correction."""
         if self.slope is None:
-            raise ValueError("these scores admit no correction: they have one class, or the classes do not overlap")
+            return F.lit(None).cast("double")
         return F.when(score.between(0.0, 1.0), sigmoid(self.slope * logit(score, _SCORE_MARGIN) + self.intercept))
 
 

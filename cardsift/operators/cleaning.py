@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.rules import Rule, passes, rejection_reason
+from cardsift.functions.values import quoted
 from cardsift.schema import AUDIT_COLUMNS, BATCH_DATE, KEY
 
 COPIES = "_copies"
@@ -28,9 +29,12 @@ def count_copies(rows: DataFrame, key: str | None = None) -> DataFrame:
     """
     identity = [key] if key else business_columns(rows)
     others = [
-        (F.min if name in AUDIT_COLUMNS else F.first)(name).alias(name) for name in rows.columns if name not in identity
+        F.expr(f"{'min' if name in AUDIT_COLUMNS else 'first'}({quoted(name)}) AS {quoted(name)}")
+        for name in rows.columns
+        if name not in identity
     ]
-    return rows.groupBy(*identity).agg(F.count("*").alias(COPIES), *others).select(*rows.columns, COPIES)
+    distinct = rows.groupBy(*map(quoted, identity)).agg(F.count("*").alias(COPIES), *others)
+    return distinct.selectExpr(*map(quoted, rows.columns), COPIES)
 
 
 def deduplicate(rows: DataFrame, key: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import FeatureSpec
-from cardsift.functions.values import all_present, as_double, is_finite
+from cardsift.functions.values import all_present, as_double, double_array, is_finite
 from cardsift.operators.ordering import value_cuts
 from cardsift.operators.quantiles import approx_quartiles, exact_quartiles
 from cardsift.schema import VECTOR
@@ -111,21 +111,18 @@ def _exact_scales(values: DataFrame, names: Sequence[str], interpolate: bool) ->
     return {names[row[FEATURE_NO]]: Scale.from_quartiles(row.q1, row.median, row.q3) for row in quartiles}
 
 
-def _as_array(names: Sequence[str]) -> Column:
-    return F.array(*map(as_double, names)).cast("array<double>")
-
-
 def assemble(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pack columns unchanged into ``features``, dropping rows with a null or NaN in any of them."""
-    return rows.where(all_present(names)).withColumn(VECTOR, _as_array(names))
+    return rows.where(all_present(names)).withColumn(VECTOR, double_array(names))
 
 
 def melt(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(feature_no, value)`` row per cell, so that one grouped job serves all features."""
-    return rows.select(*keep, F.posexplode(_as_array(names)).alias(FEATURE_NO, VALUE))
+    return rows.select(*keep, F.posexplode(double_array(names)).alias(FEATURE_NO, VALUE))
 
 
 def melted_cuts(rows: DataFrame, names: Sequence[str]) -> list[float]:
     """Bucket cuts for ``melt``. One cell of each row is enough to balance them."""
-    cell = _as_array(names)[F.pmod(F.hash(*names), F.lit(len(names)))]
+    cells = double_array(names)
+    cell = cells[F.pmod(F.hash(cells), F.lit(len(names)))]
     return value_cuts(rows.select(cell.alias(VALUE)), VALUE)

@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.functions.scores import CONFUSION_CELLS, FRAUD_RATES
 from cardsift.operators.alerts import PAID_ON, choose_thresholds, decile_lift, top_alerts_per_day
@@ -135,6 +136,13 @@ def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, [astuple(calibration)], columns)
 
 
+def recalibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score beside its corrected probability, which is null where there is no score or no correction."""
+    logged = _logged(spark, data_dir)
+    corrected = fit_calibration(logged).corrected(F.col(SCORE))
+    return logged.select(KEY, LABEL, SCORE, corrected.alias("corrected_probability"))
+
+
 def predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export label, prediction and fraud probability of every row as CSV, and return what reads back."""
     rows = _logged(spark, data_dir).select(LABEL, PREDICTION, SCORE)

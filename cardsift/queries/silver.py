@@ -23,6 +23,10 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, silver)
 
 
+# The result of silver_clean without its timestamps.
+DISTINCT_VALID_ROWS_SQL = f"SELECT * FROM {CLEAN_TXNS_SQL}"
+
+
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start silver from the history, add the feed's rows that it does not hold yet, and return it."""
     silver = scratch_folder(spark, "incremental")

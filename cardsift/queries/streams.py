@@ -30,6 +30,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, _replay(spark, data_dir, "card_txns", jobs.ingest_stream))
 
 
+# The result of stream_bronze_ingest without its timestamp.
+HISTORY_SQL = "SELECT * FROM card_txns"
+
+
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the history has streamed in: each distinct valid row once."""
     job = partial(jobs.clean_stream, rules=transaction_rules())
