@@ -9,17 +9,23 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_FIELD = r'(?<![^,])"([^,]*)"(?![^,])'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A(?:[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
+NUMBER_TYPES = ("int", "bigint", "double")
 
-# The number types, narrowest first, with the text that each accepts.
-NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
+_QUOTED_FIELD = r'"(?<![^,]")([^,]*)"(?![^,])'
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)"
+
+
+def _unquoted(line: Column) -> Column:
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return F.split(unquoted, ",", -1)
+    return F.split(_unquoted(line), ",", -1)
+
+
+def _count_commas(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
 
 
 def header_names(header: Column) -> Column:
@@ -31,6 +37,14 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def fits(text: Column, sql_type: str) -> Column:
-    """The text is a number within the range of the type."""
-    return text.rlike(NUMBER_PATTERNS[sql_type]) & text.try_cast(sql_type).isNotNull()
+def leading_numbers(line: Column) -> Column:
+    """How many fields at the start of a line are empty or a number. One match covers the whole line."""
+    return _count_commas(F.regexp_extract(F.concat(_unquoted(line), F.lit(",")), rf"\A(?:{_DECIMAL}?,)*+", 0))
+
+
+def narrowest_type(text: Column) -> Column:
+    """The place in ``NUMBER_TYPES`` of the first type that the text fits, or the place after the last."""
+    whole = F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
+    beyond_32_bits = ~F.shiftright(whole, 31).isin(0, -1)
+    as_double = F.when(text.rlike(rf"\A{_DECIMAL}\z"), NUMBER_TYPES.index("double"))
+    return F.coalesce(beyond_32_bits.cast("int"), as_double, F.lit(len(NUMBER_TYPES)))

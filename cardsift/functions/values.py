@@ -45,11 +45,15 @@ def as_double(name: str) -> Column:
     return F.expr(f"double({quoted(name)})")
 
 
-# Expressions over all features are parsed from text: building them column by column takes thousands of JVM calls.
+# Long expressions are parsed from text, because building them piece by piece takes thousands of JVM calls.
 def double_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})").cast("array<double>")
 
 
+def double_literals(values: Iterable[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+
 def _holds_for_all(condition: str, names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(condition.format(quoted(name)) for name in names) or "true")
 

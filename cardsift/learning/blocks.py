@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import seeded_hash, uniform_draw
 from cardsift.learning.training_sets import TrainingSet
-from cardsift.learning.trees import BINS, Growth, Sapling, Tree, add_trees, deepen, feature_columns, histogram
+from cardsift.learning.trees import (
+    BINS,
+    Growth,
+    Sapling,
+    Tree,
+    add_trees,
+    deepen,
+    feature_columns,
+    histogram,
+    histogram_shape,
+)
 from cardsift.schema import DEFAULT_SEED, LABEL, VECTOR
 from cardsift.sources.scratch import checkpoint_folder
 
@@ -134,7 +144,8 @@ class BinnedBlocks:
             return key, deepen(growths[key], sums)
 
         partials = self._cached[-1].mapPartitionsWithIndex(partial_sums)
-        if self._spread > 1 and self._spread * _histogram_bytes(growths.values()) <= _DIRECT_SUM_BYTES:
+        cells = sum(math.prod(histogram_shape(growth)) for growth in growths.values())
+        if self._spread > 1 and self._spread * cells * np.dtype(complex).itemsize <= _DIRECT_SUM_BYTES:
             totals = dict.fromkeys(growths, 0.0)
             for (key, _), part in partials.collect():
                 totals[key] += part
@@ -158,12 +169,6 @@ class BinnedBlocks:
             self._cached.pop(0).unpersist()
 
 
-def _histogram_bytes(growths: Iterable[Growth]) -> int:
-    """An upper bound on the size of one histogram per model: three doubles for each leaf, feature and bin."""
-    saplings = (sapling for growth in growths for sapling in growth.saplings)
-    return sum(3 * 8 * (len(splits) + 1) * len(features) * BINS for splits, _, features, _ in saplings)
-
-
 def _pack(sets: Sequence[TrainingSet], edges: Sequence[Sequence[np.ndarray]], sizes: Sequence[int]) -> DataFrame:
     """One row of packed arrays per block."""
 

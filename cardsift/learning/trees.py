@@ -60,62 +60,76 @@ def add_trees(margins: np.ndarray, trees: Sequence[Tree], columns: np.ndarray) -
 def histogram(
     growth: Growth, bins: np.ndarray, labels: np.ndarray, hashes: np.ndarray, margins: np.ndarray
 ) -> np.ndarray:
-    """Sum the loss gradient, its curvature and, if leaves have a minimum size, the rows.
+    """Sum the derivatives of the loss and, if leaves have a minimum size, count the rows.
 
-    The axes are the statistic, the leaves of all saplings in turn, the sapling's features, and the bins.
+    The axes are those two statistics, a sapling's features, the leaves of all saplings in turn, and the bins.
+    Gradient and curvature are the real and imaginary part of one number, so one scattered add sums both.
     """
     chance = 1.0 / (1.0 + np.exp(-add_trees(margins, growth.recent_trees, bins)))
     steps = np.take(growth.class_weights, labels) / _GRADIENT_STEP
-    statistics = np.rint([steps * (chance - labels), steps * chance * (1.0 - chance)]) * _GRADIENT_STEP
-    if growth.min_leaf_rows > 1:
-        statistics = np.vstack([statistics, np.ones(len(labels))])
+    derivatives = np.empty(len(labels), complex)
+    derivatives.real = np.rint(steps * (chance - labels)) * _GRADIENT_STEP
+    derivatives.imag = np.rint(steps * chance * (1.0 - chance)) * _GRADIENT_STEP
+    statistics = [derivatives, np.ones_like(derivatives)] if growth.min_leaf_rows > 1 else [derivatives]
 
-    parts = []
+    sums = np.zeros(histogram_shape(growth), complex)
+    by_cell, first_leaf = sums.reshape(*sums.shape[:2], -1), 0
     for splits, _, features, salt in growth.saplings:
         sampled = statistics
         if growth.subsample < 1:
-            sampled = statistics * (hashes * np.uint64(salt) < np.uint64(growth.subsample * 2**64))
-        first_cell, cell_count = leaves_of(splits, bins).astype(np.intp) * BINS, (len(splits) + 1) * BINS
-        sums = np.empty((len(sampled), len(features), cell_count))
-        for place, feature in enumerate(features):
-            cells = first_cell + bins[feature]
-            for kind in range(len(sampled)):
-                sums[kind, place] = np.bincount(cells, sampled[kind], cell_count)
-        parts.append(sums.reshape(len(sampled), len(features), -1, BINS).swapaxes(1, 2))
-    return np.concatenate(parts, axis=1)
+            drawn = hashes * np.uint64(salt) < np.uint64(growth.subsample * 2**64)
+            sampled = [values * drawn for values in statistics]
+        first_cell = (leaves_of(splits, bins).astype(np.intp) + first_leaf) * BINS
+        for totals, values in zip(by_cell, sampled):
+            for of_feature, feature in zip(totals, features):
+                np.add.at(of_feature, first_cell + bins[feature], values)
+        first_leaf += len(splits) + 1
+    return sums
+
+
+def histogram_shape(growth: Growth) -> tuple[int, int, int, int]:
+    leaf_count = sum(len(splits) + 1 for splits, *_ in growth.saplings)
+    _, _, features, _ = growth.saplings[0]
+    return 1 + (growth.min_leaf_rows > 1), len(features), leaf_count, BINS
 
 
 def deepen(growth: Growth, sums: np.ndarray) -> tuple[list[Sapling], list[Tree]]:
-    """Split each leaf where that lowers the loss most, given the histogram of all rows.
+    """Add a level to every sapling, given the histogram of all rows.
 
     Returns the saplings that go on growing, and those that reached full depth as trees whose leaves take
     one Newton step.
     """
-    below = sums.cumsum(axis=3)
-    above = below[..., -1:] - below
-    below, above = (side.reshape(*sums.shape[:2], -1) for side in (below, above))
-    whole = below[..., -1:]
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + growth.l2_penalty)
-
-    allowed = np.minimum(below[1], above[1]) >= growth.min_leaf_weight
-    if growth.min_leaf_rows > 1:
-        allowed &= np.minimum(below[2], above[2]) >= growth.min_leaf_rows
-    gains = (worth(below) + worth(above) - worth(whole)) * allowed
-    worthwhile = gains.max(axis=1) > _MIN_GAIN
-    choices = np.where(worthwhile, gains.argmax(axis=1), -1)
-
-    saplings, trees, start = [], [], 0
+    saplings, trees, first_leaf = [], [], 0
     for splits, depth, features, salt in growth.saplings:
-        leaves = np.arange(start, start + len(splits) + 1)
-        divided = leaves[worthwhile[leaves]]
-        picks = zip((divided - start).tolist(), choices[divided].tolist())
-        splits = [*splits, *((leaf, features[choice // BINS], choice % BINS) for leaf, choice in picks)]
+        leaf_count = len(splits) + 1
+        new_splits, leaves = _split_leaves(growth, features, sums[:, :, first_leaf : first_leaf + leaf_count])
         if depth + 1 < growth.max_depth:
-            saplings.append((splits, depth + 1, features, salt))
+            saplings.append((splits + new_splits, depth + 1, features, salt))
         else:
-            gradient, curvature = np.hstack([below[:2, leaves, choices[leaves]], above[:2, divided, choices[divided]]])
-            trees.append((splits, (-growth.learning_rate * gradient / (curvature + growth.l2_penalty)).tolist()))
-        start += len(leaves)
+            values = -growth.learning_rate * leaves.real / (leaves.imag + growth.l2_penalty)
+            trees.append((splits + new_splits, values.tolist()))
+        first_leaf += leaf_count
     return saplings, trees
+
+
+def _split_leaves(growth: Growth, features: Sequence[int], sums: np.ndarray) -> tuple[list[Split], np.ndarray]:
+    """Split each leaf where that lowers the loss most. Also returns the summed derivatives of the new leaves."""
+
+    def worth(derivatives: np.ndarray) -> np.ndarray:
+        return derivatives.real**2 / (derivatives.imag + growth.l2_penalty)
+
+    leaves = sums[0, 0].sum(axis=1)
+    heavy = np.flatnonzero(leaves.imag >= 2 * growth.min_leaf_weight)
+    below = sums.swapaxes(1, 2)[:, heavy].cumsum(axis=3).reshape(len(sums), len(heavy), len(features) * BINS)
+    above = below[..., -1:] - below
+    allowed = np.minimum(below[0].imag, above[0].imag) >= growth.min_leaf_weight
+    if growth.min_leaf_rows > 1:
+        allowed &= np.minimum(below[1].real, above[1].real) >= growth.min_leaf_rows
+    merits = (worth(below[0]) + worth(above[0])) * allowed
+
+    divided = np.flatnonzero(merits.max(axis=1) - worth(leaves[heavy]) > _MIN_GAIN)
+    cells = merits.argmax(axis=1)[divided]
+    leaves[heavy[divided]] = below[0, divided, cells]
+    picks = zip(heavy[divided].tolist(), cells.tolist())
+    splits = [(leaf, features[cell // BINS], cell % BINS) for leaf, cell in picks]
+    return splits, np.concatenate([leaves, above[0, divided, cells]])

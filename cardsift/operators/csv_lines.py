@@ -6,9 +6,16 @@ where or why a line failed; these operators match each file by its own header an
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cardsift.functions.csv_fields import NUMBER_PATTERNS, fits, header_names, is_blank, split_fields
+from pyspark.sql.types import DoubleType, StructType
+
+from cardsift.functions.csv_fields import (
+    NUMBER_TYPES,
+    header_names,
+    is_blank,
+    leading_numbers,
+    narrowest_type,
+    split_fields,
+)
 from cardsift.functions.values import first_match
 from cardsift.operators.joins import join_lookup
 
@@ -16,7 +23,7 @@ BLANK = "blank"
 REFUSED_FILE = "refused_file"
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "bad_column", "field_count", "line_text")
 
-_INFERRED_TYPES = (*NUMBER_PATTERNS, "string")
+_INFERRED_TYPES = (*NUMBER_TYPES, "string")
 
 
 def _expected_names(schema: StructType) -> Column:
@@ -57,19 +64,18 @@ def check_headers(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Check every line against a schema of int, bigint and double columns.
 
-    A line that loads has a null ``reason`` and its values, taken by header name, in the struct ``row``. Other
-    lines have the first reason that applies: ``blank``, ``refused_file``, ``field_count``, or ``bad_value``
-    with the leftmost ``bad_column``. Header lines are checked like any other and never load.
+    A line that can be loaded has a null ``reason``. Others have the first that applies: ``blank``,
+    ``refused_file``, ``field_count``, or ``bad_value`` with the leftmost ``bad_column``. Header lines are
+    checked like any other and never pass. ``places`` says where in ``fields`` each column of the schema is.
     """
-    types = {column.name.lower(): column.dataType.simpleString() for column in schema}
-    unsupported = set(types.values()) - set(NUMBER_PATTERNS)
-    if unsupported:
-        raise ValueError(f"checked CSV loading supports {list(NUMBER_PATTERNS)}, not {sorted(unsupported)}")
+    types = [column.dataType.simpleString() for column in schema]
+    if not set(types) <= set(NUMBER_TYPES):
+        raise ValueError(f"checked CSV loading supports {NUMBER_TYPES}, not {schema.simpleString()}")
 
-    names, fields = F.col("names"), F.col("fields")
+    names, line = F.col("names"), F.col("line_text")
     places = F.transform(_expected_names(schema), lambda name: (F.array_position(names, name) - 1).cast("int"))
     layouts = (
         file_headers(lines)
@@ -77,43 +83,58 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .select("file_id", "header_line_no", F.when(_is_accepted(names, schema), places).alias("places"))
     )
 
-    faults, values = [], []
-    for number, (name, sql_type) in enumerate(types.items()):
-        place = F.col("places")[number]
-        text = F.get(fields, place)
-        faults.append(F.when((text != "") & ~fits(text, sql_type), place))
-        values.append(F.when(text != "", text).try_cast(sql_type).alias(schema.names[number]))
+    faults = [leading_numbers(line)]
+    for number, sql_type in enumerate(types):
+        if sql_type != "double":
+            text, place = _field_of("fields", number), F.get("places", number)
+            faults.append(F.when((text != "") & (narrowest_type(text) > NUMBER_TYPES.index(sql_type)), place))
     reason = first_match(
         {
-            BLANK: is_blank(F.col("line_text")),
+            BLANK: is_blank(line),
             REFUSED_FILE: F.col("places").isNull(),
-            "field_count": F.size(fields) != len(schema),
-            "bad_value": F.col("bad_place").isNotNull(),
+            "field_count": F.size("fields") != len(schema),
+            "bad_value": F.col("bad_place") < len(schema),
         }
     )
     bad_column = F.element_at(_expected_names(schema), F.array_position("places", F.col("bad_place")).cast("int"))
-    # Exploding a one-element array computes it once per line: Spark does not copy it into later filters.
     return (
         join_lookup(lines, layouts, ["file_id"])
-        .withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
-        .withColumn("bad_place", F.explode_outer(F.array(F.array_min(F.array(*faults)))))
-        .select(
-            "file_id",
-            "line_no",
-            "header_line_no",
-            "line_text",
-            reason.alias("reason"),
-            F.when(reason == "bad_value", bad_column).alias("bad_column"),
-            F.size(fields).alias("field_count"),
-            F.when(reason.isNull(), F.struct(*values)).alias("row"),
-        )
+        .withColumn("fields", _once(split_fields(line)))
+        .withColumn("bad_place", _once(F.array_min(F.array(*faults))))
+        .withColumns({"reason": reason, "field_count": F.size("fields")})
+        .withColumn("bad_column", F.when(F.col("reason") == "bad_value", bad_column))
+    )
+
+
+def _once(value: Column) -> Column:
+    """The value, computed once per row: Spark does not copy an exploded column into the filters that use it."""
+    return F.explode_outer(F.array(value))
+
+
+def _field_of(fields: str, column_number: int) -> Column:
+    return F.get(fields, F.get("places", column_number))
+
+
+def with_values(checked: DataFrame, schema: StructType) -> DataFrame:
+    """Add the struct ``row`` to checked lines: their typed values by header name, all null for a failed line."""
+    values = [
+        _field_of("doubles" if column.dataType == DoubleType() else "sound_fields", number)
+        .try_cast(column.dataType)
+        .alias(column.name)
+        for number, column in enumerate(schema)
+    ]
+    return (
+        checked.withColumn("sound_fields", F.when(F.col("reason").isNull(), F.col("fields")))
+        .withColumn("doubles", F.col("sound_fields").try_cast("array<double>"))
+        .withColumn("row", F.struct(*values))
+        .drop("sound_fields", "doubles")
     )
 
 
 def bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The data lines that cannot be loaded. Blank lines are ignored."""
     failed = (F.col("reason") != BLANK) & (F.col("line_no") > F.col("header_line_no"))
-    return parse_lines(lines, schema).where(failed).select(*QUARANTINE_COLUMNS)
+    return check_lines(lines, schema).where(failed).select(*QUARANTINE_COLUMNS)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -121,8 +142,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     ``non_numeric`` counts the values that force a column to be text. A column without values is text too.
     """
-    text, as_text = F.col("text"), len(NUMBER_PATTERNS)
-    width = F.coalesce(*(F.when(fits(text, name), rank) for rank, name in enumerate(NUMBER_PATTERNS)), F.lit(as_text))
+    text, as_text = F.col("text"), len(NUMBER_TYPES)
     starts = lines.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
     marked = join_lookup(lines, starts, ["file_id"])
     in_header = F.col("line_no") == F.col("header_line_no")
@@ -133,7 +153,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         marked.where(~in_header)
         .select("file_id", fields.alias("place", "text"))
         .where(text != "")
-        .select("file_id", "place", width.alias("width"))
+        .select("file_id", "place", narrowest_type(text).alias("width"))
         .groupBy("file_id", "place")
         .agg(
             F.max("width").alias("widest"),

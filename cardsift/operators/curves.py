@@ -101,6 +101,7 @@ def rank_auc(
     label: str = LABEL,
     counts: Mapping[str, Column] | None = None,
     cuts: Sequence[float] | None = None,
+    fine: bool = False,
 ) -> DataFrame:
     """The exact chance that a fraud has a higher value than a normal row, ties counting half, as ``roc_auc``.
 
@@ -112,9 +113,9 @@ def rank_auc(
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
     frauds, normals = F.col("fraud_count"), F.col("normal_count").cast("double")
 
-    beaten_in_bucket = F.sum(normals).over(up_to_row([*by, BUCKET], [value])) - normals / 2
+    beaten_in_bucket = F.sum(normals).over(up_to_row([BUCKET, *by], [value])) - normals / 2
     buckets = (
-        tally(rows, value, counts, by, cuts)
+        tally(rows, value, counts, by, cuts, fine)
         .withColumn("wins", frauds * beaten_in_bucket)
         .groupBy(*by, BUCKET)
         .agg(F.sum("wins").alias("wins"), *totals)

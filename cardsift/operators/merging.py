@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import fingerprint
 from cardsift.functions.rules import Rule, passes
-from cardsift.operators.cleaning import business_columns, one_per_key
+from cardsift.operators.cleaning import business_columns
 from cardsift.schema import BATCH_DATE, KEY
 
 CONTENT_HASH = "content_hash"
@@ -31,8 +31,15 @@ def first_arrivals(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Adds ``content_hash``. Stored with the rows, it lets later loads compare two narrow columns.
     """
     content = [name for name in business_columns(rows) if name != BATCH_DATE]
-    hashed = rows.where(passes(rules)).withColumn(CONTENT_HASH, fingerprint(content))
-    return one_per_key(hashed, [KEY, CONTENT_HASH], BATCH_DATE, latest=False)
+    earliest = [F.min(name).alias(name) for name in rows.columns if name not in content]
+    distinct = rows.where(passes(rules)).groupBy(*content).agg(*earliest)
+    return distinct.select(*rows.columns, fingerprint(content).alias(CONTENT_HASH))
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Each transaction's row of its latest delivery. Spark applies the rank limit before the shuffle as well."""
+    latest_first = Window.partitionBy(KEY).orderBy(F.desc(BATCH_DATE))
+    return rows.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def as_versions(rows: DataFrame, rules: Sequence[Rule], revision: Column) -> DataFrame:

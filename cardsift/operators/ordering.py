@@ -12,12 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsift.functions.values import counts_of
+from cardsift.functions.values import counts_of, double_literals, is_finite, named
+from cardsift.operators.joins import join_lookup
 
 BUCKET = "_bucket"
 _SLICE = "_slice"
 _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 32_768
+_FINE_STEPS = 16
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -25,23 +27,30 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def value_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Approximate quantiles that cut a column into buckets of similar size.
+    """The extremes of a column and approximate quantiles between them, which cut it into buckets of similar size.
 
     They are taken over all groups together, which bounds the share of any group in any bucket.
     """
     buckets = bucket_count(rows.sparkSession)
-    return rows.approxQuantile(value, [step / buckets for step in range(1, buckets)], 1 / buckets)
+    shares = double_literals(step / buckets for step in range(buckets + 1))
+    return rows.where(is_finite(F.col(value))).agg(F.percentile_approx(value, shares, 2 * buckets)).first()[0] or []
 
 
-def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the number of distinct cuts that do not exceed the value. Nulls and NaN get buckets of their own."""
-    inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
-    if not inner:
-        inner = [0.0]
-    buckets = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=value, outputCol=BUCKET, handleInvalid="keep")
+def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], fine: bool = False) -> DataFrame:
+    """Add a ``BUCKET`` that rises by one at each distinct cut. Nulls and NaN get buckets of their own.
+
+    With ``fine``, each bucket is divided again into equal steps. That suits a few large groups, where it
+    narrows down which values have to be sorted at all.
+    """
+    splits = [-math.inf, *sorted({0.0, *filter(math.isfinite, cuts)}), math.inf]
+    buckets = Bucketizer(splits=splits, inputCol=value, outputCol=BUCKET, handleInvalid="keep")
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-    normalized = rows.withColumn(value, F.col(value) + 0.0)
-    return buckets.transform(normalized).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    coarse = buckets.transform(rows.withColumn(value, F.col(value) + 0.0)).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    if not fine:
+        return coarse
+    low, high = (F.get(double_literals(ends), BUCKET) for ends in (splits, splits[1:]))
+    step = F.least(F.width_bucket(value, low, high, F.lit(_FINE_STEPS)), F.lit(_FINE_STEPS))
+    return coarse.withColumn(BUCKET, F.col(BUCKET) * _FINE_STEPS + step)
 
 
 def tally(
@@ -50,6 +59,7 @@ def tally(
     counts: Mapping[str, Column],
     by: Sequence[str] = (),
     cuts: Sequence[float] | None = None,
+    fine: bool = False,
 ) -> DataFrame:
     """One row per group and distinct value, with its bucket and a count for each condition.
 
@@ -57,7 +67,7 @@ def tally(
     """
     if cuts is None:
         cuts = value_cuts(rows, value)
-    return with_bucket(rows.groupBy(*by, value).agg(*counts_of(counts)), value, cuts)
+    return with_bucket(rows.groupBy(*by, value).agg(*counts_of(counts)), value, cuts, fine)
 
 
 def up_to_row(partition: Sequence[str], order: Sequence[str], descending: bool = False) -> WindowSpec:
@@ -67,40 +77,58 @@ def up_to_row(partition: Sequence[str], order: Sequence[str], descending: bool =
 
 
 def running_totals(
-    rows: DataFrame,
-    order: Sequence[str],
-    measures: Sequence[str],
-    by: Sequence[str] = (),
-    descending: bool = False,
-    buckets_where: Column | None = None,
+    rows: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """Add ``<measure>_so_far``, which includes the row itself, and ``<measure>_total`` within each group.
 
-    The rows need a ``BUCKET`` column that never falls as ``order`` rises. ``buckets_where`` is a condition on
-    ``<measure>_before``, ``<measure>_through`` and ``<measure>_total`` of a bucket; other buckets are left
-    out before they are sorted.
+    The rows need a ``BUCKET`` column that never falls as ``order`` rises.
     """
-    slice_key = F.struct(*by, BUCKET).alias(_SLICE)  # Unlike plain join keys, structs match on null fields.
     sums = rows.groupBy(*by, BUCKET).agg(*(F.sum(name).alias(name) for name in measures))
-    bounds = []
+    offsets = _with_offsets(sums, measures, by, descending).drop(*by, BUCKET)
+    placed = rows.withColumn(_SLICE, _slice(by)).join(offsets, _SLICE)
+    return placed.select(*rows.drop(BUCKET).columns, *_accumulated(order, measures, descending))
+
+
+def running_counts_where(
+    rows: DataFrame,
+    value: str,
+    counts: Mapping[str, Column],
+    bucket_matters: Column,
+    by: Sequence[str] = (),
+    cuts: Sequence[float] | None = None,
+) -> DataFrame:
+    """The ``running_totals`` of a ``tally``, but only for the values in buckets that matter.
+
+    A first scan only counts the buckets. ``bucket_matters`` then picks some by their ``<count>_before``,
+    ``<count>_through`` and ``<count>_total``, and a second scan shuffles just the values in those.
+    """
+    bucketed = with_bucket(rows, value, value_cuts(rows, value) if cuts is None else cuts, fine=True)
+    offsets = _with_offsets(bucketed.groupBy(*by, BUCKET).agg(*counts_of(counts)), list(counts), by)
+    chosen = offsets.withColumn("_matters", bucket_matters).where("_matters").drop(*by, BUCKET, "_matters")
+    return (
+        join_lookup(bucketed.withColumn(_SLICE, _slice(by)), chosen, [_SLICE])
+        .groupBy(*by, value, *chosen.columns)
+        .agg(*counts_of(counts))
+        .select(*by, value, *_accumulated([value], list(counts)))
+    )
+
+
+def _slice(by: Sequence[str]) -> Column:
+    """One group's part of one bucket. Unlike plain join keys, structs match on null fields."""
+    return F.struct(BUCKET, *by) if by else F.col(BUCKET)
+
+
+def _with_offsets(sums: DataFrame, measures: Sequence[str], by: Sequence[str], descending: bool = False) -> DataFrame:
+    offsets = {_SLICE: _slice(by)}
     for name in measures:
         through = F.sum(name).over(up_to_row(by, [BUCKET], descending))
-        bounds += [
-            (through - F.col(name)).alias(f"{name}_before"),
-            through.alias(f"{name}_through"),
-            F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total"),
-        ]
-    offsets = sums.select(slice_key, *bounds)
-    if buckets_where is not None:
-        offsets = offsets.where(buckets_where)
+        offsets[f"{name}_before"] = through - F.col(name)
+        offsets[f"{name}_through"] = through
+        offsets[f"{name}_total"] = F.sum(name).over(Window.partitionBy(*by))
+    return sums.select(*by, BUCKET, *named(offsets))
+
 
+def _accumulated(order: Sequence[str], measures: Sequence[str], descending: bool = False) -> list[Column]:
     within_bucket = up_to_row([_SLICE], order, descending)
-    return (
-        rows.select("*", slice_key)
-        .join(offsets, _SLICE)
-        .select(
-            *rows.drop(BUCKET).columns,
-            *((F.col(f"{name}_before") + F.sum(name).over(within_bucket)).alias(f"{name}_so_far") for name in measures),
-            *(f"{name}_total" for name in measures),
-        )
-    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(within_bucket) for name in measures}
+    return [*named(so_far), *(F.col(f"{name}_total") for name in measures)]

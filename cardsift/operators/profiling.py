@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.values import as_double, counts_of, is_finite, is_present
 from cardsift.operators.curves import rank_auc
 from cardsift.operators.features import FEATURE_NO, VALUE, melt, melted_cuts
-from cardsift.operators.ordering import running_totals, tally
+from cardsift.operators.ordering import running_counts_where
 from cardsift.operators.quantiles import QUARTILES, approx_quartiles, exact_quartiles, quartile_columns
 from cardsift.schema import AMOUNT, LABEL, PAID_AT
 from cardsift.sources.literals import literal_table
@@ -112,7 +112,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rank_by_separation(rows: DataFrame, names: Sequence[str], label: str = LABEL) -> DataFrame:
     """Rank features by how far the ROC AUC of each alone lies from chance, in either direction."""
-    areas = rank_auc(melt(rows, names, [label]), VALUE, [FEATURE_NO], label, cuts=melted_cuts(rows, names))
+    areas = rank_auc(melt(rows, names, [label]), VALUE, [FEATURE_NO], label, cuts=melted_cuts(rows, names), fine=True)
     strongest_first = Window.orderBy(F.round("strength", 9).desc_nulls_last(), FEATURE_NO)
     return (
         _for_every_feature(areas, names, ["fraud_count", "normal_count"])
@@ -123,19 +123,30 @@ def rank_by_separation(rows: DataFrame, names: Sequence[str], label: str = LABEL
 
 
 def drift(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The exact two-sample Kolmogorov-Smirnov distance of each feature between two tables."""
+    """The exact two-sample Kolmogorov-Smirnov distance of each feature between two tables.
+
+    Bucket counts give the gap between the distributions at every bucket's end, and a limit on it inside.
+    Only buckets whose limit reaches the widest of those gaps are examined value by value.
+    """
+
+    def gap(old_rows: str, new_rows: str) -> Column:
+        return F.abs(F.try_divide(f"old_{old_rows}", "old_total") - F.try_divide(f"new_{new_rows}", "new_total"))
+
+    widest_at_an_end = F.max(gap("through", "through")).over(Window.partitionBy(FEATURE_NO))
+    could_be_widest = F.greatest(gap("through", "before"), gap("before", "through")) >= widest_at_an_end
+    # With an empty side there are no gaps, and the first bucket is enough to report the counts.
+    matters = F.coalesce(could_be_widest, F.col("old_before") + F.col("new_before") == 0)
+
     both = old.select(*names, F.lit(False).alias("is_new")).unionByName(new.select(*names, F.lit(True).alias("is_new")))
-    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
     values = melt(both, names, ["is_new"]).where(is_present(F.col(VALUE)))
-    counts = tally(values, VALUE, sides, [FEATURE_NO], melted_cuts(both, names))
-    gap = F.try_divide("old_so_far", "old_total") - F.try_divide("new_so_far", "new_total")
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
     distances = (
-        running_totals(counts, [VALUE], list(sides), [FEATURE_NO])
+        running_counts_where(values, VALUE, sides, matters, [FEATURE_NO], melted_cuts(both, names))
         .groupBy(FEATURE_NO)
         .agg(
             F.max("old_total").alias("old_count"),
             F.max("new_total").alias("new_count"),
-            F.max(F.abs(gap)).alias("ks_distance"),
+            F.max(gap("so_far", "so_far")).alias("ks_distance"),
         )
     )
     return _for_every_feature(distances, names, ["old_count", "new_count"]).drop(FEATURE_NO)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.values import is_present, named
-from cardsift.operators.ordering import running_totals, tally, up_to_row
+from cardsift.operators.ordering import running_counts_where, up_to_row
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -27,7 +27,7 @@ def exact_quartiles(
 
     The p-quantile is the value at rank ceil(pn), or with ``interpolate`` the point at position p(n - 1)
     between its two neighbours. Spark's ``percentile`` holds all of a group's values in one task; this
-    sorts only the buckets that contain a wanted rank.
+    shuffles only the buckets that contain a wanted rank.
     """
 
     def position(share: float, count: Column) -> Column:
@@ -43,9 +43,8 @@ def exact_quartiles(
 
     ranks = [edge(position(share, F.col("n_total"))) for share in QUARTILES.values() for edge in (F.floor, F.ceil)]
     holds_a_rank = F.exists(F.array(*ranks), lambda rank: (rank > F.col("n_before")) & (rank <= F.col("n_through")))
-    values = tally(rows.where(is_present(F.col(value))), value, {"n": F.lit(True)}, by, cuts)
     return (
-        running_totals(values, [value], ["n"], by, buckets_where=holds_a_rank)
+        running_counts_where(rows.where(is_present(F.col(value))), value, {"n": F.lit(True)}, holds_a_rank, by, cuts)
         .groupBy(*by)
         .agg(
             F.coalesce(F.max("n_total"), F.lit(0)).alias("value_count"),

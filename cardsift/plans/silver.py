@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.rules import Rule, passes
 from cardsift.functions.stamps import now
 from cardsift.functions.values import counts_of
-from cardsift.operators.cleaning import COPIES, clean, count_copies, one_per_key
+from cardsift.operators.cleaning import COPIES, clean, count_copies
 from cardsift.operators.merging import (
     CONTENT_HASH,
     FIRST_WEEK,
@@ -21,6 +21,7 @@ from cardsift.operators.merging import (
     WAS_LIVE,
     as_versions,
     first_arrivals,
+    latest_versions,
     newer_versions,
 )
 from cardsift.operators.quality import quality_measures
@@ -113,7 +114,7 @@ def merge_corrections(changes: DataFrame, silver: str, rules: Sequence[Rule]) ->
     of times. Only the weeks that hold a changed transaction are rewritten, and they appear all at once.
     """
     layer = Layer(changes.sparkSession, silver, [FIRST_WEEK])
-    latest = as_versions(one_per_key(changes, [KEY], BATCH_DATE, latest=True), rules, revision=F.col(BATCH_DATE))
+    latest = as_versions(latest_versions(changes), rules, revision=F.col(BATCH_DATE))
     stored = layer.read() if layer.exists() else latest.limit(0)
     winners = materialize(newer_versions(latest, stored))
 

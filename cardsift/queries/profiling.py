@@ -15,6 +15,7 @@ from cardsift.queries.inputs import (
     rank_sum_auc_sql,
 )
 from cardsift.schema import AMOUNT, BATCH_DATE, FEATURES, KEY, LABEL
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
 
 _FEATURES_SQL = f"(SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)})) AS feature_no)"
@@ -48,7 +49,7 @@ def scaler_refresh_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quartiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact quartiles and outliers among frauds and among normal transactions."""
-    return profiling.box_statistics(clean_txns(spark, data_dir), FEATURES)
+    return profiling.box_statistics(materialize(clean_txns(spark, data_dir)), FEATURES)
 
 
 FEATURE_QUARTILES_BY_CLASS_SQL = f"""
@@ -65,7 +66,7 @@ FROM cells JOIN quartiles USING (feature, fraud_class) GROUP BY ALL"""
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of features, and of each feature with the label."""
-    return profiling.correlations(finite_txns(spark, data_dir), [*FEATURES, LABEL])
+    return profiling.correlations(materialize(finite_txns(spark, data_dir)), [*FEATURES, LABEL])
 
 
 FEATURE_CORRELATIONS_SQL = f"""
@@ -79,7 +80,7 @@ GROUP BY a.name, b.name"""
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how well each alone separates fraud from normal transactions."""
-    ranking = profiling.rank_by_separation(clean_txns(spark, data_dir), FEATURES)
+    ranking = profiling.rank_by_separation(materialize(clean_txns(spark, data_dir)), FEATURES)
     return ranking.select("feature", "fraud_count", "normal_count", "roc_auc", "strength", "feature_rank")
 
 
@@ -94,7 +95,7 @@ FROM {_FEATURES_SQL} LEFT JOIN {rank_sum_auc_sql("cells", "feature", "value")} U
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the pending batch has moved from the history that the model was fitted on."""
     pending = clean(read_table(spark, data_dir, "pending_txns"), amount_rules(), KEY)
-    return profiling.drift(clean_txns(spark, data_dir), pending, FEATURES)
+    return profiling.drift(materialize(clean_txns(spark, data_dir)), materialize(pending), FEATURES)
 
 
 FEATURE_DRIFT_SQL = f"""
