@@ -53,6 +53,17 @@ class FeatureSpec:
         spec.check_against(schema)
         return spec
 
+    def config_sections(self) -> dict[str, Any]:
+        return {
+            "target_column": self.target,
+            "feature_columns": list(self.features),
+            "preprocessing": {
+                "scaler_name": "robust",
+                "scaled_columns": list(self.scaled),
+                "passthrough_columns": list(self.passthrough),
+            },
+        }
+
     def check_against(self, schema: StructType) -> None:
         numeric = {name.lower() for name in _numeric_columns(schema)}
         unusable = [name for name in (self.target, *self.features) if name.lower() not in numeric]
@@ -153,13 +164,7 @@ def config_document(
     """The JSON form of a config. Further ``sections``, such as study scores, are stored as given."""
     return {
         "model": "Boosted Trees",
-        "target_column": spec.target,
-        "feature_columns": list(spec.features),
-        "preprocessing": {
-            "scaler_name": "robust",
-            "scaled_columns": list(spec.scaled),
-            "passthrough_columns": list(spec.passthrough),
-        },
+        **spec.config_sections(),
         "tuned_params": params.tuned(),
         "fixed_params": {"scale_pos_weight": scale_pos_weight, "random_state": params.seed},
         **sections,

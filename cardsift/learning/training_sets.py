@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.config import FeatureSpec
 from cardsift.functions.values import counts_of
 from cardsift.operators.features import FeatureTransform, scaler_quartiles
+from cardsift.operators.sizing import for_sketching
 from cardsift.operators.weights import ClassCounts, class_conditions
 from cardsift.schema import KEY, LABEL, VECTOR
 
@@ -33,7 +34,8 @@ def prepare_sets(rows: DataFrame, spec: FeatureSpec, members: Sequence[Column])
     """
     spec.check_against(rows.schema)
     statistics = (
-        rows.select(spec.target, *spec.scaled, F.posexplode(F.array(*members)).alias("set_no", "is_member"))
+        for_sketching(rows)
+        .select(spec.target, *spec.scaled, F.posexplode(F.array(*members)).alias("set_no", "is_member"))
         .where("is_member")
         .groupBy("set_no")
         .agg(scaler_quartiles(spec).alias("quartiles"), *counts_of(class_conditions(spec.target)))

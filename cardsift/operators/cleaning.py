@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.rules import Rule, passes, rejection_reason
 from cardsift.functions.values import quoted
+from cardsift.operators.sizing import shuffle_width
 from cardsift.schema import AUDIT_COLUMNS, BATCH_DATE, KEY
 
 COPIES = "_copies"
@@ -57,7 +58,7 @@ def rejected(
     surplus = F.col(COPIES) - broken_rule.isNull().cast("long")
     chunk_size = F.least(F.col(COPIES) - F.col("_chunk"), F.lit(copies_per_chunk)).cast("int")
     # An explicit width keeps adaptive execution from merging the chunks, which are tiny until they expand.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(rows.sparkSession)
     return (
         count_copies(rows, key)
         .withColumns({COPIES: surplus, "reason": F.coalesce(broken_rule, F.lit("duplicate"))})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.scores import is_usable_score, logit
 from cardsift.functions.values import counts_of, is_present
 from cardsift.operators.ordering import BUCKET, running_totals, tally, up_to_row, with_bucket
+from cardsift.operators.sizing import for_sketching
 from cardsift.operators.weights import class_conditions
 from cardsift.schema import LABEL, SCORE
 from cardsift.sources.literals import literal_table
@@ -191,7 +192,8 @@ def plot_points(predictions: DataFrame, points: int = 200, label: str = LABEL) -
     usable = predictions.where(is_usable_score(label))
     shares = [number / points for number in range(1, points + 1)]
     falling = F.percentile_approx(-F.col(SCORE), shares, _PLOT_RANK_ACCURACY)
-    thresholds = [0.0 - score for score in usable.where(F.col(label) == 1).agg(falling).first()[0] or []]
+    frauds = for_sketching(usable.where(F.col(label) == 1))
+    thresholds = [0.0 - score for score in frauds.agg(falling).first()[0] or []]
     wanted = literal_table(usable.sparkSession, enumerate(thresholds, 1), "point_no int, threshold double")
 
     flagged, everything = up_to_row([], [BUCKET], descending=True), Window.partitionBy()

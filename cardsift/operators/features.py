@@ -17,6 +17,7 @@ from cardsift.config import FeatureSpec
 from cardsift.functions.values import all_present, as_double, double_array, is_finite
 from cardsift.operators.ordering import value_cuts
 from cardsift.operators.quantiles import approx_quartiles, exact_quartiles
+from cardsift.operators.sizing import for_sketching
 from cardsift.schema import VECTOR
 
 FEATURE_NO = "feature_no"
@@ -52,7 +53,7 @@ class FeatureTransform:
     @classmethod
     def fit(cls, train: DataFrame, spec: FeatureSpec) -> FeatureTransform:
         """Fit on approximate quartiles, in one pass."""
-        return cls.from_quartiles(spec, train.agg(scaler_quartiles(spec)).first()[0])
+        return cls.from_quartiles(spec, for_sketching(train).agg(scaler_quartiles(spec)).first()[0])
 
     @classmethod
     def from_quartiles(cls, spec: FeatureSpec, quartiles: Sequence[Sequence[float] | None]) -> FeatureTransform:

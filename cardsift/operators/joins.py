@@ -1,4 +1,8 @@
-"""Joins that stay safe when one key holds much of the data."""
+"""Joins that broadcast a side only after measuring it.
+
+Spark estimates an aggregate or a filter from the size of its input, and so shuffles a large table to join it with
+a few rows. A side that proves too large is merge-joined instead, where adaptive execution splits hot keys.
+"""
 
 from collections.abc import Sequence
 
@@ -10,14 +14,14 @@ from cardsift.sources.scratch import materialize
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint how to join rows that are cheap to read twice. Their length as JSON stands in for their size."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return stored.hint("broadcast" if size <= limit else "merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner-join rows with a table that has one row per key, such as an aggregate of those rows.
-
-    Spark estimates an aggregate from the size of its input and would shuffle all rows. So the lookup is
-    measured, and broadcast if it is small. A larger one is merge-joined, where adaptive execution splits hot keys.
-    """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.join(lookup.hint("broadcast" if size <= broadcast_bytes else "merge"), list(on))
+    """Inner-join rows with a table that has one row per key, such as an aggregate of those rows."""
+    return rows.join(broadcast_if_small(materialize(lookup), broadcast_bytes), list(on))

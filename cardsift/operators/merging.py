@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.hashing import fingerprint
 from cardsift.functions.rules import Rule, passes
 from cardsift.operators.cleaning import business_columns
+from cardsift.operators.joins import broadcast_if_small
 from cardsift.schema import BATCH_DATE, KEY
 
 CONTENT_HASH = "content_hash"
@@ -42,6 +43,15 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def stored_matches(stored: DataFrame, arrived: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stored rows that share an identity with an arrived one.
+
+    Spark can broadcast only the right side of an outer or anti join. Narrowing the stored table first means
+    that a small batch scans it but does not shuffle it.
+    """
+    return stored.join(broadcast_if_small(arrived.select(*identity)), list(identity), "left_semi")
+
+
 def as_versions(rows: DataFrame, rules: Sequence[Rule], revision: Column) -> DataFrame:
     """Add the bookkeeping columns to rows of distinct transactions."""
     return rows.withColumns(
@@ -51,7 +61,7 @@ def as_versions(rows: DataFrame, rules: Sequence[Rule], revision: Column) -> Dat
 
 def newer_versions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that are new or supersede a stored one, with ``was_live`` and the stored ``first_week``."""
-    known = stored.select(
+    known = stored_matches(stored, latest, [KEY]).select(
         KEY, F.col(REVISION).alias("_revision"), F.col(IS_LIVE).alias(WAS_LIVE), F.col(FIRST_WEEK).alias("_week")
     )
     return (

@@ -14,26 +14,30 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.values import counts_of, double_literals, is_finite, named
 from cardsift.operators.joins import join_lookup
+from cardsift.operators.sizing import shuffle_width
 
 BUCKET = "_bucket"
 _SLICE = "_slice"
 _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 32_768
+_SAMPLES_PER_BUCKET = 100
 _FINE_STEPS = 16
 
 
 def bucket_count(spark: SparkSession) -> int:
-    return min(_BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    return min(_BUCKETS_PER_PARTITION * shuffle_width(spark), _MAX_BUCKETS)
 
 
 def value_cuts(rows: DataFrame, value: str) -> list[float]:
-    """The extremes of a column and approximate quantiles between them, which cut it into buckets of similar size.
+    """Quantiles of a bounded sample of a column, which cut it into buckets of similar size.
 
     They are taken over all groups together, which bounds the share of any group in any bucket.
     """
-    buckets = bucket_count(rows.sparkSession)
+    values, buckets = rows.select(value).where(is_finite(F.col(value))), bucket_count(rows.sparkSession)
+    wanted = _SAMPLES_PER_BUCKET * buckets
+    sample = values.sample(wanted / max(values.count(), wanted), seed=0)
     shares = double_literals(step / buckets for step in range(buckets + 1))
-    return rows.where(is_finite(F.col(value))).agg(F.percentile_approx(value, shares, 2 * buckets)).first()[0] or []
+    return sample.agg(F.percentile_approx(value, shares, 4 * buckets)).first()[0] or []
 
 
 def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], fine: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from cardsift.operators.curves import rank_auc
 from cardsift.operators.features import FEATURE_NO, VALUE, melt, melted_cuts
 from cardsift.operators.ordering import running_counts_where
 from cardsift.operators.quantiles import QUARTILES, approx_quartiles, exact_quartiles, quartile_columns
+from cardsift.operators.sizing import for_sketching
 from cardsift.schema import AMOUNT, LABEL, PAID_AT
 from cardsift.sources.literals import literal_table
 
@@ -55,7 +56,7 @@ def profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def scaler_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Approximate quartiles and the interquartile range of each feature's present values."""
     statistics = (
-        melt(rows, names)
+        melt(for_sketching(rows), names)
         .groupBy(FEATURE_NO)
         .agg(F.count_if(is_present(F.col(VALUE))).alias("value_count"), approx_quartiles(F.col(VALUE)).alias("q"))
         .select(FEATURE_NO, "value_count", *quartile_columns(F.col("q")))

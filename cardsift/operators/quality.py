@@ -10,6 +10,7 @@ from cardsift.functions.rules import Rule, passes, violations
 from cardsift.functions.values import all_present, counts_of
 from cardsift.operators.cleaning import COPIES, count_copies
 from cardsift.operators.ordering import up_to_row
+from cardsift.operators.sizing import for_sketching
 from cardsift.schema import BATCH_DATE, KEY, LABEL, MERCHANT
 
 # HyperLogLog sketches with 2^17 registers have a standard error of 0.3%.
@@ -97,7 +98,8 @@ def estimate_distinct_growth(rows: DataFrame) -> DataFrame:
     """
     dates_so_far = up_to_row([], [BATCH_DATE])
     return (
-        rows.groupBy(BATCH_DATE)
+        for_sketching(rows)
+        .groupBy(BATCH_DATE)
         .agg(
             F.count("*").alias("batch_rows"),
             F.hll_sketch_agg(KEY, _SKETCH_BITS).alias("txns"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.values import is_present, named
 from cardsift.operators.ordering import running_counts_where, up_to_row
+from cardsift.operators.sizing import for_sketching
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -72,7 +73,7 @@ def accumulated_quartiles(rows: DataFrame, value: str, date: str) -> DataFrame:
     dates_so_far = up_to_row([], [date])
     merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE).over(dates_so_far)
     return (
-        rows.where(is_present(F.col(value)))
+        for_sketching(rows.where(is_present(F.col(value))))
         .groupBy(date)
         .agg(F.count("*").alias("batch_rows"), F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"))
         .withColumn("value_count", F.sum("batch_rows").over(dates_so_far))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import fingerprint, uniform_draw
 from cardsift.operators.cleaning import business_columns
+from cardsift.operators.joins import join_lookup
 from cardsift.operators.ordering import BUCKET, bucket_count, running_totals
 from cardsift.schema import DEFAULT_SEED, FOLD, KEY, LABEL, SPLIT, TEST, TRAIN
 
@@ -21,6 +22,7 @@ FOLD_COUNT = 5
 SUBSET = "subset"
 SAMPLE = "sample"
 REST = "rest"
+_HOLDOUT = "holdout"
 
 
 def with_key(rows: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def split_by_class(
 ) -> DataFrame:
     """Hold out an exact share of each class. Adds ``split``, ``class_rows`` and ``class_test_rows``."""
     return (
-        _rank_in_class(rows, label, "holdout", seed)
+        _rank_in_class(rows, label, _HOLDOUT, seed)
         .withColumn("class_test_rows", _share_of(F.col("class_rows"), test_share))
         .withColumn(SPLIT, F.when(F.col("class_rank") <= F.col("class_test_rows"), TEST).otherwise(TRAIN))
         .drop("class_rank")
@@ -66,12 +68,27 @@ def sample_by_class(
     rank = F.col("class_rank")
     subset = F.when(rank <= held_out, TEST).when(rank <= held_out + sampled, SAMPLE).otherwise(REST)
     return (
-        _rank_in_class(rows, label, "holdout", seed)
+        _rank_in_class(rows, label, _HOLDOUT, seed)
         .withColumns({SUBSET: subset, "class_sample_rows": sampled})
         .drop("class_rank", "class_rows")
     )
 
 
+def only_sample(
+    rows: DataFrame, label: str, test_share: float, sample_share: float, min_rows: int, seed: int
+) -> DataFrame:
+    """The rows that ``sample_by_class`` puts into the sample.
+
+    They are one stretch of each class's random order. Ids and labels suffice to find its ends, so the wide
+    rows are only filtered and never shuffled.
+    """
+    place = F.struct(uniform_draw(_HOLDOUT, seed), KEY)
+    subsets = sample_by_class(rows.select(KEY, label), label, test_share, sample_share, min_rows, seed)
+    sampled = subsets.where(F.col(SUBSET) == SAMPLE)
+    ends = sampled.groupBy(label).agg(F.min(place).alias("_from"), F.max(place).alias("_to"))
+    return join_lookup(rows, ends, [label]).where(place.between(F.col("_from"), F.col("_to"))).select(*rows.columns)
+
+
 def assign_folds(rows: DataFrame, label: str = LABEL, folds: int = FOLD_COUNT, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal each class into folds whose sizes differ by at most one. Adds ``fold`` and ``class_rows``."""
     fold = ((F.col("class_rank") - 1) % folds).cast("int")

@@ -13,6 +13,7 @@ from cardsift.functions.rules import Rule, passes
 from cardsift.functions.stamps import now
 from cardsift.functions.values import counts_of
 from cardsift.operators.cleaning import COPIES, clean, count_copies
+from cardsift.operators.joins import broadcast_if_small
 from cardsift.operators.merging import (
     CONTENT_HASH,
     FIRST_WEEK,
@@ -23,6 +24,7 @@ from cardsift.operators.merging import (
     first_arrivals,
     latest_versions,
     newer_versions,
+    stored_matches,
 )
 from cardsift.operators.quality import quality_measures
 from cardsift.schema import BATCH_DATE, CLEANED_AT, KEY
@@ -63,7 +65,8 @@ def append_unseen(layer: Layer, rows: DataFrame, identity: Sequence[str]) -> int
     Only the identity columns of the layer are read. Repeating the call adds nothing.
     """
     if layer.exists():
-        rows = rows.join(layer.read().select(*identity), list(identity), "left_anti")
+        arrived = materialize(rows)
+        rows = arrived.join(stored_matches(layer.read(), arrived, identity), list(identity), "left_anti")
     return layer.append(rows)
 
 
@@ -114,7 +117,7 @@ def merge_corrections(changes: DataFrame, silver: str, rules: Sequence[Rule]) ->
     of times. Only the weeks that hold a changed transaction are rewritten, and they appear all at once.
     """
     layer = Layer(changes.sparkSession, silver, [FIRST_WEEK])
-    latest = as_versions(latest_versions(changes), rules, revision=F.col(BATCH_DATE))
+    latest = materialize(as_versions(latest_versions(changes), rules, revision=F.col(BATCH_DATE)))
     stored = layer.read() if layer.exists() else latest.limit(0)
     winners = materialize(newer_versions(latest, stored))
 
@@ -123,7 +126,7 @@ def merge_corrections(changes: DataFrame, silver: str, rules: Sequence[Rule]) ->
     weeks = winners.groupBy(FIRST_WEEK).agg(*counts_of(effects)).collect()
     if weeks or not layer.exists():
         touched = stored.where(F.col(FIRST_WEEK).isin([week[FIRST_WEEK] for week in weeks]))
-        unchanged = touched.join(winners.select(KEY), KEY, "left_anti")
+        unchanged = touched.join(broadcast_if_small(winners.select(KEY)), KEY, "left_anti")
         layer.replace_partitions(winners.drop(WAS_LIVE).unionByName(unchanged))
     report = MergeReport(**{name: sum(week[name] for week in weeks) for name in effects})
     log.info("merged into %s: %s", silver, report)

@@ -1,6 +1,9 @@
 """Working space that survives the loss of an executor."""
 
+import atexit
 import tempfile
+from posixpath import normpath
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +14,26 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave the setting out."""
+    context, shared = spark.sparkContext, spark.conf.get(_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if shared:
+        if not in_use or normpath(urlsplit(shared).path or "/") not in in_use:
+            context.setCheckpointDir(shared)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ConfigError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cardsift-"))
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="cardsift-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder in shared storage."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"

@@ -48,3 +48,8 @@ def test_a_cut_off_file_is_refused(spark, folder):
 def test_columns_must_exist_and_be_numeric(spark):
     with pytest.raises(ConfigError, match=r"\['b', 'c'\]"):
         FeatureSpec("y", ("A",), ("b", "c")).check_against(StructType.fromDDL("y int, a double, b string"))
+
+
+def test_the_example_config_holds_the_production_setting(spark):
+    config = load_config(spark, str(Path(__file__).parents[1] / "configs" / "production.json"))
+    assert (config.spec, config.params) == (FeatureSpec(), PRODUCTION_PARAMS)

@@ -4,16 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.config import FeatureSpec
+from cardsift.config import BoostParams, FeatureSpec, ModelConfig, config_document
 from cardsift.operators.features import FeatureTransform, fit_exact, fit_interpolated
 from cardsift.operators.profiling import correlations
+from cardsift.plans.gold import build_gold, read_gold
 from cardsift.queries import features, profiling
 from cardsift.queries.inputs import clean_txns
 from cardsift.schema import FEATURES
 from cardsift.sources.artifacts import load_transform, save_transform
 from tests.brute_force import holds_rank_near
 from tests.comparison import assert_same_rows
-from tests.datasets import read_pandas, txn, usable_pandas, write_tables
+from tests.datasets import read_pandas, txn, txn_frame, usable_pandas, write_tables
 
 ONE_COLUMN = FeatureSpec(scaled=("x",), passthrough=())
 
@@ -70,6 +71,20 @@ def test_gold_holds_the_complete_rows_scaled_by_the_training_side(spark, odd_dir
     np.testing.assert_array_equal(np.stack(gold.features), source[list(FEATURES)].assign(amount=gold.amount_scaled))
 
 
+def test_the_gold_job_reports_both_sides_and_saves_its_transform(spark, folder):
+    silver = txn_frame(spark, [txn(number, v1=None if number % 4 == 0 else 1.0) for number in range(100)])
+    silver.createOrReplaceTempView("silver_in_catalog")
+    config = ModelConfig.from_document(config_document(FeatureSpec(), BoostParams()))
+
+    report = build_gold(spark, config, "silver_in_catalog", f"{folder}/gold", f"{folder}/transform")
+
+    gold, transform = read_gold(spark, f"{folder}/gold")
+    assert (report.train_before + report.test_before, report.train_after + report.test_after) == (100, 75)
+    assert report.test_after == gold.where("split = 'test'").count() < report.test_before
+    assert [len(row.features) for row in report.preview] == [30, 30, 30]
+    assert load_transform(spark, f"{folder}/transform") == transform
+
+
 def test_test_rows_do_not_affect_the_scaling(spark, tmp_path_factory):
     def gold_of(rows):
         return features.gold_features(spark, write_tables(tmp_path_factory.mktemp("gold"), card_txns=rows)).collect()
@@ -80,6 +95,12 @@ def test_test_rows_do_not_affect_the_scaling(spark, tmp_path_factory):
     assert_same_rows(*([row for row in gold if row.txn_id not in held_out] for gold in (before, after)))
 
 
+@pytest.mark.parametrize("size", [0, 10])
+def test_gold_is_empty_without_training_amounts(spark, folder, size):
+    write_tables(folder, card_txns=[txn(number, amount=math.nan) for number in range(size)])
+    assert [row.in_gold for row in features.gold_features(spark, folder).collect()] == [False] * size
+
+
 def test_a_later_batch_gets_the_scaling_of_the_history(spark, odd_dir):
     rows = features.saved_transform_apply(spark, odd_dir).toPandas().sort_values("txn_id")
     pending = read_pandas(odd_dir, "pending_txns").drop_duplicates().dropna(subset=FEATURES).sort_values("txn_id")

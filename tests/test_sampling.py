@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.errors import MissingClassError
-from cardsift.operators.sampling import assign_folds, sample_by_class, split_at_random, split_by_class, with_key
+from cardsift.operators.sampling import (
+    assign_folds,
+    only_sample,
+    sample_by_class,
+    split_at_random,
+    split_by_class,
+    with_key,
+)
 from cardsift.operators.weights import ClassCounts
 from cardsift.queries import sampling
 from tests.comparison import assert_same_rows
@@ -56,6 +63,11 @@ def test_holdout_and_sample_have_exact_sizes_in_every_class(classes):
         assert (row.subset == "test") == (row.split == "test")
 
 
+def test_filtering_to_the_sample_keeps_exactly_the_sampled_rows(classes):
+    sampled = sample_by_class(classes).where("subset = 'sample'").select(*classes.columns)
+    assert_same_rows(only_sample(classes, "fraud_class", 0.2, 0.1, min_rows=5, seed=42), sampled)
+
+
 def test_fold_sizes_differ_by_at_most_one_in_every_class(classes):
     sizes = Counter((row.fraud_class, row.fold) for row in assign_folds(classes).collect())
     for size in CLASS_SIZES:

@@ -114,6 +114,12 @@ def test_the_hand_over_prefers_the_lower_id_and_refreshes_the_fraud_weight(spark
     assert config.document["fixed_params"]["scale_pos_weight"] < 20
 
 
+def test_the_hand_over_can_replace_the_column_roles(spark, odd_dir, folder):
+    spec = FeatureSpec(passthrough=("v2",))
+    hand_over(read_table(spark, odd_dir, "fold_scores"), read_table(spark, odd_dir, "model_configs"), folder, spec)
+    assert load_config(spark, folder).spec == spec
+
+
 def test_logistic_coefficients_reach_the_minimum(spark, odd_dir):
     table = usable_pandas(odd_dir, finite=True)
     q1, median, q3 = table.amount.quantile([0.25, 0.5, 0.75])
