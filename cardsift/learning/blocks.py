@@ -1,14 +1,16 @@
 """Training rows as cached blocks of binned features, and the Spark job that sums histograms over them.
 
-A block is ``(bins, labels, hashes, margins)`` for a bounded number of rows: one byte per feature, and the
-current log-odds under each model that learns from it. Blocks are an RDD because boosting reads them a
-hundred times or more, and would otherwise plan a query and convert every row on each pass.
+Blocks are an RDD because boosting reads them a hundred times or more, and would otherwise plan a query and
+convert every row on each pass.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,10 @@ _UPDATES_PER_CHECKPOINT = 4
 
 # (training set, setting): one model being fitted.
 ModelKey = tuple[int, int]
+# A bounded number of rows: one byte per feature, the labels, hashes of the ids, and the log-odds under each model.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, dict[ModelKey, np.ndarray]]
+# The saplings that go on growing after a pass, and the trees that it finished.
+Grown = tuple[list[Sapling], list[Tree]]
 
 
 def bin_edges(sets: Sequence[TrainingSet]) -> list[list[np.ndarray]]:
@@ -64,13 +70,48 @@ def bin_edges(sets: Sequence[TrainingSet]) -> list[list[np.ndarray]]:
     return [[by_feature[feature] for feature in sorted(by_feature)] for by_feature in edges]
 
 
-class BinnedBlocks:
-    """The rows of several training sets, spread over the cluster for fitting ``setting_count`` models on each.
+@dataclass(frozen=True)
+class Layout:
+    """Which partition holds which block.
 
-    Rows go to blocks by a hash of their id. With few blocks and many settings, the settings are divided as
-    well, so that all cores have work.
+    Each set has ``sizes[set]`` blocks. With few blocks and many settings, the settings are dealt into ``groups``
+    that each get a copy of the blocks, so that all cores have work. Blocks are numbered by set, group and block,
+    and a task takes ``per_task`` consecutive ones, so that it sends one histogram per model for all of them.
     """
 
+    sizes: Sequence[int]
+    groups: int
+    per_task: int
+
+    @classmethod
+    def plan(cls, row_counts: Sequence[int], setting_count: int, cores: int, block_rows: int) -> Layout:
+        sizes = [math.ceil(rows / block_rows) for rows in row_counts]
+        groups = min(setting_count, cores) if sum(sizes) < 2 * cores else 1
+        return cls(sizes, groups, min(math.ceil(groups * sum(sizes) / cores), _BLOCKS_PER_TASK))
+
+    @property
+    def partitions(self) -> int:
+        return math.ceil(self.groups * sum(self.sizes) / self.per_task)
+
+    @cached_property
+    def spread(self) -> int:
+        """The largest number of partitions that hold blocks of one model."""
+        lengths = [size for size in self.sizes for _ in range(self.groups)]
+        stretches = pairwise(accumulate(lengths, initial=0))
+        return max((end - 1) // self.per_task - start // self.per_task + 1 for start, end in stretches)
+
+    def distribute(self, blocks: DataFrame) -> DataFrame:
+        """Copy each ``(set_no, block_no)`` row for every ``group_no``, and send it to its partition."""
+        starts = [self.groups * before for before in accumulate(self.sizes, initial=0)]
+        start, size = (F.get(F.lit(list(values)), "set_no") for values in (starts, self.sizes))
+        number = start + F.col("group_no") * size + F.col("block_no")
+        copies = blocks.withColumn("group_no", F.explode(F.lit(list(range(self.groups)))))
+        return copies.repartitionById(self.partitions, F.floor(number / self.per_task).cast("int"))
+
+
+class BinnedBlocks:
+    """The rows of several training sets, spread over the cluster for fitting ``setting_count`` models on each."""
+
     def __init__(
         self,
         sets: Sequence[TrainingSet],
@@ -80,35 +121,20 @@ class BinnedBlocks:
     ) -> None:
         spark = sets[0].rows.sparkSession
         checkpoint_folder(spark)
-        cores = spark.sparkContext.defaultParallelism
-        sizes = [math.ceil(training.counts.total / block_rows) for training in sets]
-        groups = min(setting_count, cores) if sum(sizes) < 2 * cores else 1
-        total = groups * sum(sizes)
-        self._partitions = min(total, max(cores, math.ceil(total / _BLOCKS_PER_TASK)))
-
-        # Blocks are numbered by set, group and block, and a partition takes a range of those numbers. So a
-        # model's blocks lie in few partitions, and a task sends one histogram per model for all its blocks.
-        starts = [groups * before for before in accumulate(sizes, initial=0)]
-        self._spread = max(
-            (first + size - 1) * self._partitions // total - first * self._partitions // total + 1
-            for start, size in zip(starts, sizes)
-            for first in range(start, start + groups * size, size)
-        )
-        set_no = F.col("set_no")
-        place = F.lit(starts)[set_no] + F.col("group_no") * F.lit(sizes)[set_no] + F.col("block_no")
-        partition = F.call_function("div", place * self._partitions, F.lit(total)).cast("int")
+        row_counts = [training.counts.total for training in sets]
+        self._layout = Layout.plan(row_counts, setting_count, spark.sparkContext.defaultParallelism, block_rows)
+        self._cached: list[RDD] = []
+        self._updates = 0
+        groups = self._layout.groups
 
-        def unpack(row: Row) -> tuple:
+        def unpack(row: Row) -> Block:
             labels = np.frombuffer(row.labels, np.uint8)
             bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(labels))
             settings = range(row.group_no, setting_count, groups)
             margins = {(row.set_no, setting): np.zeros(len(labels)) for setting in settings}
             return bins, labels, np.frombuffer(row.hashes, np.uint64), margins
 
-        packed = _pack(sets, edges, sizes).withColumn("group_no", F.explode(F.lit(list(range(groups)))))
-        self._cached: list[RDD] = []
-        self._updates = 0
-        self._cache(packed.repartitionById(self._partitions, partition).rdd.map(unpack))
+        self._cache(self._layout.distribute(_pack(sets, edges, self._layout.sizes)).rdd.map(unpack))
 
     def _cache(self, blocks: RDD) -> None:
         """Make these the current blocks. Checkpoints bound the work that a lost executor repeats."""
@@ -121,17 +147,17 @@ class BinnedBlocks:
     def absorb(self, new_trees: Mapping[ModelKey, Sequence[Tree]]) -> None:
         """Add trees to the cached margins, and forget the models that are not listed."""
 
-        def update(block: tuple) -> tuple:
+        def update(block: Block) -> Block:
             bins, labels, hashes, margins = block
             kept = margins.keys() & new_trees.keys()
             return bins, labels, hashes, {key: add_trees(margins[key], new_trees[key], bins) for key in kept}
 
         self._cache(self._cached[-1].map(update))
 
-    def deepen(self, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, tuple[list[Sapling], list[Tree]]]:
+    def deepen(self, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
         """One pass over all rows, which adds a level to every sapling of every model."""
 
-        def partial_sums(partition: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
+        def partial_sums(partition: int, blocks: Iterable[Block]) -> Iterator[tuple]:
             sums: dict[ModelKey, np.ndarray] = {}
             for bins, labels, hashes, margins in blocks:
                 for key in margins.keys() & growths.keys():
@@ -139,30 +165,38 @@ class BinnedBlocks:
                     sums[key] = sums[key] + part if key in sums else part
             return (((key, partition), part) for key, part in sums.items())
 
-        def choose_splits(entry: tuple) -> tuple:
-            (key, _), sums = entry
-            return key, deepen(growths[key], sums)
-
         partials = self._cached[-1].mapPartitionsWithIndex(partial_sums)
-        cells = sum(math.prod(histogram_shape(growth)) for growth in growths.values())
-        if self._spread > 1 and self._spread * cells * np.dtype(complex).itemsize <= _DIRECT_SUM_BYTES:
-            totals = dict.fromkeys(growths, 0.0)
-            for (key, _), part in partials.collect():
-                totals[key] += part
-            outcome = {key: deepen(growths[key], sums) for key, sums in totals.items()}
-        else:
-            outcome = self._sum_in_stages(partials, len(growths)).map(choose_splits).collectAsMap()
+        size = np.dtype(complex).itemsize * sum(math.prod(histogram_shape(growth)) for growth in growths.values())
+        is_small = 1 < self._layout.spread <= _DIRECT_SUM_BYTES / size
+        outcome = (self._deepen_directly if is_small else self._deepen_in_tasks)(partials, growths)
         self.release(keep=1)
         return outcome
 
-    def _sum_in_stages(self, partials: RDD, model_count: int) -> RDD:
-        """Add up each model's histograms so that no task receives more than a few dozen of them."""
-        lanes = self._spread
+    @staticmethod
+    def _deepen_directly(partials: RDD, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
+        """Collect a few megabytes of histograms, which is faster than shuffling them."""
+        totals = dict.fromkeys(growths, 0.0)
+        for (key, _), sums in partials.collect():
+            totals[key] += sums
+        return {key: deepen(growths[key], sums) for key, sums in totals.items()}
+
+    def _deepen_in_tasks(self, partials: RDD, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
+        """Add up each model's histograms in stages of bounded fan-in, and collect only the chosen splits."""
+
+        def to_lane(lanes: int, entry: tuple) -> tuple:
+            (key, lane), sums = entry
+            return (key, lane % lanes), sums
+
+        def choose_splits(entry: tuple) -> tuple[ModelKey, Grown]:
+            (key, _), sums = entry
+            return key, deepen(growths[key], sums)
+
+        lanes = self._layout.spread
         while lanes > 1:
             lanes = math.ceil(lanes / _FAN_IN)
-            merged = partials.map(lambda entry, lanes=lanes: ((entry[0][0], entry[0][1] % lanes), entry[1]))
-            partials = merged.reduceByKey(np.add, min(self._partitions, lanes * model_count))
-        return partials
+            width = min(self._layout.partitions, lanes * len(growths))
+            partials = partials.map(partial(to_lane, lanes)).reduceByKey(np.add, width)
+        return partials.map(choose_splits).collectAsMap()
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:
@@ -170,12 +204,12 @@ class BinnedBlocks:
 
 
 def _pack(sets: Sequence[TrainingSet], edges: Sequence[Sequence[np.ndarray]], sizes: Sequence[int]) -> DataFrame:
-    """One row of packed arrays per block."""
+    """One row of packed arrays per block. Rows go to blocks by a hash of their id."""
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        set_no, block_no = (part.as_py() for part in key)
+        set_no, block_no = key
         columns = feature_columns(rows[VECTOR].combine_chunks())
-        bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges[set_no], columns)], np.uint8)
+        bins = np.array(list(map(np.searchsorted, edges[set_no.as_py()], columns)), np.uint8)
         block = {
             "set_no": set_no,
             "block_no": block_no,
@@ -196,4 +230,4 @@ def _pack(sets: Sequence[TrainingSet], edges: Sequence[Sequence[np.ndarray]], si
         for number, (training, size) in enumerate(zip(sets, sizes))
     ]
     blocks = reduce(DataFrame.union, numbered).groupBy("set_no", "block_no")
-    return blocks.applyInArrow(pack, "set_no bigint, block_no bigint, bins binary, labels binary, hashes binary")
+    return blocks.applyInArrow(pack, "set_no int, block_no bigint, bins binary, labels binary, hashes binary")

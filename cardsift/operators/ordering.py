@@ -6,6 +6,7 @@ bucket sums supplies what came before it. The cuts only balance the work; they n
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -22,6 +23,7 @@ _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 32_768
 _SAMPLES_PER_BUCKET = 100
 _FINE_STEPS = 16
+_LARGEST_CUT = sys.float_info.max / _FINE_STEPS
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -46,7 +48,7 @@ def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], fine: bool =
     With ``fine``, each bucket is divided again into equal steps. That suits a few large groups, where it
     narrows down which values have to be sorted at all.
     """
-    splits = [-math.inf, *sorted({0.0, *filter(math.isfinite, cuts)}), math.inf]
+    splits = [-math.inf, *sorted({0.0, *(cut for cut in cuts if abs(cut) < _LARGEST_CUT)}), math.inf]
     buckets = Bucketizer(splits=splits, inputCol=value, outputCol=BUCKET, handleInvalid="keep")
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     coarse = buckets.transform(rows.withColumn(value, F.col(value) + 0.0)).withColumn(BUCKET, F.col(BUCKET).cast("int"))
@@ -119,7 +121,7 @@ def running_counts_where(
 
 def _slice(by: Sequence[str]) -> Column:
     """One group's part of one bucket. Unlike plain join keys, structs match on null fields."""
-    return F.struct(BUCKET, *by) if by else F.col(BUCKET)
+    return F.struct(BUCKET, *by)
 
 
 def _with_offsets(sums: DataFrame, measures: Sequence[str], by: Sequence[str], descending: bool = False) -> DataFrame:

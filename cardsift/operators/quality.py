@@ -12,6 +12,7 @@ from cardsift.operators.cleaning import COPIES, count_copies
 from cardsift.operators.ordering import up_to_row
 from cardsift.operators.sizing import for_sketching
 from cardsift.schema import BATCH_DATE, KEY, LABEL, MERCHANT
+from cardsift.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^17 registers have a standard error of 0.3%.
 _SKETCH_BITS = 17
@@ -47,6 +48,7 @@ def quality_measures(rules: Sequence[Rule]) -> list[Column]:
 
 def with_share_of_removed(report: DataFrame) -> DataFrame:
     """Add each group's share of all removed rows to a grouped quality report."""
+    report = materialize(report)
     all_removed = report.agg(F.sum("removed_rows")).scalar()
     return report.withColumn("share_of_removed", F.try_divide("removed_rows", all_removed))
 

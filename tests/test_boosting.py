@@ -89,6 +89,13 @@ def test_histograms_summed_in_stages_give_the_same_model(sets, sampled_model, mo
     assert fit_boosted(sets, [SMALL, SAMPLED], block_rows=15)[0][1] == sampled_model
 
 
+def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid():
+    huge = blocks.Layout.plan([300_000_000_000], setting_count=1, cores=8000, block_rows=50_000)
+    assert huge.per_task * 50_000 < 2_000_000 and huge.spread == huge.partitions
+    small = blocks.Layout.plan([6000] * 5, setting_count=36, cores=8, block_rows=50_000)
+    assert (small.partitions, small.spread) == (8, 1)
+
+
 def test_training_survives_the_loss_of_every_cached_block(sets, sampled_model, monkeypatch):
     deepen = blocks.BinnedBlocks.deepen
 
