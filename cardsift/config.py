@@ -65,10 +65,14 @@ class FeatureSpec:
         }
 
     def check_against(self, schema: StructType) -> None:
-        numeric = {name.lower() for name in _numeric_columns(schema)}
-        unusable = [name for name in (self.target, *self.features) if name.lower() not in numeric]
-        if unusable:
-            raise ConfigError(f"columns that are missing or not numeric: {unusable}")
+        require_numeric(schema, [self.target, *self.features])
+
+
+def require_numeric(schema: StructType, names: Sequence[str]) -> None:
+    numeric = {name.lower() for name in _numeric_columns(schema)}
+    unusable = [name for name in names if name.lower() not in numeric]
+    if unusable:
+        raise ConfigError(f"columns that are missing or not numeric: {unusable}")
 
 
 def _numeric_columns(schema: StructType) -> list[str]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -72,6 +73,15 @@ def margins(models: Sequence[BoostedTrees]) -> Column:
     return tree_margins(VECTOR)
 
 
+@lru_cache
+def _seedling(seed: int, tree_no: int, feature_count: int, feature_share: float) -> Sapling:
+    """A tree without splits, with its own draw of features and of rows."""
+    random = np.random.default_rng([seed, tree_no])
+    odd_salt = int(random.integers(2**63)) * 2 + 1
+    features = random.permutation(feature_count)[: max(1, round(feature_share * feature_count))]
+    return [], 0, sorted(features.tolist()), odd_salt
+
+
 @dataclass
 class _Fit:
     """The state of one model between passes. Its thresholds are bin numbers until it is finished."""
@@ -85,14 +95,12 @@ class _Fit:
 
     def next_growth(self) -> Growth:
         """The work of the next pass: the growing trees and, while more are wanted, a new one."""
-        params, saplings, number = self.params, self.saplings, len(self.trees) + len(self.saplings)
-        if number < params.n_estimators:
-            random = np.random.default_rng([params.seed, number])
-            salt = int(random.integers(2**63)) * 2 + 1
-            drawn = random.permutation(len(self.edges))[: max(1, round(params.colsample_bytree * len(self.edges)))]
-            saplings = [*saplings, ([], 0, sorted(drawn.tolist()), salt)]
+        params, started = self.params, len(self.trees) + len(self.saplings)
+        new = []
+        if started < params.n_estimators:
+            new = [_seedling(params.seed, started, len(self.edges), params.colsample_bytree)]
         return Growth(
-            saplings=saplings,
+            saplings=self.saplings + new,
             recent_trees=self.trees[self.absorbed :],
             class_weights=tuple(self.weights),
             max_depth=params.max_depth,

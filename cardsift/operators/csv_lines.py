@@ -1,7 +1,8 @@
 """Checking and parsing CSV files that are given as rows of ``(file_id, line_no, line_text)``.
 
 A file's lowest ``line_no`` is its header. Spark's CSV reader applies one header to all files and cannot say
-where or why a line failed; these operators match each file by its own header and never group a file's lines.
+where or why a line failed. These operators match each file by its own header, and leave a long file's lines
+spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -29,7 +29,8 @@ def week_of(date: Column) -> Column:
 def first_arrivals(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The valid rows, once per content: a re-send that differs only in its delivery date is left out.
 
-    Adds ``content_hash``. Stored with the rows, it lets later loads compare two narrow columns.
+    Adds ``content_hash``. Stored with the rows, it lets later loads compare two narrow columns. The hash only
+    has to tell the versions of one transaction apart, so the chance of a collision is 2^-64 per pair of those.
     """
     content = [name for name in business_columns(rows) if name != BATCH_DATE]
     earliest = [F.min(name).alias(name) for name in rows.columns if name not in content]
