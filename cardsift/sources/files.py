@@ -33,27 +33,53 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not publish {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+class OwnFolder:
+    """A folder that this object creates under a new name. Nothing else can be removed through the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, stem: str) -> None:
+        self.path = f"{parent}/{stem}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

@@ -3,14 +3,17 @@
 import atexit
 import tempfile
 from posixpath import normpath
+from typing import Self
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.errors import ConfigError
+from cardsift.sources.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -47,6 +50,46 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which each reader needs only some columns."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """The intermediate tables of a job of many steps, which are removed when the ``with`` block ends.
+
+    Within the block, Spark frees the shuffle files of each step as soon as its result is stored, and not
+    whenever the JVM next collects garbage. What must outlive the block is stored by ``materialize_columns``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Self:
+        self._freed_before = self._spark.conf.get(_FREE_SHUFFLES)
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._spark.conf.set(_FREE_SHUFFLES, self._freed_before)
+        self.discard(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(self._spark, checkpoint_folder(self._spark), "step")
+        try:
+            table = _write_and_reopen(rows, f"{folder.path}/rows")
+        except Exception:
+            folder.remove()
+            raise
+        self._tables.append((table, folder))
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for entry in [entry for entry in self._tables if any(entry[0] is table for table in tables)]:
+            entry[1].remove()
+            self._tables.remove(entry)
