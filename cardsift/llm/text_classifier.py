@@ -21,9 +21,9 @@ from cardsift.sources.scratch import Workspace
 DEFECTS = ("junk", "toxic")
 MAX_EXAMPLES = 20_000
 TERMS_PER_DEFECT = 1024
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6)
 # A term needs this log-likelihood ratio against the base rate, and this share of defects among its texts.
-_LEAST_EVIDENCE, _LEAST_PRECISION = 5.0, 0.6
+_LEAST_EVIDENCE, _LEAST_PRECISION = 8.0, 0.3
 _L1, _L2, _SWEEPS = 0.3, 0.02, 30
 _CERTAIN_LOGIT = 30.0
 # The kinds of bytes whose shares describe a text's shape: capitals, digits, stops, exclamations, signs and breaks.
@@ -122,10 +122,10 @@ def _regress(shapes: np.ndarray, hits: pa.ListArray, terms: np.ndarray, outcomes
 
 
 def _terms(words: Words) -> np.ndarray:
-    """Two columns of hashes: each word without a stop at its end, and its first bytes."""
+    """Columns of hashes: each word without a stop at its end, and its stems."""
     lengths = words.ends - words.starts - _IS_STOP.take(words.content[words.ends - 1])
-    whole, stems = (hash_spans(words.content, words.starts, size) for size in (lengths, lengths.clip(0, _STEM_BYTES)))
-    return np.column_stack([whole, stems]).view(np.int64)
+    sizes = [lengths, *(np.minimum(lengths, size) for size in _STEM_BYTES)]
+    return np.column_stack([hash_spans(words.content, words.starts, size) for size in sizes]).view(np.int64)
 
 
 def _features(texts: pa.Array, known_terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,14 +146,14 @@ def _features(texts: pa.Array, known_terms: pd.Index) -> tuple[np.ndarray, np.nd
 
     found = known_terms.get_indexer(terms.ravel())
     places = np.flatnonzero(found >= 0)
-    return shapes, *as_sets(found[places], np.searchsorted(places, 2 * words.offsets))
+    return shapes, *as_sets(found[places], np.searchsorted(places, terms.shape[1] * words.offsets))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For each term and defect: the texts with that term whose label is known, and those that have the defect."""
     for batch in in_slices(batches, 4 * 1024 * 1024):
         words = split_words(batch["text"], lower=True)
-        terms, offsets = as_sets(_terms(words).ravel(), 2 * words.offsets)
+        terms, offsets = as_sets(_terms(words).ravel(), (1 + len(_STEM_BYTES)) * words.offsets)
         (numbers, distinct), rows = pd.factorize(terms), owners_of(offsets)
         flags = [flag for defect in DEFECTS for flag in (batch[defect].is_valid(), batch[defect].fill_null(False))]
         yield distinct, *(np.bincount(numbers[flag.to_numpy(False)[rows]], minlength=len(distinct)) for flag in flags)
