@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's over the same Parquet tables."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -8,16 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-TABLES = ("card_txns", "txn_feed", "pending_txns", "txn_csv_lines", "scored_txns", "fold_scores", "model_configs")
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The tables are loaded first, because filters pushed into Parquet would trust statistics that omit NaN."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.from_arrow(pq.read_table(path)).create(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -25,9 +25,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def standard_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return standard_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return standard_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
