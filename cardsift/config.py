@@ -19,7 +19,6 @@ TUNED_PARAMS = {
     "subsample": "double",
     "colsample_bytree": "double",
 }
-MAX_BOOSTING_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ class BoostParams:
 
     ``subsample`` and ``colsample_bytree`` are the shares of rows and features that each tree draws.
     ``l2_penalty`` shrinks leaf values. A leaf needs ``min_leaf_rows`` rows and a summed loss curvature
-    of ``min_leaf_weight``.
+    of ``min_leaf_weight``. Each feature is cut into at most ``bins`` ranges, between which trees can split.
     """
 
     n_estimators: int = 100
@@ -97,16 +96,18 @@ class BoostParams:
     min_leaf_weight: float = 1.0
     min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
+    bins: int = 64
 
     def __post_init__(self) -> None:
         limits = {
             "n_estimators must be at least 1": self.n_estimators >= 1,
-            f"max_depth must lie between 1 and {MAX_BOOSTING_DEPTH}": 1 <= self.max_depth <= MAX_BOOSTING_DEPTH,
+            "max_depth must be at least 1": self.max_depth >= 1,
             "learning_rate must be positive": self.learning_rate > 0,
             "subsample must lie in (0, 1]": 0 < self.subsample <= 1,
             "colsample_bytree must lie in (0, 1]": 0 < self.colsample_bytree <= 1,
             "l2_penalty must be positive": self.l2_penalty > 0,
             "seed must not be negative": self.seed >= 0,
+            "bins must lie between 4 and 256": 4 <= self.bins <= 256,
         }
         broken = [message for message, holds in limits.items() if not holds]
         if broken:

@@ -15,59 +15,29 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsift.functions.hashing import seeded_hash, uniform_draw
+from cardsift.functions.hashing import seeded_hash
 from cardsift.learning.training_sets import TrainingSet
-from cardsift.learning.trees import (
-    BINS,
-    Growth,
-    Sapling,
-    Tree,
-    add_trees,
-    deepen,
-    feature_columns,
-    histogram,
-    histogram_shape,
-)
+from cardsift.learning.trees import BlockView, Grower, Request, Tree, add_trees, feature_columns
 from cardsift.schema import DEFAULT_SEED, LABEL, VECTOR
+from cardsift.sources.files import remove_checkpoint
 from cardsift.sources.scratch import checkpoint_folder
 
 BLOCK_ROWS = 50_000
 _BLOCKS_PER_TASK = 32
-_EDGE_SAMPLE_ROWS = 2_000
 _FAN_IN = 64
-_DIRECT_SUM_BYTES = 16 * 1024 * 1024
+# So many histograms of a leaf are collected as they are, which is faster than shuffling them.
+_DIRECT_SUM_LEAVES = 512
+# Tasks apply the newest trees on the fly, because rewriting the cached margins costs more than a few trees do.
+_TREES_PER_UPDATE = 5
 _UPDATES_PER_CHECKPOINT = 4
 
 # (training set, setting): one model being fitted.
 ModelKey = tuple[int, int]
 # A bounded number of rows: one byte per feature, the labels, hashes of the ids, and the log-odds under each model.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, dict[ModelKey, np.ndarray]]
-# The saplings that go on growing after a pass, and the trees that it finished.
-Grown = tuple[list[Sapling], list[Tree]]
-
-
-def bin_edges(sets: Sequence[TrainingSet]) -> list[list[np.ndarray]]:
-    """The candidate thresholds of each set and feature.
-
-    Half are quantiles of the frauds, so the tails where fraud lives are finely resolved. A bounded sample
-    places the edges; all rows are then binned and take part in every split.
-    """
-    samples = []
-    for number, training in enumerate(sets):
-        class_rows = F.when(F.col(LABEL) == 1, training.counts.fraud_count).otherwise(training.counts.normal_count)
-        drawn = training.rows.where(uniform_draw("bins", DEFAULT_SEED) * class_rows < _EDGE_SAMPLE_ROWS)
-        samples.append(drawn.select(F.lit(number).alias("set_no"), LABEL, F.posexplode(VECTOR)))
-    shares = [step / (BINS // 2) for step in range(1, BINS // 2)]
-    quantiles = F.percentile_approx("col", shares, 10 * _EDGE_SAMPLE_ROWS)
-
-    edges: list[dict[int, np.ndarray]] = [{} for _ in sets]
-    grouped = reduce(DataFrame.union, samples).groupBy("set_no", "pos", LABEL).agg(quantiles)
-    for number, feature, _, values in grouped.collect():
-        edges[number][feature] = np.union1d(edges[number].get(feature, []), values)
-    return [[by_feature[feature] for feature in sorted(by_feature)] for by_feature in edges]
 
 
 @dataclass(frozen=True)
@@ -123,7 +93,9 @@ class BinnedBlocks:
         checkpoint_folder(spark)
         row_counts = [training.counts.total for training in sets]
         self._layout = Layout.plan(row_counts, setting_count, spark.sparkContext.defaultParallelism, block_rows)
+        self._spark = spark
         self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
         self._updates = 0
         groups = self._layout.groups
 
@@ -134,17 +106,52 @@ class BinnedBlocks:
             margins = {(row.set_no, setting): np.zeros(len(labels)) for setting in settings}
             return bins, labels, np.frombuffer(row.hashes, np.uint64), margins
 
-        self._cache(self._layout.distribute(_pack(sets, edges, self._layout.sizes)).rdd.map(unpack))
+        self._blocks = self._layout.distribute(_pack(sets, edges, self._layout.sizes)).rdd.map(unpack)
+
+    def grow(self, growers: Mapping[ModelKey, Grower]) -> dict[ModelKey, list[Tree]]:
+        """Finish every model. Where no model's blocks span tasks, no histogram has to leave its task."""
+        if self._layout.spread == 1:
+            return self._grow_in_place(growers)
+        try:
+            return self._grow_by_passes(growers)
+        finally:
+            self._release(keep=0)
+
+    def _grow_in_place(self, growers: Mapping[ModelKey, Grower]) -> dict[ModelKey, list[Tree]]:
+        def finish(blocks: Iterable[Block]) -> Iterator[tuple[ModelKey, list[Tree]]]:
+            blocks = list(blocks)
+            for key, grower in growers.items():
+                if views := [BlockView(*rows, margins[key]) for *rows, margins in blocks if key in margins]:
+                    while not grower.is_done:
+                        request = grower.request()
+                        grower.accept(sum(view.histogram(request) for view in views))
+                    yield key, grower.trees
+
+        return self._blocks.mapPartitions(finish).collectAsMap()
+
+    def _grow_by_passes(self, growers: Mapping[ModelKey, Grower]) -> dict[ModelKey, list[Tree]]:
+        self._cache(self._blocks)
+        known = dict.fromkeys(growers, 0)
+        while unfinished := {key: grower for key, grower in growers.items() if not grower.is_done}:
+            recent = {key: grower.trees[known[key] :] for key, grower in unfinished.items()}
+            if max(map(len, recent.values())) >= _TREES_PER_UPDATE:
+                self._absorb(recent)
+                known = {key: len(grower.trees) for key, grower in unfinished.items()}
+            requests = {key: grower.request(known[key]) for key, grower in unfinished.items()}
+            for key, sums in self.histograms(requests).items():
+                growers[key].accept(sums)
+        return {key: grower.trees for key, grower in growers.items()}
 
     def _cache(self, blocks: RDD) -> None:
         """Make these the current blocks. Checkpoints bound the work that a lost executor repeats."""
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
+            self._checkpointed.append(blocks)
         self._updates += 1
         self._cached.append(blocks)
 
-    def absorb(self, new_trees: Mapping[ModelKey, Sequence[Tree]]) -> None:
+    def _absorb(self, new_trees: Mapping[ModelKey, Sequence[Tree]]) -> None:
         """Add trees to the cached margins, and forget the models that are not listed."""
 
         def update(block: Block) -> Block:
@@ -154,66 +161,57 @@ class BinnedBlocks:
 
         self._cache(self._cached[-1].map(update))
 
-    def deepen(self, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
-        """One pass over all rows, which adds a level to every sapling of every model."""
+    def histograms(self, requests: Mapping[ModelKey, Request]) -> dict[ModelKey, np.ndarray]:
+        """One pass over all rows. Each model's histograms are added up in stages of bounded fan-in."""
 
         def partial_sums(partition: int, blocks: Iterable[Block]) -> Iterator[tuple]:
             sums: dict[ModelKey, np.ndarray] = {}
-            for bins, labels, hashes, margins in blocks:
-                for key in margins.keys() & growths.keys():
-                    part = histogram(growths[key], bins, labels, hashes, margins[key])
-                    sums[key] = sums[key] + part if key in sums else part
+            for *rows, margins in blocks:
+                for key in margins.keys() & requests.keys():
+                    sums[key] = sums.get(key, 0) + BlockView(*rows, margins[key]).histogram(requests[key])
             return (((key, partition), part) for key, part in sums.items())
 
-        partials = self._cached[-1].mapPartitionsWithIndex(partial_sums)
-        size = np.dtype(complex).itemsize * sum(math.prod(histogram_shape(growth)) for growth in growths.values())
-        is_small = 1 < self._layout.spread <= _DIRECT_SUM_BYTES / size
-        outcome = (self._deepen_directly if is_small else self._deepen_in_tasks)(partials, growths)
-        self.release(keep=1)
-        return outcome
-
-    @staticmethod
-    def _deepen_directly(partials: RDD, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
-        """Collect a few megabytes of histograms, which is faster than shuffling them."""
-        totals = dict.fromkeys(growths, 0.0)
-        for (key, _), sums in partials.collect():
-            totals[key] += sums
-        return {key: deepen(growths[key], sums) for key, sums in totals.items()}
-
-    def _deepen_in_tasks(self, partials: RDD, growths: Mapping[ModelKey, Growth]) -> dict[ModelKey, Grown]:
-        """Add up each model's histograms in stages of bounded fan-in, and collect only the chosen splits."""
-
         def to_lane(lanes: int, entry: tuple) -> tuple:
             (key, lane), sums = entry
             return (key, lane % lanes), sums
 
-        def choose_splits(entry: tuple) -> tuple[ModelKey, Grown]:
-            (key, _), sums = entry
-            return key, deepen(growths[key], sums)
-
-        lanes = self._layout.spread
-        while lanes > 1:
+        partials, lanes = self._cached[-1].mapPartitionsWithIndex(partial_sums), self._layout.spread
+        while lanes > 1 and lanes * sum(len(request.leaves) for request in requests.values()) > _DIRECT_SUM_LEAVES:
             lanes = math.ceil(lanes / _FAN_IN)
-            width = min(self._layout.partitions, lanes * len(growths))
+            width = min(self._layout.partitions, lanes * len(requests))
             partials = partials.map(partial(to_lane, lanes)).reduceByKey(np.add, width)
-        return partials.map(choose_splits).collectAsMap()
+        totals = dict.fromkeys(requests, 0.0)
+        for (key, _), sums in partials.collect():
+            totals[key] += sums
+        self._release(keep=1)
+        return totals
 
-    def release(self, keep: int = 0) -> None:
+    def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            remove_checkpoint(self._spark, self._checkpointed.pop(0))
+
+
+def _binned(edges: Sequence[np.ndarray]) -> Column:
+    @F.arrow_udf("binary")
+    def bin_numbers(vectors: pa.Array) -> pa.Array:
+        bins = np.array(list(map(np.searchsorted, edges, feature_columns(vectors))), np.uint8)
+        rows = pa.Array.from_buffers(pa.binary(len(edges)), len(vectors), [None, pa.py_buffer(bins.T.tobytes())])
+        return rows.cast(pa.binary())
+
+    return bin_numbers(VECTOR)
 
 
 def _pack(sets: Sequence[TrainingSet], edges: Sequence[Sequence[np.ndarray]], sizes: Sequence[int]) -> DataFrame:
-    """One row of packed arrays per block. Rows go to blocks by a hash of their id."""
+    """One row of packed arrays per block. Rows are binned first, and then go to blocks by a hash of their id."""
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         set_no, block_no = key
-        columns = feature_columns(rows[VECTOR].combine_chunks())
-        bins = np.array(list(map(np.searchsorted, edges[set_no.as_py()], columns)), np.uint8)
         block = {
             "set_no": set_no,
             "block_no": block_no,
-            "bins": bins.tobytes(),
+            "bins": np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1).T.tobytes(),
             "labels": rows[LABEL].to_numpy().astype(np.uint8).tobytes(),
             "hashes": rows["row_hash"].to_numpy().tobytes(),
         }
@@ -222,12 +220,12 @@ def _pack(sets: Sequence[TrainingSet], edges: Sequence[Sequence[np.ndarray]], si
     numbered = [
         training.rows.select(
             F.lit(number).alias("set_no"),
-            F.pmod(seeded_hash("block", DEFAULT_SEED), F.lit(size)).alias("block_no"),
+            F.pmod(seeded_hash("block", DEFAULT_SEED), F.lit(sizes[number])).alias("block_no"),
             seeded_hash("rows", DEFAULT_SEED).alias("row_hash"),
             LABEL,
-            VECTOR,
+            _binned(edges[number]).alias("bins"),
         )
-        for number, (training, size) in enumerate(zip(sets, sizes))
+        for number, training in enumerate(sets)
     ]
     blocks = reduce(DataFrame.union, numbered).groupBy("set_no", "block_no")
     return blocks.applyInArrow(pack, "set_no int, block_no bigint, bins binary, labels binary, hashes binary")

@@ -2,22 +2,15 @@
 
 MLlib's boosted trees are first-order and unregularized, which ranks a rare class noticeably worse, and they
 need a Spark job for every level of every tree of every model: 180,000 jobs for the tuning grid. Here a pass
-sums gradient histograms (Chen and Guestrin, 2016) and serves more at once, in two ways:
-
-* All folds and settings advance together.
-* Successive trees overlap. Each pass starts a tree and deepens every unfinished one by a level, always on the
-  current gradients. A tree's last splits and its leaf values are set after all earlier trees are complete,
-  so each tree is still a Newton step from the model before it.
-
-Any number of models with n trees of depth d thus takes n + d - 1 passes.
+sums gradient histograms (Chen and Guestrin, 2016) for one level of all folds and settings at once. Within a
+model, each tree is finished before the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
-from functools import lru_cache
-from itertools import count
+from dataclasses import asdict, dataclass, replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +19,13 @@ from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams
 from cardsift.functions.scores import sigmoid
-from cardsift.learning.blocks import BLOCK_ROWS, BinnedBlocks, bin_edges
+from cardsift.learning.binning import bin_edges
+from cardsift.learning.blocks import BLOCK_ROWS, BinnedBlocks
 from cardsift.learning.training_sets import TrainingSet
-from cardsift.learning.trees import Growth, Sapling, Tree, add_trees, feature_columns
+from cardsift.learning.trees import Grower, Tree, add_trees, feature_columns
 from cardsift.operators.weights import ClassCounts, ClassWeights
 from cardsift.schema import SCORE, VECTOR
 
-# Tasks apply the newest trees on the fly, because rewriting the cached margins costs more than a few trees do.
-_PASSES_PER_UPDATE = 10
-
 Weighting = Callable[[ClassCounts], ClassWeights]
 
 
@@ -73,58 +64,6 @@ def margins(models: Sequence[BoostedTrees]) -> Column:
     return tree_margins(VECTOR)
 
 
-@lru_cache
-def _seedling(seed: int, tree_no: int, feature_count: int, feature_share: float) -> Sapling:
-    """A tree without splits, with its own draw of features and of rows."""
-    random = np.random.default_rng([seed, tree_no])
-    odd_salt = int(random.integers(2**63)) * 2 + 1
-    features = random.permutation(feature_count)[: max(1, round(feature_share * feature_count))]
-    return [], 0, sorted(features.tolist()), odd_salt
-
-
-@dataclass
-class _Fit:
-    """The state of one model between passes. Its thresholds are bin numbers until it is finished."""
-
-    params: BoostParams
-    weights: ClassWeights
-    edges: Sequence[np.ndarray]
-    trees: list[Tree] = field(default_factory=list)
-    saplings: list[Sapling] = field(default_factory=list)
-    absorbed: int = 0
-
-    def next_growth(self) -> Growth:
-        """The work of the next pass: the growing trees and, while more are wanted, a new one."""
-        params, started = self.params, len(self.trees) + len(self.saplings)
-        new = []
-        if started < params.n_estimators:
-            new = [_seedling(params.seed, started, len(self.edges), params.colsample_bytree)]
-        return Growth(
-            saplings=self.saplings + new,
-            recent_trees=self.trees[self.absorbed :],
-            class_weights=tuple(self.weights),
-            max_depth=params.max_depth,
-            learning_rate=params.learning_rate,
-            subsample=params.subsample,
-            l2_penalty=params.l2_penalty,
-            min_leaf_weight=params.min_leaf_weight,
-            min_leaf_rows=params.min_leaf_rows,
-        )
-
-    def take_recent_trees(self) -> list[Tree]:
-        recent, self.absorbed = self.trees[self.absorbed :], len(self.trees)
-        return recent
-
-    def model(self) -> BoostedTrees:
-        edges = [cuts.tolist() for cuts in self.edges]
-        return BoostedTrees(
-            [
-                ([(leaf, feature, edges[feature][cut]) for leaf, feature, cut in splits], values)
-                for splits, values in self.trees
-            ]
-        )
-
-
 def fit_boosted(
     sets: Sequence[TrainingSet],
     settings: Sequence[BoostParams],
@@ -140,32 +79,33 @@ def fit_boosted(
     for training in sets:
         training.counts.require_both()
     longest = {replace(params, n_estimators=1): params for params in sorted(settings, key=lambda p: p.n_estimators)}
-    # Tasks are dealt the settings in turn, so sorting by cost evens out their work.
-    fitted = sorted(longest.values(), key=lambda params: params.max_depth)
-
-    edges = bin_edges(sets)
-    fits = {
-        (set_no, setting_no): _Fit(params, weighting(training.counts), edges[set_no])
-        for set_no, training in enumerate(sets)
-        for setting_no, params in enumerate(fitted)
-    }
-    blocks = BinnedBlocks(sets, edges, len(fitted), block_rows)
-    try:
-        for pass_no in count(1):
-            unfinished = {key: fit for key, fit in fits.items() if len(fit.trees) < fit.params.n_estimators}
-            if not unfinished:
-                break
-            if pass_no % _PASSES_PER_UPDATE == 0:
-                blocks.absorb({key: fit.take_recent_trees() for key, fit in unfinished.items()})
-            grown = blocks.deepen({key: fit.next_growth() for key, fit in unfinished.items()})
-            for key, (saplings, trees) in grown.items():
-                fits[key].saplings = saplings
-                fits[key].trees += trees
-    finally:
-        blocks.release()
-
-    models = {(set_no, fit.params): fit.model() for (set_no, _), fit in fits.items()}
+    models = {}
+    for bins in {params.bins for params in settings}:
+        # Tasks are dealt the settings in turn, so sorting by cost evens out their work.
+        alike = sorted((params for params in longest.values() if params.bins == bins), key=lambda p: p.max_depth)
+        models |= _fit_together(sets, alike, weighting, block_rows)
     return [
         [models[set_no, longest[replace(params, n_estimators=1)]].first(params.n_estimators) for params in settings]
         for set_no in range(len(sets))
     ]
+
+
+def _fit_together(
+    sets: Sequence[TrainingSet], settings: Sequence[BoostParams], weighting: Weighting, block_rows: int
+) -> dict[tuple[int, BoostParams], BoostedTrees]:
+    edges = bin_edges([training.rows for training in sets], settings[0].bins)
+    growers = {
+        (set_no, setting_no): Grower(SimpleNamespace(**asdict(params)), tuple(weighting(training.counts)), len(cuts))
+        for set_no, (training, cuts) in enumerate(zip(sets, edges))
+        for setting_no, params in enumerate(settings)
+    }
+    grown = BinnedBlocks(sets, edges, len(settings), block_rows).grow(growers)
+    return {
+        (set_no, settings[setting_no]): BoostedTrees([_with_thresholds(tree, edges[set_no]) for tree in trees])
+        for (set_no, setting_no), trees in grown.items()
+    }
+
+
+def _with_thresholds(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
+    splits, values = tree
+    return [(leaf, feature, edges[feature].item(cut)) for leaf, feature, cut in splits], values

@@ -1,7 +1,8 @@
-"""The array arithmetic that boosting runs inside tasks, on one block of rows at a time."""
+"""The array arithmetic of boosting: histograms over a block of rows, and the splits that follow from their sum."""
 
 import sys
 from collections.abc import Sequence
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +12,10 @@ from pyspark import cloudpickle
 # This code travels with the tasks, so executors need NumPy and Arrow but no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 64
+# A wider level takes several passes, so the memory for histograms grows only in proportion to the depth.
+LEAVES_PER_PASS = 64
 _MIN_GAIN = 1e-6
+_ROWS_AT_ONCE = 2048
 # Gradients are multiples of this step. Their sums are then exact, so a model does not depend on partitioning.
 _GRADIENT_STEP = 2.0**-22
 
@@ -20,22 +23,6 @@ _GRADIENT_STEP = 2.0**-22
 Split = tuple[int, int, float]
 # The splits in order, and the log-odds that each leaf adds.
 Tree = tuple[list[Split], list[float]]
-# A tree that is still growing: its splits so far, its depth, its features, and the salt of its row sample.
-Sapling = tuple[list[Split], int, list[int], int]
-
-
-class Growth(NamedTuple):
-    """What a task must know to deepen one model's saplings."""
-
-    saplings: list[Sapling]
-    recent_trees: list[Tree]
-    class_weights: tuple[float, float]
-    max_depth: int
-    learning_rate: float
-    subsample: float
-    l2_penalty: float
-    min_leaf_weight: float
-    min_leaf_rows: int
 
 
 def feature_columns(vectors: pa.ListArray) -> np.ndarray:
@@ -44,92 +31,143 @@ def feature_columns(vectors: pa.ListArray) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(vectors), -1).T)
 
 
-def leaves_of(splits: Sequence[Split], columns: np.ndarray) -> np.ndarray:
-    leaves = np.zeros(columns.shape[1], np.min_scalar_type(len(splits)))
-    for new_leaf, (leaf, feature, threshold) in zip(np.arange(1, len(splits) + 1, dtype=leaves.dtype), splits):
-        np.maximum(leaves, ((leaves == leaf) & (columns[feature] > threshold)) * new_leaf, out=leaves)
-    return leaves
+def leaf_members(splits: Sequence[Split], columns: np.ndarray, so_far: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+    """The rows in each leaf, continuing from those of the first splits. A split looks only at its own rows."""
+    members = list(so_far) or [np.arange(columns.shape[1])]
+    for leaf, feature, threshold in splits[len(members) - 1 :]:
+        rows = members[leaf]
+        above = columns[feature].take(rows) > threshold
+        members[leaf] = rows[~above]
+        members.append(rows[above])
+    return members
 
 
 def add_trees(margins: np.ndarray, trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    added = np.empty_like(margins)
     for splits, values in trees:
-        margins = margins + np.array(values).take(leaves_of(splits, columns))
+        for rows, value in zip(leaf_members(splits, columns), values):
+            added[rows] = value
+        margins = margins + added
     return margins
 
 
-def histogram(
-    growth: Growth, bins: np.ndarray, labels: np.ndarray, hashes: np.ndarray, margins: np.ndarray
-) -> np.ndarray:
-    """Sum the derivatives of the loss and, if leaves have a minimum size, count the rows.
+class Request(NamedTuple):
+    """What one model asks of a pass: the histograms of some ``leaves`` of its growing tree."""
 
-    The axes are those two statistics, a sapling's features, the leaves of all saplings in turn, and the bins.
-    Gradient and curvature are the real and imaginary part of one number, so one scattered add sums both.
-    """
-    chance = 1.0 / (1.0 + np.exp(-add_trees(margins, growth.recent_trees, bins)))
-    steps = np.take(growth.class_weights, labels) / _GRADIENT_STEP
-    derivatives = np.empty(len(labels), complex)
-    derivatives.real = np.rint(steps * (chance - labels)) * _GRADIENT_STEP
-    derivatives.imag = np.rint(steps * chance * (1.0 - chance)) * _GRADIENT_STEP
-    statistics = [derivatives, np.ones_like(derivatives)] if growth.min_leaf_rows > 1 else [derivatives]
-
-    sums = np.zeros(histogram_shape(growth), complex)
-    by_cell, first_leaf = sums.reshape(*sums.shape[:2], -1), 0
-    for splits, _, features, salt in growth.saplings:
-        sampled = statistics
-        if growth.subsample < 1:
-            drawn = hashes * np.uint64(salt) < np.uint64(growth.subsample * 2**64)
-            sampled = [values * drawn for values in statistics]
-        first_cell = (leaves_of(splits, bins).astype(np.intp) + first_leaf) * BINS
-        for totals, values in zip(by_cell, sampled):
-            for of_feature, feature in zip(totals, features):
-                np.add.at(of_feature, first_cell + bins[feature], values)
-        first_leaf += len(splits) + 1
-    return sums
-
-
-def histogram_shape(growth: Growth) -> tuple[int, int, int, int]:
-    leaf_count = sum(len(splits) + 1 for splits, *_ in growth.saplings)
-    _, _, features, _ = growth.saplings[0]
-    return 1 + (growth.min_leaf_rows > 1), len(features), leaf_count, BINS
-
-
-def deepen(growth: Growth, sums: np.ndarray) -> tuple[list[Sapling], list[Tree]]:
-    """Add a level to every sapling, given the histogram of all rows.
-
-    Returns the saplings that go on growing, and those that reached full depth as trees whose leaves take
-    one Newton step.
+    params: SimpleNamespace
+    class_weights: tuple[float, float]
+    recent_trees: list[Tree]
+    features: list[int]
+    salt: int
+    splits: list[Split]
+    leaves: list[int]
+
+
+class BlockView:
+    """A block of binned rows under one model. It keeps what a further request can use again."""
+
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, hashes: np.ndarray, margins: np.ndarray) -> None:
+        self._bins, self._labels, self._hashes, self._margins = bins, labels, hashes, margins
+        self._trees_added, self._members = 0, []
+
+    def histogram(self, request: Request) -> np.ndarray:
+        """Sum the derivatives of the loss and, if leaves have a minimum size, count the rows.
+
+        The axes are the leaves, those two statistics, the tree's features and the bins. Gradient and curvature are
+        the real and imaginary part of one number, so one scattered add sums both.
+        """
+        if not self._members or len(request.recent_trees) > self._trees_added:
+            self._start_tree(request)
+        self._members = leaf_members(request.splits, self._bins, self._members)
+        members, features, bins = [self._members[leaf] for leaf in request.leaves], self._features, request.params.bins
+        rows = np.concatenate(members)
+        of_leaf = np.repeat(np.arange(len(members)) * len(features) * bins, list(map(len, members)))
+        of_feature = np.arange(len(features))[:, None] * bins
+        sums = np.zeros((1 + (request.params.min_leaf_rows > 1), len(members) * len(features) * bins), complex)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            cells = of_feature + of_leaf[some]
+            cells += features.take(rows[some], axis=1)
+            np.add.at(sums[0], cells.ravel(), np.tile(self._derivatives[rows[some]], len(features)))
+            for counts in sums[1:]:
+                counts += np.bincount(cells.ravel(), minlength=len(counts))
+        return sums.reshape(len(sums), len(members), len(features), bins).swapaxes(0, 1)
+
+    def _start_tree(self, request: Request) -> None:
+        self._margins = add_trees(self._margins, request.recent_trees[self._trees_added :], self._bins)
+        self._trees_added, self._features = len(request.recent_trees), self._bins[request.features]
+        chance = 1.0 / (1.0 + np.exp(-self._margins))
+        steps = np.take(request.class_weights, self._labels) / _GRADIENT_STEP
+        self._derivatives = np.empty(len(chance), complex)
+        self._derivatives.real = np.rint(steps * (chance - self._labels)) * _GRADIENT_STEP
+        self._derivatives.imag = np.rint(steps * chance * (1.0 - chance)) * _GRADIENT_STEP
+        drawn = self._hashes * np.uint64(request.salt) <= np.uint64(int(request.params.subsample * 2**64) - 1)
+        self._members = [np.flatnonzero(drawn)]
+
+
+class Grower:
+    """Grows one model's ``trees`` strictly one after the other. Their thresholds are bin numbers.
+
+    Of the two children of a split, only the lighter is summed. The other is their parent minus that.
     """
-    saplings, trees, first_leaf = [], [], 0
-    for splits, depth, features, salt in growth.saplings:
-        leaf_count = len(splits) + 1
-        new_splits, leaves = _split_leaves(growth, features, sums[:, :, first_leaf : first_leaf + leaf_count])
-        if depth + 1 < growth.max_depth:
-            saplings.append((splits + new_splits, depth + 1, features, salt))
+
+    def __init__(self, params: SimpleNamespace, class_weights: tuple[float, float], feature_count: int) -> None:
+        self._params, self._class_weights, self._feature_count = params, class_weights, feature_count
+        self.trees: list[Tree] = []
+        self._start_tree()
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.trees) == self._params.n_estimators
+
+    def request(self, known_trees: int = 0) -> Request:
+        """``known_trees`` is the number of trees that the blocks' margins already hold."""
+        leaves = [lighter for lighter, *_ in self._open[-LEAVES_PER_PASS:]] or [0]
+        recent = self.trees[known_trees:]
+        return Request(self._params, self._class_weights, recent, self._features, self._salt, self._splits, leaves)
+
+    def accept(self, sums: np.ndarray) -> None:
+        """Split the requested leaves and their siblings, given the histogram of all rows."""
+        if self._open:
+            lighter, heavier, depths, parents = zip(*self._open[-LEAVES_PER_PASS:])
+            del self._open[-LEAVES_PER_PASS:]
+            self._split(lighter + heavier, depths * 2, np.concatenate([sums, np.array(parents) - sums]))
         else:
-            values = -growth.learning_rate * leaves.real / (leaves.imag + growth.l2_penalty)
-            trees.append((splits + new_splits, values.tolist()))
-        first_leaf += leaf_count
-    return saplings, trees
-
-
-def _split_leaves(growth: Growth, features: Sequence[int], sums: np.ndarray) -> tuple[list[Split], np.ndarray]:
-    """Split each leaf where that lowers the loss most. Also returns the summed derivatives of the new leaves."""
-
-    def worth(derivatives: np.ndarray) -> np.ndarray:
-        return derivatives.real**2 / (derivatives.imag + growth.l2_penalty)
-
-    leaves = sums[0, 0].sum(axis=1)
-    heavy = np.flatnonzero(leaves.imag >= 2 * growth.min_leaf_weight)
-    below = sums.swapaxes(1, 2)[:, heavy].cumsum(axis=3).reshape(len(sums), len(heavy), len(features) * BINS)
-    above = below[..., -1:] - below
-    allowed = np.minimum(below[0].imag, above[0].imag) >= growth.min_leaf_weight
-    if growth.min_leaf_rows > 1:
-        allowed &= np.minimum(below[1].real, above[1].real) >= growth.min_leaf_rows
-    merits = (worth(below[0]) + worth(above[0])) * allowed
-
-    divided = np.flatnonzero(merits.max(axis=1) - worth(leaves[heavy]) > _MIN_GAIN)
-    cells = merits.argmax(axis=1)[divided]
-    leaves[heavy[divided]] = below[0, divided, cells]
-    picks = zip(heavy[divided].tolist(), cells.tolist())
-    splits = [(leaf, features[cell // BINS], cell % BINS) for leaf, cell in picks]
-    return splits, np.concatenate([leaves, above[0, divided, cells]])
+            self._totals = [sums[0, 0, 0].sum()]
+            self._split([0], [0], sums)
+        if not self._open:
+            totals = np.array(self._totals)
+            newton_steps = -totals.real / (totals.imag + self._params.l2_penalty)
+            self.trees.append((self._splits, (self._params.learning_rate * newton_steps).tolist()))
+            self._start_tree()
+
+    def _start_tree(self) -> None:
+        """Each tree has its own draw of features, and an odd salt that draws its rows."""
+        random = np.random.default_rng([self._params.seed, len(self.trees)])
+        self._salt = int(random.integers(2**63)) * 2 + 1
+        wanted = max(1, round(self._params.colsample_bytree * self._feature_count))
+        self._features = sorted(random.permutation(self._feature_count)[:wanted].tolist())
+        self._splits, self._open = [], []
+
+    def _split(self, leaves: Sequence[int], depths: Sequence[int], sums: np.ndarray) -> None:
+        params = self._params
+
+        def worth(derivatives: np.ndarray) -> np.ndarray:
+            return derivatives.real**2 / (derivatives.imag + params.l2_penalty)
+
+        heavy = np.flatnonzero([self._totals[leaf].imag >= 2 * params.min_leaf_weight for leaf in leaves])
+        below = sums[heavy].cumsum(axis=3).reshape(len(heavy), sums.shape[1], sums.shape[2] * params.bins)
+        above = below[..., -1:] - below
+        allowed = np.minimum(below[:, 0].imag, above[:, 0].imag) >= params.min_leaf_weight
+        if params.min_leaf_rows > 1:
+            allowed &= np.minimum(below[:, 1].real, above[:, 1].real) >= params.min_leaf_rows
+        merits = (worth(below[:, 0]) + worth(above[:, 0])) * allowed
+        for row, (at, cell) in enumerate(zip(heavy.tolist(), merits.argmax(axis=1).tolist())):
+            leaf, low, high = leaves[at], below[row, 0, cell], above[row, 0, cell]
+            if merits[row, cell] - worth(low + high) > _MIN_GAIN:
+                self._splits.append((leaf, self._features[cell // params.bins], cell % params.bins))
+                self._totals[leaf] = low
+                self._totals.append(high)
+                if depths[at] + 1 < params.max_depth:
+                    children = (leaf, len(self._splits)) if low.imag < high.imag else (len(self._splits), leaf)
+                    self._open.append((*children, depths[at] + 1, sums[at]))

@@ -5,8 +5,11 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,7 +23,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    if not file_system.exists(location) and file_system.mkdirs(location):
+        _own_folders.add(path)
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
@@ -50,6 +54,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file, unpacked if its name says that it is compressed, begins with these bytes."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
@@ -73,13 +90,17 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
-class OwnFolder:
-    """A folder that this object creates under a new name. Nothing else can be removed through the library."""
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder only if ``make_folder`` created it in this process, and say whether it did."""
+    if path not in _own_folders:
+        return False
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    return file_system.delete(location, True)
 
-    def __init__(self, spark: SparkSession, parent: str, stem: str) -> None:
-        self.path = f"{parent}/{stem}-{uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+def remove_checkpoint(spark: SparkSession, rows: RDD) -> None:
+    """Remove what ``rows.checkpoint()`` wrote in this application."""
+    if path := rows.getCheckpointFile():
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.errors import ConfigError
-from cardsift.sources.files import OwnFolder
+from cardsift.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,7 +67,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: list[tuple[DataFrame, OwnFolder]] = []
+        self._tables: list[tuple[DataFrame, str]] = []
 
     def __enter__(self) -> Self:
         self._freed_before = self._spark.conf.get(_FREE_SHUFFLES)
@@ -79,17 +79,19 @@ class Workspace:
         self.discard(*(table for table, _ in self._tables))
 
     def store(self, rows: DataFrame) -> DataFrame:
-        folder = OwnFolder(self._spark, checkpoint_folder(self._spark), "step")
+        folder = scratch_folder(self._spark, "step")
+        files.make_folder(self._spark, folder)
         try:
-            table = _write_and_reopen(rows, f"{folder.path}/rows")
+            table = _write_and_reopen(rows, f"{folder}/rows")
         except Exception:
-            folder.remove()
+            files.remove_own_folder(self._spark, folder)
             raise
         self._tables.append((table, folder))
         return table
 
     def discard(self, *tables: DataFrame) -> None:
         """Remove stored tables that no later step reads."""
-        for entry in [entry for entry in self._tables if any(entry[0] is table for table in tables)]:
-            entry[1].remove()
-            self._tables.remove(entry)
+        for stored, folder in list(self._tables):
+            if any(stored is table for table in tables):
+                files.remove_own_folder(self._spark, folder)
+                self._tables.remove((stored, folder))

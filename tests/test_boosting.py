@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 from cardsift.config import BoostParams, FeatureSpec
 from cardsift.errors import MissingClassError
 from cardsift.learning import blocks
+from cardsift.learning.binning import bin_edges
 from cardsift.learning.boosting import fit_boosted, margins
 from cardsift.learning.model import FraudModel
 from cardsift.learning.training_sets import prepare_sets
-from cardsift.learning.trees import leaves_of
+from cardsift.learning.trees import LEAVES_PER_PASS, leaf_members
 from cardsift.sources.artifacts import load_model, save_model
 from tests.comparison import assert_same_rows
 from tests.datasets import INF, txn, txn_frame
@@ -40,42 +42,74 @@ def as_arrays(training):
     return np.stack(table.features).T, table.fraud_class.to_numpy()
 
 
-def boost_by_trying_every_split(columns, labels, edges, params):
-    """The training margins, with every leaf held as a mask of rows and every threshold tried in turn."""
+def class_quantiles(column, labels, bins):
+    shares = np.arange(1, bins // 2) / (bins // 2)
+    return np.union1d(*(np.quantile(column[labels == label], shares, method="inverted_cdf") for label in (0, 1)))
+
+
+def boost_one_tree_after_the_other(columns, labels, params):
+    """The training margins of textbook boosting: each tree recurses to its full depth, trying every threshold."""
     weights = np.where(labels == 1, sum(labels == 0) / sum(labels == 1), 1.0)
-    sides = [column > edge for column, cuts in zip(columns, edges) for edge in cuts]
-    margin, growing = np.zeros(len(labels)), []
-    for pass_no in range(params.n_estimators + params.max_depth - 1):
+    sides = np.array([column > edge for column in columns for edge in class_quantiles(column, labels, params.bins)])
+    margin = np.zeros(len(labels))
+
+    def worth(sums):
+        return sums[..., 0] ** 2 / (sums[..., 1] + params.l2_penalty)
+
+    def grow(rows, statistics, depth):
+        total, above = statistics[rows].sum(axis=0), sides[:, rows] @ statistics[rows]
+        smaller = np.minimum(above, total - above)
+        allowed = (smaller[:, 1] >= params.min_leaf_weight) & (smaller[:, 2] >= params.min_leaf_rows)
+        merits = (worth(total - above) + worth(above)) * allowed
+        if depth < params.max_depth and merits.max() - worth(total) > 1e-6:
+            for side in (False, True):
+                grow(rows[sides[merits.argmax(), rows] == side], statistics, depth + 1)
+        else:
+            margin[rows] += params.learning_rate * (-total[0] / (total[1] + params.l2_penalty))
+
+    for _ in range(params.n_estimators):
         chance = 1 / (1 + np.exp(-margin))
         slope, bend = (np.rint(weights * term * 2**22) / 2**22 for term in (chance - labels, chance * (1 - chance)))
+        grow(np.arange(len(labels)), np.column_stack([slope, bend, np.ones(len(labels))]), 0)
+    return margin
 
-        def worth(leaf):
-            return slope[leaf].sum() ** 2 / (bend[leaf].sum() + params.l2_penalty)
 
-        def divide(leaf):
-            def gain(parts):
-                large = all(bend[p].sum() >= params.min_leaf_weight and p.sum() >= params.min_leaf_rows for p in parts)
-                return sum(map(worth, parts)) - worth(leaf) if large else 0
+def assert_equals_textbook_boosting(training, settings, models):
+    fitted = np.array([row[0] for row in training.rows.select(margins(models)).collect()])
+    for params, margin in zip(settings, fitted.T):
+        np.testing.assert_allclose(margin, boost_one_tree_after_the_other(*as_arrays(training), params), atol=1e-5)
 
-            best = max(([leaf & ~side, leaf & side] for side in sides), key=gain)
-            return best if gain(best) > 1e-6 else [leaf]
 
-        if pass_no < params.n_estimators:
-            growing.append([np.ones(len(labels), bool)])
-        growing = [[part for leaf in tree for part in divide(leaf)] for tree in growing]
-        if pass_no >= params.max_depth - 1:
-            for leaf in growing.pop(0):
-                margin[leaf] -= params.learning_rate * slope[leaf].sum() / (bend[leaf].sum() + params.l2_penalty)
-    return margin
+def test_models_equal_those_of_a_sequential_booster(sets):
+    limited = replace(SMALL, n_estimators=4, min_leaf_rows=25, l2_penalty=5.0)
+    settings = [SMALL, replace(SMALL, max_depth=1), limited, replace(SMALL, bins=8)]
+    for training, models in zip(sets, fit_boosted(sets, settings)):
+        assert_equals_textbook_boosting(training, settings, models)
+
+
+def test_a_deep_tree_is_grown_in_full_although_its_levels_take_several_passes(spark):
+    rows = spark.range(4000, numPartitions=1).selectExpr(
+        "id txn_id", "id % 64 v2", "id div 64 amount", "int(pmod(xxhash64(id), 2)) fraud_class"
+    )
+    (training,) = prepare_sets(rows, FeatureSpec(passthrough=("v2",)), [F.lit(True)])
+    deep = BoostParams(n_estimators=2, max_depth=15, min_leaf_weight=0.2, l2_penalty=50.0)
+    deeper = replace(deep, max_depth=40, l2_penalty=0.01)
+    (models,) = fit_boosted([training], [deep, deeper])
+    assert len(models[1].trees[0][0]) > 15 * LEAVES_PER_PASS
+    assert_equals_textbook_boosting(training, [deep, deeper], models)
 
 
-def test_models_equal_an_exhaustive_search(sets):
-    settings = [SMALL, replace(SMALL, max_depth=1), replace(SMALL, n_estimators=4, min_leaf_rows=25, l2_penalty=5.0)]
-    for training, edges, models in zip(sets, blocks.bin_edges(sets), fit_boosted(sets, settings)):
-        fitted = np.array([row[0] for row in training.rows.select(margins(models)).collect()])
-        for params, margin in zip(settings, fitted.T):
-            expected = boost_by_trying_every_split(*as_arrays(training), edges, params)
-            np.testing.assert_allclose(margin, expected, atol=1e-5)
+def test_every_row_places_the_edges_however_the_rows_are_spread(spark):
+    rows = spark.range(60_000).selectExpr(
+        "int(id % 3 = 0) fraud_class", "array(pow(id - 20000, 3), 1.7e9 + id, double(id % 2)) features"
+    )
+    edges, scattered = bin_edges([rows.coalesce(1), rows.repartition(7)], 64)
+    table = rows.toPandas()
+    for column, found, again in zip(np.stack(table.features).T, edges, scattered):
+        np.testing.assert_array_equal(found, again)
+        exact = class_quantiles(column, table.fraud_class.to_numpy(), 64)
+        wanted_ranks, ranks = (np.searchsorted(np.sort(column), cuts, "right") for cuts in (exact, found))
+        assert np.abs(wanted_ranks[:, None] - ranks).min(axis=1).max() <= 0.003 * len(column)
 
 
 def test_a_model_does_not_depend_on_how_rows_are_spread(sets, sampled_model):
@@ -84,7 +118,7 @@ def test_a_model_does_not_depend_on_how_rows_are_spread(sets, sampled_model):
 
 
 def test_histograms_summed_in_stages_give_the_same_model(sets, sampled_model, monkeypatch):
-    monkeypatch.setattr(blocks, "_DIRECT_SUM_BYTES", 0)
+    monkeypatch.setattr(blocks, "_DIRECT_SUM_LEAVES", 0)
     monkeypatch.setattr(blocks, "_FAN_IN", 3)
     assert fit_boosted(sets, [SMALL, SAMPLED], block_rows=15)[0][1] == sampled_model
 
@@ -97,17 +131,34 @@ def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid()
 
 
 def test_training_survives_the_loss_of_every_cached_block(sets, sampled_model, monkeypatch):
-    deepen = blocks.BinnedBlocks.deepen
+    histograms = blocks.BinnedBlocks.histograms
 
-    def deepen_and_lose_the_cache(self, growths):
-        outcome = deepen(self, growths)
+    def sum_and_lose_the_cache(self, requests):
+        outcome = histograms(self, requests)
         self._cached[-1].unpersist(blocking=True)
         return outcome
 
-    monkeypatch.setattr(blocks.BinnedBlocks, "deepen", deepen_and_lose_the_cache)
+    monkeypatch.setattr(blocks.BinnedBlocks, "histograms", sum_and_lose_the_cache)
+    monkeypatch.setattr(blocks, "_TREES_PER_UPDATE", 2)
     assert fit_boosted(sets[:1], [SAMPLED], block_rows=150) == [[sampled_model]]
 
 
+def test_checkpoints_do_not_pile_up_with_the_trees(spark, sets, monkeypatch):
+    def checkpoints():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    def sum_and_count(self, requests):
+        outcome = histograms(self, requests)
+        held.append(frozenset(checkpoints() - before))
+        return outcome
+
+    histograms, before, held = blocks.BinnedBlocks.histograms, checkpoints(), []
+    monkeypatch.setattr(blocks.BinnedBlocks, "histograms", sum_and_count)
+    monkeypatch.setattr(blocks, "_TREES_PER_UPDATE", 1)
+    fit_boosted(sets[:1], [replace(SMALL, max_depth=1)], block_rows=150)
+    assert set(map(len, held)) == {1} and len(set(held)) == 3 and checkpoints() == before
+
+
 def test_a_shorter_setting_is_the_start_of_a_longer_one(sets, sampled_model):
     assert fit_boosted(sets[:1], [replace(SAMPLED, n_estimators=5)]) == [[sampled_model.first(5)]]
 
@@ -118,7 +169,7 @@ def test_trees_respect_their_limits_and_draw_by_seed(sets, sampled_model):
     columns, _ = as_arrays(sets[0])
     assert len(limited.trees) == 12
     for splits, values in limited.trees:
-        assert len(values) <= 16 and np.bincount(leaves_of(splits, columns), minlength=len(values)).min() >= 20
+        assert len(values) <= 16 and min(map(len, leaf_members(splits, columns))) >= 20
     assert all(len({feature for _, feature, _ in splits}) <= 3 for splits, _ in sampled_model.trees)
     assert sampled_model not in (other_seed, all_rows)
 
