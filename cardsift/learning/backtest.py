@@ -12,24 +12,33 @@ from cardsift.learning.model import fit_where_possible
 from cardsift.learning.training_sets import prepare_sets
 from cardsift.operators.merging import week_of
 from cardsift.schema import BATCH_DATE, KEY, PREDICTION, SCORE
-from cardsift.sources.scratch import materialize
+from cardsift.sources.layers import Layer
+from cardsift.sources.scratch import scratch_folder
 
 WEEK = "week_start"
+WEEKS_AT_ONCE = 4
 
 
-def backtest_weekly(rows: DataFrame, spec: FeatureSpec, learner: Learner) -> DataFrame:
+def backtest_weekly(
+    rows: DataFrame, spec: FeatureSpec, learner: Learner, weeks_at_once: int = WEEKS_AT_ONCE
+) -> DataFrame:
     """Score each week's deliveries with a model fitted on all earlier weeks and on nothing later.
 
     ``train_rows`` counts that history. Where it lacks a class, as in the first week, the scores are null.
+    The rows are stored once, by week, and the learner gets only ``weeks_at_once`` histories at a time.
     """
-    rows = materialize(rows.select(KEY, week_of(F.col(BATCH_DATE)).alias(WEEK), spec.target, *spec.features))
-    weeks = [row[WEEK] for row in rows.select(WEEK).distinct().collect()] or [None]
-    histories = prepare_sets(rows, spec, [F.col(WEEK) < week for week in weeks])
+    by_week = Layer(rows.sparkSession, scratch_folder(rows.sparkSession, "weeks"), [WEEK])
+    by_week.replace(rows.select(KEY, week_of(F.col(BATCH_DATE)).alias(WEEK), spec.target, *spec.features))
+    rows = by_week.read()
+    weeks = [row[WEEK] for row in rows.select(WEEK).distinct().orderBy(F.desc(WEEK)).collect()] or [None]
 
     parts = []
-    for week, history, model in zip(weeks, histories, fit_where_possible(histories, learner)):
-        due = rows.where(F.col(WEEK).eqNullSafe(week))
-        scored = model.score(due) if model else due.withColumn(SCORE, F.lit(None).cast("double"))
-        train_rows = F.lit(history.counts.total).cast("bigint").alias("train_rows")
-        parts.append(scored.select(KEY, WEEK, train_rows, spec.target, SCORE))
+    for start in range(0, len(weeks), weeks_at_once):
+        some = weeks[start : start + weeks_at_once]
+        histories = prepare_sets(rows, spec, [F.col(WEEK) < week for week in some])
+        for week, history, model in zip(some, histories, fit_where_possible(histories, learner)):
+            due = rows.where(F.col(WEEK).eqNullSafe(week))
+            scored = model.score(due) if model else due.withColumn(SCORE, F.lit(None).cast("double"))
+            train_rows = F.lit(history.counts.total).cast("bigint").alias("train_rows")
+            parts.append(scored.select(KEY, WEEK, train_rows, spec.target, SCORE))
     return reduce(DataFrame.union, parts).withColumn(PREDICTION, predicted_class())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,17 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams
+from cardsift.functions.hashing import uniform_draw
 from cardsift.functions.scores import sigmoid
 from cardsift.learning.boosting import Weighting, fit_boosted
 from cardsift.learning.concurrency import run_together
-from cardsift.learning.training_sets import TrainingSet
+from cardsift.learning.training_sets import TrainingSet, laid_out
 from cardsift.operators.weights import ClassCounts
-from cardsift.schema import DEFAULT_SEED, KEY, LABEL, SCORE, VECTOR
+from cardsift.schema import DEFAULT_SEED, LABEL, SCORE, VECTOR
 from cardsift.sources.scratch import materialize
 
+# An unpruned tree grows with its rows, and MLlib holds it in one process.
+MAX_UNPRUNED_ROWS = 1_000_000
+
 _COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "weightCol": "_weight"}
 _UNPRUNED = {"maxDepth": 30, "cacheNodeIds": True}
-_ROWS_PER_PARTITION = 250_000
 _FOREST_PARTS = 10
 _TREES_PER_PART = 10
 
@@ -85,10 +87,15 @@ class AveragedModels:
 
 @dataclass(frozen=True)
 class MllibLearner:
-    """Fits the ``estimators`` for a number of rows with balanced weights, and joins them into a ``classifier``."""
+    """Fits the ``estimators`` for a number of rows with balanced weights, and joins them into a ``classifier``.
+
+    Of a set with more than ``max_rows``, about that many are drawn by a hash of their ids, in equal parts from
+    each class as far as it has them. The classifier still scores every row.
+    """
 
     estimators: Callable[[int], list[Estimator]]
     classifier: Callable[[Sequence[Model]], Classifier] = AveragedModels
+    max_rows: int | None = None
 
     def fit(self, sets: Sequence[TrainingSet]) -> list[Classifier]:
         if not sets:
@@ -96,6 +103,7 @@ class MllibLearner:
         for training in sets:
             training.counts.require_both()
         spark = sets[0].rows.sparkSession
+        sets = run_together(spark, [partial(self.within_bound, training) for training in sets])
         inputs = run_together(spark, [partial(_weighted_vectors, training) for training in sets])
         fits = [
             [partial(estimator.fit, rows) for estimator in self.estimators(training.counts.total)]
@@ -104,19 +112,20 @@ class MllibLearner:
         models = iter(run_together(spark, [fit for of_set in fits for fit in of_set]))
         return [self.classifier([next(models) for _ in of_set]) for of_set in fits]
 
+    def within_bound(self, training: TrainingSet) -> TrainingSet:
+        counts = training.counts
+        if self.max_rows is None or counts.total <= self.max_rows:
+            return training
+        quota = max(self.max_rows / 2, self.max_rows - min(counts.normal_count, counts.fraud_count))
+        class_rows = F.when(F.col(LABEL) == 1, counts.fraud_count).otherwise(counts.normal_count)
+        rows = materialize(training.rows.where(uniform_draw("fit", DEFAULT_SEED) * class_rows < quota))
+        return TrainingSet(rows, ClassCounts.of(rows, LABEL), training.transform)
+
 
 def _weighted_vectors(training: TrainingSet) -> DataFrame:
-    """MLlib samples by position, so the rows get a layout that follows from their ids and their number alone."""
-    partitions = math.ceil(training.counts.total / _ROWS_PER_PARTITION)
-    return materialize(
-        training.rows.repartition(partitions, KEY)
-        .sortWithinPartitions(KEY)
-        .select(
-            array_to_vector(VECTOR).alias("_vector"),
-            LABEL,
-            training.counts.balanced_weights().column().alias("_weight"),
-        )
-    )
+    rows = training.rows if training.is_laid_out else materialize(laid_out(training.rows, training.counts.total))
+    weight = training.counts.balanced_weights().column()
+    return rows.select(array_to_vector(VECTOR).alias("_vector"), LABEL, weight.alias("_weight"))
 
 
 def _logistic(row_count: int) -> list[Estimator]:
@@ -142,8 +151,8 @@ def _forest(_row_count: int) -> list[Estimator]:
 BASELINE = "boosted"
 CANDIDATES: dict[str, Learner] = {
     "logistic": MllibLearner(_logistic, LinearClassifier.of),
-    "tree": MllibLearner(_tree),
-    "forest": MllibLearner(_forest),
+    "tree": MllibLearner(_tree, max_rows=MAX_UNPRUNED_ROWS),
+    "forest": MllibLearner(_forest, max_rows=MAX_UNPRUNED_ROWS),
     BASELINE: BoostingLearner(BoostParams()),
     "boosted_balanced": BoostingLearner(
         BoostParams(max_depth=5, learning_rate=0.1, min_leaf_rows=20), ClassCounts.balanced_weights

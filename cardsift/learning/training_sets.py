@@ -1,5 +1,6 @@
 """The input of a learner: feature vectors scaled, and classes counted, by the training rows alone."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,14 +14,25 @@ from cardsift.operators.sizing import for_sketching
 from cardsift.operators.weights import ClassCounts, class_conditions
 from cardsift.schema import KEY, LABEL, VECTOR
 
+_ROWS_PER_PARTITION = 250_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``(txn_id, fraud_class, features)``, their class counts, and the transform that made them."""
+    """Rows of ``(txn_id, fraud_class, features)``, their class counts, and the transform that made them.
+
+    ``is_laid_out`` says that the rows come from a stored result of ``laid_out``.
+    """
 
     rows: DataFrame
     counts: ClassCounts
     transform: FeatureTransform
+    is_laid_out: bool = False
+
+
+def laid_out(rows: DataFrame, row_count: int) -> DataFrame:
+    """MLlib samples by position, so its rows get a layout that follows from their ids and their number alone."""
+    return rows.repartition(max(1, math.ceil(row_count / _ROWS_PER_PARTITION)), KEY).sortWithinPartitions(KEY)
 
 
 def examples(vectors: DataFrame, target: str) -> DataFrame:
