@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 from cardsift.functions.rules import transaction_rules
 from cardsift.operators.evaluation import evaluate
+from cardsift.plans.gold import build_gold
 from cardsift.plans.ingestion import ingest, ingest_checked_csv
 from cardsift.plans.production import Locations, production_summary, run_production
 from cardsift.plans.selection import StudyDesign, run_study
 from cardsift.plans.silver import rebuild_silver
-from cardsift.plans.training import score_batch
+from cardsift.plans.training import score_batch, train
 from cardsift.schema import AMOUNT, LABEL
+from cardsift.sources.configs import load_config
 from cardsift.sources.tables import read_source
 
 log = logging.getLogger("cardsift")
@@ -52,6 +54,16 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> object:
     return rebuild_silver(spark, args.source, args.output, transaction_rules(args.amount, args.label))
 
 
+def _gold(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Split silver, fit the scaling on its training side, and store gold and the transform."""
+    return vars(build_gold(spark, load_config(spark, args.config), args.source, args.output, args.transform))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Train on gold, and publish the model with its test metrics."""
+    return train(spark, load_config(spark, args.config), args.source, args.output).metrics
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> object:
     """Compare and tune classifiers on silver, and write a config for production."""
     study = run_study(spark, args.source, args.output, _design(args))
@@ -73,9 +85,11 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "quarantine": {"help": "the folder for lines that cannot be loaded"},
     "model": {"help": "the folder of a published model"},
+    "transform": {"help": "the folder for the fitted transform"},
+    "config": {"help": "a JSON config, or the folder of a study"},
     "--config": {"help": "a JSON config; without one, a study selects the parameters"},
     "--schema": {"help": "the CSV columns, as in 'amount double, fraud_class int'; inferred if left out"},
-    "--batch-id": {"help": "what this batch is known by, so that it is ingested once; by default the source"},
+    "--batch-id": {"help": "what this batch is known by, so that it is ingested once; by default its files"},
     "--amount": {"default": AMOUNT, "help": "the amount column (default: %(default)s)"},
     "--label": {"default": LABEL, "help": "the class column, unless a config names it (default: %(default)s)"},
 }
@@ -84,6 +98,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], object],
     "ingest": (_ingest, ["source", "output", "--schema"]),
     "ingest-checked": (_ingest_checked, ["source", "output", "quarantine"]),
     "clean": (_clean, ["source", "output", "--amount", "--label"]),
+    "gold": (_gold, ["source", "output", "transform", "config"]),
+    "train": (_train, ["source", "output", "config"]),
     "study": (_study, ["source", "output", "--amount", "--label"]),
     "score": (_score, ["source", "model", "output", "--schema"]),
     "evaluate": (_evaluate, ["source", "--schema", "--label"]),
@@ -101,6 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def run_command(spark: SparkSession, argv: Sequence[str]) -> object:
+    """Run one command in a given session, and return its report."""
+    args = _parser().parse_args(argv)
+    return args.job(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its report as JSON, and return the exit code."""
     args = _parser().parse_args(argv)

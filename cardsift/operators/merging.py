@@ -5,19 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.hashing import fingerprint
 from cardsift.functions.rules import Rule, passes
 from cardsift.operators.cleaning import business_columns
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.schema import BATCH_DATE, KEY
 
-CONTENT_HASH = "content_hash"
-
-# Bookkeeping of a table with one row per transaction. A removed transaction stays as a row that is not
-# live, so that an older version cannot bring it back. A null revision yields to any correction.
+# Which version of a transaction is in force. A void stays as a version that is not live, so that an older one
+# cannot bring the transaction back. A null revision yields to any correction.
 REVISION = "revision"
 IS_LIVE = "is_live"
-FIRST_WEEK = "first_week"
 WAS_LIVE = "was_live"
 
 
@@ -27,15 +23,11 @@ def week_of(date: Column) -> Column:
 
 
 def first_arrivals(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The valid rows, once per content: a re-send that differs only in its delivery date is left out.
-
-    Adds ``content_hash``. Stored with the rows, it lets later loads compare two narrow columns. The hash only
-    has to tell the versions of one transaction apart, so the chance of a collision is 2^-64 per pair of those.
-    """
+    """The valid rows, once per content: a re-send that differs only in its delivery date is left out."""
     content = [name for name in business_columns(rows) if name != BATCH_DATE]
     earliest = [F.min(name).alias(name) for name in rows.columns if name not in content]
     distinct = rows.where(passes(rules)).groupBy(*content).agg(*earliest)
-    return distinct.select(*rows.columns, fingerprint(content).alias(CONTENT_HASH))
+    return distinct.select(*rows.columns)
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -53,23 +45,15 @@ def stored_matches(stored: DataFrame, arrived: DataFrame, identity: Sequence[str
     return stored.join(broadcast_if_small(arrived.select(*identity)), list(identity), "left_semi")
 
 
-def as_versions(rows: DataFrame, rules: Sequence[Rule], revision: Column) -> DataFrame:
-    """Add the bookkeeping columns to rows of distinct transactions."""
-    return rows.withColumns(
-        {REVISION: revision, IS_LIVE: passes(rules).eqNullSafe(True), FIRST_WEEK: week_of(F.col(BATCH_DATE))}
-    )
-
-
-def newer_versions(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions that are new or supersede a stored one, with ``was_live`` and the stored ``first_week``."""
-    known = stored_matches(stored, latest, [KEY]).select(
-        KEY, F.col(REVISION).alias("_revision"), F.col(IS_LIVE).alias(WAS_LIVE), F.col(FIRST_WEEK).alias("_week")
-    )
+def newer_versions(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """The versions that are new or supersede every known ``(txn_id, revision, is_live)``, with ``was_live``."""
+    in_force = F.max(F.struct(REVISION, IS_LIVE)).alias("_in_force")
+    revision, is_live = F.col("_in_force")[REVISION], F.col("_in_force")[IS_LIVE]
     return (
-        latest.join(known, KEY, "left")
-        .where(F.col("_revision").isNull() | (F.col(REVISION) > F.col("_revision")))
-        .withColumns({FIRST_WEEK: F.coalesce("_week", FIRST_WEEK), WAS_LIVE: F.col(WAS_LIVE).eqNullSafe(True)})
-        .drop("_revision", "_week")
+        latest.join(stored_matches(known, latest, [KEY]).groupBy(KEY).agg(in_force), KEY, "left")
+        .where(revision.isNull() | (F.col(BATCH_DATE) > revision))
+        .withColumn(WAS_LIVE, is_live.eqNullSafe(True))
+        .drop("_in_force")
     )
 
 

@@ -1,4 +1,9 @@
-"""Bronze to silver, in three styles: rebuilt in full, grown by new rows, or kept current under corrections."""
+"""Bronze to silver. One layout serves rebuilds, added rows and merged corrections, in any order.
+
+Rows are stored by the week of payment, which copies and re-sends share, so a load looks only at its own weeks. A
+merge rewrites nothing: it appends the winning versions and the voids to a hidden layer of corrections, and
+``read_silver`` applies them. ``expire_silver`` folds them in.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -9,65 +14,186 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.hashing import fingerprint
 from cardsift.functions.rules import Rule, passes
 from cardsift.functions.stamps import now
 from cardsift.functions.values import counts_of
-from cardsift.operators.cleaning import COPIES, clean, count_copies
+from cardsift.operators.cleaning import COPIES, business_columns, count_copies
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.operators.merging import (
-    CONTENT_HASH,
-    FIRST_WEEK,
     IS_LIVE,
     REVISION,
     WAS_LIVE,
-    as_versions,
     first_arrivals,
     latest_versions,
     newer_versions,
     stored_matches,
+    week_of,
 )
 from cardsift.operators.quality import quality_measures
-from cardsift.schema import BATCH_DATE, CLEANED_AT, KEY
-from cardsift.sources.layers import Layer, read_layer
-from cardsift.sources.scratch import materialize
-from cardsift.sources.versions import BeforePublish
+from cardsift.schema import AUDIT_COLUMNS, BATCH_DATE, CLEANED_AT, KEY, PAID_AT
+from cardsift.sources.layers import Layer, conform, read_layer
+from cardsift.sources.scratch import Workspace
+from cardsift.sources.versions import (
+    VERSION,
+    BeforePublish,
+    Version,
+    current_version,
+    finished_versions,
+    latest_version,
+)
 
 log = logging.getLogger(__name__)
 
+PAID_WEEK = "paid_week"
+# A hash of all columns but the delivery date and the stamps. It only has to tell apart the versions of one
+# transaction, so the chance of a collision is 2^-64 per pair of those.
+CONTENT_HASH = "content_hash"
+# The version of silver that a correction was merged into. It does not hide rows that were added later.
+_MERGED_INTO = "merged_into"
+
+
+def _rows(spark: SparkSession, silver: str) -> Layer:
+    return Layer(spark, silver, [PAID_WEEK])
+
+
+def _corrections(spark: SparkSession, silver: str) -> Layer:
+    return Layer(spark, f"{silver}/_corrections")
+
+
+def _in_layout(rows: DataFrame) -> DataFrame:
+    paid_on = (F.col(PAID_AT) if PAID_AT in rows.columns else F.lit(None)).cast("string").try_cast("date")
+    content = [name for name in business_columns(rows) if name != BATCH_DATE]
+    return rows.withColumns({CONTENT_HASH: fingerprint(content), PAID_WEEK: week_of(paid_on)})
+
+
+def _stamped_like(layer: Layer, rows: DataFrame) -> DataFrame:
+    """Give the rows the audit stamps that the layer has, and no others."""
+    if not layer.exists():
+        return rows
+    stored, moment = layer.read().columns, now()
+    missing = {name: moment for name in AUDIT_COLUMNS if name in stored and name not in rows.columns}
+    return rows.withColumns(missing).drop(*(name for name in AUDIT_COLUMNS if name not in stored))
+
 
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """The transactions of a silver layer of any style, or of a catalog table, without bookkeeping."""
-    rows = read_layer(spark, silver)
-    if IS_LIVE in rows.columns:
-        rows = rows.where(F.col(IS_LIVE)).drop(REVISION, IS_LIVE, FIRST_WEEK)
-    return rows.drop(CONTENT_HASH)
+    """The current transactions of a silver layer, a Parquet folder or a catalog table, without bookkeeping."""
+    if not _has_open_corrections(spark, silver):
+        return read_layer(spark, silver).drop(CONTENT_HASH, PAID_WEEK)
+    layer = _rows(spark, silver)
+    state, stored = layer.state(), layer.read_with_versions()
+    latest = latest_versions(_corrections(spark, silver).read_after(state.get("corrections_folded", 0)))
+    hiding = latest.select(F.col(KEY).alias("_key"), F.greatest(_MERGED_INTO, F.lit(state["since"])).alias("_through"))
+    is_hidden = (F.col(KEY) == F.col("_key")) & (F.col(VERSION) <= F.col("_through"))
+    unchanged = stored.join(broadcast_if_small(hiding), is_hidden, "left_anti").drop(VERSION, CONTENT_HASH, PAID_WEEK)
+    return unchanged.union(latest.where(F.col(IS_LIVE)).select(*unchanged.columns))
+
+
+def _has_open_corrections(spark: SparkSession, silver: str) -> bool:
+    return silver_versions(spark, silver)[1] > _rows(spark, silver).state().get("corrections_folded", 0)
+
+
+def silver_versions(spark: SparkSession, silver: str) -> list[int]:
+    """The current versions of the rows and of the corrections. One of them rises whenever silver changes."""
+    latest = (latest_version(spark, layer(spark, silver).location) for layer in (_rows, _corrections))
+    return [version.number if version else 0 for version in latest]
 
 
 def rebuild_silver(
     spark: SparkSession, bronze: str, silver: str, rules: Sequence[Rule], before_publish: BeforePublish | None = None
 ) -> dict[str, Any]:
-    """Replace silver by the distinct valid rows of bronze, and return the quality report.
+    """Replace silver by the distinct valid rows of bronze, and store and return the quality report.
 
     Rows that differ only in their load time are copies, so neither a rerun nor a re-ingested file adds any.
-    The report is observed on the way to the write: one scan and one shuffle serve both.
+    The report is observed on the way to the write: one scan and one shuffle serve both. Merged corrections stay.
     """
-    quality = Observation()
-    distinct = count_copies(read_layer(spark, bronze)).observe(quality, *quality_measures(rules))
+    return _clean(read_layer(spark, bronze), bronze, silver, rules, before_publish, rebuilds=True)
+
+
+def update_silver(
+    spark: SparkSession, bronze: str, silver: str, rules: Sequence[Rule], before_publish: BeforePublish | None = None
+) -> dict[str, Any]:
+    """Like ``rebuild_silver``, but clean and report only what was appended to bronze since the last cleaning.
+
+    It does rebuild if the rules changed, if bronze did more than grow, or if its rows have no id.
+    """
+    source, cleaned = Layer(spark, bronze), _rows(spark, silver).state().get("cleaned")
+    same_basis = cleaned and cleaned["basis"] == _basis(source, rules)
+    if same_basis and "has_replaced_partitions" not in source.state() and KEY in source.read().columns:
+        return _clean(source.read_after(cleaned["through"]), bronze, silver, rules, before_publish, rebuilds=False)
+    return rebuild_silver(spark, bronze, silver, rules, before_publish)
+
+
+def _basis(bronze: Layer, rules: Sequence[Rule]) -> list:
+    return [bronze.location, bronze.state().get("since"), *(str(rule.holds) for rule in rules)]
+
+
+def _clean(
+    raw: DataFrame,
+    bronze: str,
+    silver: str,
+    rules: Sequence[Rule],
+    before_publish: BeforePublish | None,
+    rebuilds: bool,
+) -> dict[str, Any]:
+    spark, quality = raw.sparkSession, Observation()
+    distinct = count_copies(raw).observe(quality, *quality_measures(rules))
     rows = distinct.where(passes(rules)).drop(COPIES).withColumn(CLEANED_AT, now())
-    Layer(spark, silver).replace(rows, before_publish)
-    log.info("rebuilt %s: %s", silver, quality.get)
+
+    def publish(version: Version) -> None:
+        version.notes["quality"] = [quality.get]
+        if (source := Layer(spark, bronze)).exists():
+            through = current_version(spark, bronze).number
+            version.notes["state"]["cleaned"] = {"basis": _basis(source, rules), "through": through}
+        if before_publish:
+            before_publish(version)
+
+    if rebuilds:
+        _rows(spark, silver).replace(_in_layout(rows), publish)
+    else:
+        add_clean_rows(rows, silver, publish)
+    log.info("cleaned %s into %s: %s", bronze, silver, quality.get)
     return quality.get
 
 
-def append_unseen(layer: Layer, rows: DataFrame, identity: Sequence[str]) -> int:
+def quality_reports(spark: SparkSession, silver: str) -> list[dict[str, Any]]:
+    """The stored quality report of each cleaning run, oldest first."""
+    reports = []
+    for version in finished_versions(spark, silver):
+        reports = version.notes.get("quality", []) + reports
+        if version.notes.get("holds_earlier_reports"):
+            break
+    return reports
+
+
+def add_clean_rows(rows: DataFrame, silver: str, before_publish: BeforePublish | None = None) -> int:
+    """Append those distinct valid rows of which silver holds no copy, and return their number."""
+    layer = _rows(rows.sparkSession, silver)
+    identity = [name for name in (KEY, BATCH_DATE) if name in rows.columns]
+    return append_unseen(layer, _in_layout(_stamped_like(layer, rows)), [*identity, CONTENT_HASH], before_publish)
+
+
+def append_unseen(
+    layer: Layer, rows: DataFrame, identity: Sequence[str], before_publish: BeforePublish | None = None
+) -> int:
     """Append the rows whose identity the layer does not hold yet, and return their number.
 
-    Only the identity columns of the layer are read. Repeating the call adds nothing.
+    Repeating the call adds nothing. Rows with one identity must belong to one partition.
     """
-    if layer.exists():
-        arrived = materialize(rows)
-        rows = arrived.join(stored_matches(layer.read(), arrived, identity), list(identity), "left_anti")
-    return layer.append(rows)
+    if not layer.exists():
+        return layer.append(rows, before_publish)
+    with Workspace(layer.spark) as work:
+        return layer.append(unseen_rows(layer, work.store(rows), identity), before_publish)
+
+
+def unseen_rows(layer: Layer, arrived: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Of the layer, this reads only the identity columns of the partitions that occur in ``arrived``."""
+    stored, whole = layer.read(), F.struct(*identity).alias("_identity")
+    for name in layer.partition_by:
+        values = [value for (value,) in arrived.select(name).distinct().collect()]
+        stored = stored.where(F.col(name).isin(values) | (F.col(name).isNull() & F.lit(None in values)))
+    known = stored_matches(stored.select(whole), arrived.select(whole), ["_identity"])
+    return arrived.select("*", whole).join(known, "_identity", "left_anti").drop("_identity")
 
 
 @dataclass(frozen=True)
@@ -82,8 +208,8 @@ def add_deliveries(rows: DataFrame, silver: str, rules: Sequence[Rule]) -> list[
 
     The outcome is that of adding the deliveries one by one, earliest first, but silver is read only once.
     """
-    layer = Layer(rows.sparkSession, silver)
-    append_unseen(layer, first_arrivals(rows, rules), [KEY, CONTENT_HASH])
+    layer = _rows(rows.sparkSession, silver)
+    append_unseen(layer, _in_layout(_stamped_like(layer, first_arrivals(rows, rules))), [KEY, CONTENT_HASH])
 
     stored = F.col("stored")
     arrived = rows.select(BATCH_DATE, F.lit(False).alias("stored"))
@@ -104,30 +230,49 @@ class MergeReport:
     deleted: int
 
 
-def start_current_silver(rows: DataFrame, silver: str, rules: Sequence[Rule]) -> int:
-    """Start a silver layer for ``merge_corrections`` from a history with one version per transaction."""
-    history = as_versions(clean(rows, rules, KEY), rules, revision=F.lit(None).cast("date"))
-    return Layer(rows.sparkSession, silver, [FIRST_WEEK]).replace(history)
-
-
 def merge_corrections(changes: DataFrame, silver: str, rules: Sequence[Rule]) -> MergeReport:
-    """Keep one current row per transaction: the change with the latest ``batch_date`` replaces the whole row.
+    """Keep one current row per transaction: the change with the latest ``batch_date`` replaces all its stored rows.
 
     An invalid version, such as a void, removes the transaction. Changes may come in any order and any number
-    of times. Only the weeks that hold a changed transaction are rewritten, and they appear all at once.
+    of times. One row is written per changed transaction, and they appear all at once.
     """
-    layer = Layer(changes.sparkSession, silver, [FIRST_WEEK])
-    latest = materialize(as_versions(latest_versions(changes), rules, revision=F.col(BATCH_DATE)))
-    stored = layer.read() if layer.exists() else latest.limit(0)
-    winners = materialize(newer_versions(latest, stored))
+    spark = changes.sparkSession
+    layer, corrections = _rows(spark, silver), _corrections(spark, silver)
+    if not layer.exists():
+        layer.append(_in_layout(changes.limit(0)))
+    stored = layer.read().drop(CONTENT_HASH, PAID_WEEK)
+    changes = conform(_stamped_like(layer, changes), stored.schema, silver)
+    known = stored.select(KEY, F.lit(None).cast("date").alias(REVISION), F.lit(True).alias(IS_LIVE))
+    if corrections.exists():
+        known = known.union(corrections.read().select(KEY, BATCH_DATE, IS_LIVE))
 
     was_live, is_live = F.col(WAS_LIVE), F.col(IS_LIVE)
     effects = {"inserted": ~was_live & is_live, "updated": was_live & is_live, "deleted": was_live & ~is_live}
-    weeks = winners.groupBy(FIRST_WEEK).agg(*counts_of(effects)).collect()
-    if weeks or not layer.exists():
-        touched = stored.where(F.col(FIRST_WEEK).isin([week[FIRST_WEEK] for week in weeks]))
-        unchanged = touched.join(broadcast_if_small(winners.select(KEY)), KEY, "left_anti")
-        layer.replace_partitions(winners.drop(WAS_LIVE).unionByName(unchanged))
-    report = MergeReport(**{name: sum(week[name] for week in weeks) for name in effects})
+    with Workspace(spark) as work:
+        latest = work.store(latest_versions(changes).withColumn(IS_LIVE, passes(rules).eqNullSafe(True)))
+        winners = work.store(newer_versions(latest, known))
+        changed, *counts = winners.agg(F.count("*"), *counts_of(effects)).first()
+        if changed:
+            into = F.lit(current_version(spark, silver).number)
+            corrections.append(winners.drop(WAS_LIVE).withColumn(_MERGED_INTO, into))
+    report = MergeReport(*counts)
     log.info("merged into %s: %s", silver, report)
     return report
+
+
+def expire_silver(spark: SparkSession, silver: str) -> list[str]:
+    """Write the current rows anew with the corrections folded in, and expire the rest as ``Layer.expire`` does.
+
+    Each transaction's latest correction stays in the hidden layer, so that an older one cannot undo it.
+    """
+    layer, corrections = _rows(spark, silver), _corrections(spark, silver)
+    state, reports = layer.state(), quality_reports(spark, silver)
+
+    def publish(version: Version) -> None:
+        version.notes.update(state={**state, **version.notes["state"]}, quality=reports, holds_earlier_reports=True)
+        if corrections.exists():
+            corrections.replace(latest_versions(corrections.read()))
+            version.notes["state"]["corrections_folded"] = current_version(spark, corrections.location).number
+
+    layer.replace(_in_layout(read_silver(spark, silver)), publish)
+    return layer.expire() + corrections.expire()

@@ -6,8 +6,8 @@ from cardsift.functions.rules import transaction_rules
 from cardsift.operators.cleaning import distinct_content, rejected
 from cardsift.operators.quality import count_stages, estimate_distinct_growth, summarize_quality, with_share_of_removed
 from cardsift.plans.ingestion import ingest
-from cardsift.plans.silver import add_deliveries, merge_corrections, read_silver, rebuild_silver, start_current_silver
-from cardsift.queries.inputs import CLEAN_TXNS_SQL, FEATURE_LIST_SQL, IS_COMPLETE_SQL, IS_VALID_SQL, SPEC
+from cardsift.plans.silver import add_clean_rows, add_deliveries, merge_corrections, read_silver, rebuild_silver
+from cardsift.queries.inputs import CLEAN_TXNS_SQL, FEATURE_LIST_SQL, IS_COMPLETE_SQL, IS_VALID_SQL, SPEC, clean_txns
 from cardsift.schema import AMOUNT, BATCH_DATE, FEATURES, KEY, LABEL, MERCHANT
 from cardsift.sources.layers import Layer
 from cardsift.sources.scratch import scratch_folder
@@ -46,7 +46,7 @@ QUALIFY row_number() OVER (
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start silver from the history, merge the feed's late labels, corrections and voids, and return it."""
     silver, rules = scratch_folder(spark, "upsert"), transaction_rules()
-    start_current_silver(read_table(spark, data_dir, "card_txns"), silver, rules)
+    add_clean_rows(clean_txns(spark, data_dir), silver)
     merge_corrections(read_table(spark, data_dir, "txn_feed"), silver, rules)
     return read_silver(spark, silver)
 

@@ -72,7 +72,8 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the pending transactions, each scored once on arrival by a saved model of the history."""
     model = scratch_folder(spark, "model")
     save_model_of_history(spark, data_dir, model)
-    return read_layer(spark, _replay(spark, data_dir, "pending_txns", partial(jobs.score_stream, model_location=model)))
+    scores = _replay(spark, data_dir, "pending_txns", partial(jobs.score_stream, model_location=model))
+    return read_layer(spark, scores).drop(jobs.RECEIVED_ON)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ KEY = "txn_id"
 MERCHANT = "merchant_id"
 PAID_AT = "txn_at"
 BATCH_DATE = "batch_date"
+RECEIVED_AT = "received_at"
 AMOUNT = "amount"
 LABEL = "fraud_class"
 FEATURES = ("elapsed_s", *(f"v{number}" for number in range(1, 29)), AMOUNT)

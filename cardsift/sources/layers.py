@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 from cardsift.errors import SchemaMismatchError
 from cardsift.sources import files
 from cardsift.sources.versions import (
+    VERSION,
     BeforePublish,
     Version,
     current_version,
+    finished_versions,
     latest_version,
     new_version,
     version_numbers,
@@ -25,7 +27,8 @@ class Layer:
     """A table whose writes take effect completely or not at all.
 
     Each version notes the schema and the folders that make up the table, so a write stores only its own
-    rows. All writing methods return the number of rows written.
+    rows. What a job notes under ``state`` is handed on until the layer is replaced. All writing methods return the
+    number of rows written, and refuse a folder that holds other data, which they would hide.
     """
 
     spark: SparkSession
@@ -35,19 +38,28 @@ class Layer:
     def exists(self) -> bool:
         return latest_version(self.spark, self.location) is not None
 
+    def state(self) -> dict[str, Any]:
+        """What jobs have noted, and ``since``: the first of the versions that have only added rows."""
+        version = latest_version(self.spark, self.location)
+        return {"since": 0, **version.notes.get("state", {})} if version else {}
+
     def read(self) -> DataFrame:
-        version = current_version(self.spark, self.location)
-        return self._read(_schema_of(version), version.notes["folders"])
+        return self.read_with_versions().drop(VERSION)
 
     def read_last_write(self) -> DataFrame:
-        version = current_version(self.spark, self.location)
-        own = [(name, partition) for name, partition in version.notes["folders"] if name == version.name]
-        return self._read(_schema_of(version), own)
+        return self.read_after(current_version(self.spark, self.location).number - 1)
 
-    def _read(self, schema: StructType, folders: Sequence[tuple[str, str]]) -> DataFrame:
-        if not folders:
+    def read_after(self, number: int) -> DataFrame:
+        """The current rows that later versions than this one wrote."""
+        return self.read_with_versions().where(F.col(VERSION) > number).drop(VERSION)
+
+    def read_with_versions(self) -> DataFrame:
+        """The rows with the number of the ``stored_version`` that wrote each."""
+        version = current_version(self.spark, self.location)
+        schema = _schema_of(version).add(VERSION, "integer")
+        if not version.notes["folders"]:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.location}/{name}{partition}" for name, partition in folders]
+        paths = [f"{self.location}/{name}{partition}" for name, partition in version.notes["folders"]]
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).select(*schema.names)
 
     def append(self, rows: DataFrame, before_publish: BeforePublish | None = None) -> int:
@@ -61,41 +73,51 @@ class Layer:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
         return self._write(rows, "other_partitions", None)
 
+    def expire(self) -> list[str]:
+        """Remove superseded and abandoned versions, so that any Parquet reader gets just the current rows.
+
+        Only folders that this process made are removed. Those of earlier runs are returned, for their owner to delete.
+        """
+        if self.state().get("has_replaced_partitions"):
+            self.replace(self.read())
+        since = self.state().get("since")
+        in_use = {version.number for version in finished_versions(self.spark, self.location) if version.number >= since}
+        numbers = sorted(set(version_numbers(self.spark, self.location)) - in_use)
+        folders = [Version(self.location, number, {}).folder for number in numbers]
+        return [folder for folder in folders if not files.remove_own_folder(self.spark, folder)]
+
     def _write(
         self, rows: DataFrame, keep: Literal["all", "none", "other_partitions"], before_publish: BeforePublish | None
     ) -> int:
+        if other := [name for name in files.list_names(self.spark, self.location) if not _is_own_or_hidden(name)]:
+            raise FileExistsError(f"{self.location} holds data that is not part of a layer, such as {other[0]}")
         previous = None if keep == "none" else latest_version(self.spark, self.location)
-        kept = []
+        kept, state = [], {}
         if previous:
-            rows, kept = self._conform(rows, previous), previous.notes["folders"]
+            rows, kept, state = self._conform(rows, previous), previous.notes["folders"], self.state()
         written = Observation()
         with new_version(self.spark, self.location, before_publish) as version:
             counted = rows.observe(written, F.count("*").alias("rows"))
             counted.write.mode("append").partitionBy(*self.partition_by).parquet(version.folder)
             row_count = written.get["rows"]
             partitions = self._partitions(version) if row_count else []
-            if keep == "other_partitions":
+            if keep == "other_partitions" and any(partition in partitions for _, partition in kept):
                 kept = [(name, partition) for name, partition in kept if partition not in partitions]
+                state["has_replaced_partitions"] = True
             version.notes.update(
                 schema=rows.schema.jsonValue(),
                 partition_by=list(self.partition_by),
                 folders=[*kept, *((version.name, partition) for partition in partitions)],
                 rows_written=row_count,
+                state={"since": version.number, **state},
             )
         return row_count
 
     def _conform(self, rows: DataFrame, stored: Version) -> DataFrame:
         """Put the columns in stored order, after checking names, types and partitioning."""
-        schema = _schema_of(stored)
-        expected = {(column.name, column.dataType.simpleString()) for column in schema}
-        given = set(rows.dtypes)
-        if given != expected:
-            raise SchemaMismatchError(
-                f"{self.location}: the batch lacks {sorted(expected - given)} and adds {sorted(given - expected)}"
-            )
         if stored.notes["partition_by"] != list(self.partition_by):
             raise SchemaMismatchError(f"{self.location} is partitioned by {stored.notes['partition_by']}")
-        return rows.select(*schema.names)
+        return conform(rows, _schema_of(stored), self.location)
 
     def _partitions(self, version: Version) -> list[str]:
         """The paths of a version's leaf folders, relative to the version."""
@@ -109,6 +131,20 @@ class Layer:
         return paths
 
 
+def conform(rows: DataFrame, schema: StructType, location: str) -> DataFrame:
+    """Put the columns in the order of the table at ``location``, after checking names and types."""
+    expected, given = {(column.name, column.dataType.simpleString()) for column in schema}, set(rows.dtypes)
+    if given != expected:
+        raise SchemaMismatchError(
+            f"{location}: the batch lacks {sorted(expected - given)} and adds {sorted(given - expected)}"
+        )
+    return rows.select(*schema.names)
+
+
+def _is_own_or_hidden(name: str) -> bool:
+    return name.startswith((f"{VERSION}=", "_", "."))
+
+
 def _schema_of(version: Version) -> StructType:
     return StructType.fromJson(version.notes["schema"])
 

@@ -1,8 +1,12 @@
 """Input tables."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.errors import ConfigError
 from cardsift.sources.csv_files import read_csv
 from cardsift.sources.layers import read_layer
 
@@ -18,3 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_source(spark: SparkSession, source: str, schema: StructType | str | None = None) -> DataFrame:
     """Read raw rows: CSV if the name ends in ``.csv``, else a stored folder or a catalog table."""
     return read_csv(spark, source, schema) if source.lower().endswith(".csv") else read_layer(spark, source)
+
+
+def source_identity(spark: SparkSession, source: str) -> list:
+    """Values that change when the source does: its name, and a digest of the path, size and time of its files."""
+    # Any schema will do, and spares a pass that infers one.
+    paths = [unquote(uri) for uri in read_source(spark, source, "line string").inputFiles()]
+    if not paths:
+        raise ConfigError(f"{source} has no files by which to notice a change; name the batch with a batch id")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return [source, *listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()]

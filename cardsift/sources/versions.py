@@ -1,7 +1,7 @@
 """Outputs that can be replaced safely.
 
 Each write goes to a new numbered folder, which counts only once its marker file exists. A job that dies
-halfway leaves the previous output readable, and nothing is ever deleted. A location takes one writer at a time.
+halfway leaves the previous output readable, and no write deletes anything. A location takes one writer at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from cardsift.sources import files
 
-_PREFIX = "stored_version="
+VERSION = "stored_version"
+_PREFIX = f"{VERSION}="
 _MARKER = "_FINISHED.json"
 
 

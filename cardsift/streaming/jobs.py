@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardsift.functions.hashing import fingerprint
 from cardsift.functions.rules import Rule
+from cardsift.functions.stamps import now
 from cardsift.operators.alerts import PAID_ON, with_payment_date
-from cardsift.operators.cleaning import business_columns, clean, deduplicate
+from cardsift.operators.cleaning import clean, deduplicate
 from cardsift.operators.evaluation import evaluate
-from cardsift.operators.merging import CONTENT_HASH
 from cardsift.operators.quality import count_violations
-from cardsift.plans.silver import append_unseen, merge_corrections
+from cardsift.plans.silver import add_clean_rows, append_unseen, merge_corrections
 from cardsift.plans.training import SCORE_COLUMNS
-from cardsift.schema import BATCH_DATE, INGESTED_AT, KEY
+from cardsift.schema import BATCH_DATE, INGESTED_AT, KEY, RECEIVED_AT
 from cardsift.sources.artifacts import load_model
 from cardsift.sources.layers import Layer
 
+RECEIVED_ON = "received_on"
+
 
 def _for_each_batch(rows: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(lambda batch, _batch_id: store(batch))
@@ -36,18 +37,22 @@ def _keep_current(totals: DataFrame, location: str) -> DataStreamWriter:
 
 
 def ingest_stream(arrivals: DataFrame, bronze: str) -> DataStreamWriter:
-    """Append rows unchanged, with the time of their batch, to a Parquet folder that logs its own files."""
-    return arrivals.withColumn(INGESTED_AT, F.current_timestamp()).writeStream.format("parquet").option("path", bronze)
+    """Append rows unchanged, with the time of their batch, to a bronze layer that batch loads can share."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        layer = Layer(batch.sparkSession, bronze)
+        # The id lasts as long as the stream's saved progress, and batch numbers count within it.
+        stream = "stream " + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if layer.state().get(stream, -1) < batch_id:
+            stamped = batch.withColumn(INGESTED_AT, now())
+            layer.append(stamped, lambda version: version.notes["state"].update({stream: batch_id}))
 
-def clean_stream(arrivals: DataFrame, silver: str, rules: Sequence[Rule]) -> DataStreamWriter:
-    """Append each distinct valid row to silver once, however far apart its copies arrive."""
+    return arrivals.writeStream.foreachBatch(store)
 
-    def store(batch: DataFrame) -> None:
-        rows = clean(batch, rules).withColumn(CONTENT_HASH, fingerprint(business_columns(batch)))
-        append_unseen(Layer(batch.sparkSession, silver), rows, [KEY, CONTENT_HASH])
 
-    return _for_each_batch(arrivals, store)
+def clean_stream(arrivals: DataFrame, silver: str, rules: Sequence[Rule]) -> DataStreamWriter:
+    """Append each distinct valid row to silver once, however far apart its copies arrive."""
+    return _for_each_batch(arrivals, lambda batch: add_clean_rows(clean(batch, rules), silver))
 
 
 def merge_stream(arrivals: DataFrame, silver: str, rules: Sequence[Rule]) -> DataStreamWriter:
@@ -56,13 +61,17 @@ def merge_stream(arrivals: DataFrame, silver: str, rules: Sequence[Rule]) -> Dat
 
 
 def score_stream(arrivals: DataFrame, scores: str, model_location: str) -> DataStreamWriter:
-    """Score each transaction once with the model that is current when the job starts."""
+    """Score each transaction once with the model that is current when the job starts.
+
+    Scores are stored by day of arrival, which copies share, so a batch looks only at its own days.
+    """
     model = load_model(arrivals.sparkSession, model_location)
 
     def store(batch: DataFrame) -> None:
-        append_unseen(Layer(batch.sparkSession, scores), deduplicate(batch, KEY), [KEY])
+        append_unseen(Layer(batch.sparkSession, scores, [RECEIVED_ON]), deduplicate(batch, KEY), [KEY])
 
-    return _for_each_batch(model.score(arrivals).select(*SCORE_COLUMNS), store)
+    day = F.to_date(RECEIVED_AT).alias(RECEIVED_ON)
+    return _for_each_batch(model.score(arrivals).select(*SCORE_COLUMNS, day), store)
 
 
 def count_quality_stream(arrivals: DataFrame, counters: str, rules: Sequence[Rule]) -> DataStreamWriter:

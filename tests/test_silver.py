@@ -1,3 +1,8 @@
+import re
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from cardsift.functions.rules import transaction_rules
@@ -6,10 +11,13 @@ from cardsift.plans.silver import (
     DeliveryReport,
     MergeReport,
     add_deliveries,
+    expire_silver,
     merge_corrections,
+    quality_reports,
     read_silver,
     rebuild_silver,
-    start_current_silver,
+    unseen_rows,
+    update_silver,
 )
 from cardsift.queries.silver import quality_report
 from cardsift.sources import versions
@@ -55,12 +63,12 @@ def test_only_unseen_content_is_inserted(spark, folder, rules):
     assert_same_rows(read_silver(spark, folder), versions_of(spark, (1, 0, NAN), (2, 0, 5.0), (2, 1, 6.0), (4, 2, 7.0)))
 
 
-def test_a_merge_reports_its_effects_rewrites_only_touched_weeks_and_can_be_repeated(spark, folder, rules):
-    start_current_silver(versions_of(spark, (1, 0, 1.0), (2, 0, 2.0), (3, 1, 3.0), (4, 10, 4.0)), folder, rules)
+def test_a_merge_reports_its_effects_and_can_be_repeated(spark, folder, rules):
+    add_deliveries(versions_of(spark, (1, 0, 1.0), (2, 0, 2.0), (3, 1, 3.0), (4, 10, 4.0)), folder, rules)
     feed = versions_of(spark, (1, 30, 9.0), (1, 31, 1.5), (2, 30, -2.0), (5, 30, 5.0), (6, 30, -6.0))
 
     assert merge_corrections(feed, folder, rules) == MergeReport(inserted=1, updated=1, deleted=1)
-    assert Layer(spark, folder).read_last_write().where("txn_id = 4").isEmpty()
+    assert Layer(spark, f"{folder}/_corrections").read().where("txn_id IN (3, 4)").isEmpty()
     assert merge_corrections(feed, folder, rules) == MergeReport(inserted=0, updated=0, deleted=0)
     assert amounts(spark, folder) == [(1, 1.5), (3, 3.0), (4, 4.0), (5, 5.0)]
 
@@ -75,7 +83,7 @@ def test_a_stop_during_the_merge_leaves_the_old_silver(spark, folder, rules, mon
     def crash(*_):
         raise InterruptedError
 
-    start_current_silver(versions_of(spark, (1, 0, 1.0)), folder, rules)
+    add_deliveries(versions_of(spark, (1, 0, 1.0)), folder, rules)
     feed = versions_of(spark, (1, 1, 2.0))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(versions, "publish_version", crash)
@@ -83,3 +91,43 @@ def test_a_stop_during_the_merge_leaves_the_old_silver(spark, folder, rules, mon
     assert amounts(spark, folder) == [(1, 1.0)]
     merge_corrections(feed, folder, rules)
     assert amounts(spark, folder) == [(1, 2.0)]
+
+
+def test_a_merge_writes_as_many_rows_as_it_changes_although_they_lie_in_every_week(spark, folder, rules):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+    add_deliveries(txn_frame(spark, [*map(txn, range(1000))]), folder, rules)
+    merge_corrections(versions_of(spark, *((key, 30, key - 50.0) for key in range(0, 1000, 25))), folder, rules)
+    assert stored_rows() == 1040 and read_silver(spark, folder).count() == 998
+
+
+def test_a_load_reads_only_its_own_weeks_and_matches_late_rows_and_null_times(spark, folder, rules, capsys):
+    odd = [txn(2000, txn_at=None), txn(2001, txn_at=datetime(2020, 1, 1))]
+    add_deliveries(txn_frame(spark, [*map(txn, range(100)), *odd]), folder, rules)
+    resent = txn_frame(spark, [{**row, "batch_date": day(40)} for row in [*odd, txn(2002, txn_at=None)]])
+    assert add_deliveries(resent, folder, rules) == [DeliveryReport(day(40), 1, 2)]
+
+    layer = Layer(spark, folder, ["paid_week"])
+    unseen_rows(layer, layer.read().where("txn_id >= 2000"), ["txn_id"]).explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*2019-12-30.* OR isnull\(paid_week", capsys.readouterr().out)
+
+
+def test_cleaning_loads_merges_and_expiry_share_one_silver(spark, folder, rules):
+    bronze, silver = Layer(spark, f"{folder}/bronze"), f"{folder}/silver"
+    for delivered in ([(1, 0, 1.0), (2, 0, 2.0), (3, 0, 3.0), (9, 0, -1.0)], [(3, 0, 3.0), (4, 1, 4.0)]):
+        bronze.append(versions_of(spark, *delivered))
+        update_silver(spark, bronze.location, silver, rules)
+    assert Layer(spark, silver).read_last_write().count() == 1
+    add_deliveries(versions_of(spark, (1, 2, 1.0), (1, 2, 1.5)), silver, rules)
+    assert merge_corrections(versions_of(spark, (1, 5, 7.0), (2, 5, -1.0)), silver, rules) == MergeReport(0, 1, 1)
+    add_deliveries(versions_of(spark, (1, 6, 8.0)), silver, rules)
+    expected = [(1, 7.0), (1, 8.0), (3, 3.0), (4, 4.0)]
+    assert amounts(spark, silver) == expected
+
+    assert expire_silver(spark, silver) == []
+    assert sorted(spark.read.parquet(silver).select("txn_id", "amount").collect()) == amounts(spark, silver) == expected
+    assert merge_corrections(versions_of(spark, (2, 4, 9.0)), silver, rules) == MergeReport(0, 0, 0)
+    assert [report["total_rows"] for report in quality_reports(spark, silver)] == [4, 2]
+    rebuild_silver(spark, bronze.location, silver, rules)
+    assert amounts(spark, silver) == [(1, 7.0), (3, 3.0), (4, 4.0)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cardsift.functions.rules import transaction_rules
+from cardsift.plans.ingestion import ingest
 from cardsift.plans.silver import read_silver
 from cardsift.queries import streams
 from cardsift.sources.layers import read_layer
@@ -49,3 +50,11 @@ def test_each_batch_has_one_stamp_and_an_idle_start_adds_nothing(spark, odd_dir,
     catch_up(writer(read_arrivals(spark, f"{folder}/landing", history.schema)), f"{folder}/progress")
     batches = read_layer(spark, f"{folder}/bronze").groupBy("ingestion_timestamp").count().collect()
     assert len(batches) == 4 and sum(batch["count"] for batch in batches) == history.count()
+
+
+def test_two_streams_and_a_batch_keep_each_others_rows(spark, odd_dir, folder):
+    source, bronze = table_path(odd_dir, "txn_feed"), f"{folder}/bronze"
+    for stream in ("one", "other"):
+        replay_table(spark, source, partial(jobs.ingest_stream, bronze=bronze), f"{folder}/{stream}", runs=1)
+    loaded = ingest(spark, source, bronze)
+    assert read_layer(spark, bronze).count() == 3 * loaded > 0
