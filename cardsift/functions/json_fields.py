@@ -1,5 +1,9 @@
 """Strictly typed access to JSON text. A missing value, or one of another JSON type, is null."""
 
+import json
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +17,30 @@ def _has_type(value: Column, pattern: str) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+    """The text as a variant if it is exactly one JSON object, else null. Of a repeated key, the last value counts.
 
-    The parser stops after the first value, so the text is put into a list to expose anything that follows.
+    Spark's parser ignores what follows the first value and refuses repeated keys, so Python's judges the text first.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    document = _field(values, "$[0]")
-    return F.when(_has_type(document, "OBJECT") & _field(values, "$[1]").isNull(), document)
+
+    def strictly(one: str | None) -> str | None:
+        def refuse(word: str) -> None:
+            raise ValueError(f"{word} is not JSON")
+
+        def bounded(number: str) -> float:
+            return max(-sys.float_info.max, min(float(number), sys.float_info.max))
+
+        try:
+            document = json.loads(one or "", parse_constant=refuse, parse_float=bounded)
+        except (ValueError, RecursionError):
+            return None
+        return json.dumps(document) if isinstance(document, dict) else None
+
+    @F.arrow_udf("string")
+    def valid_objects(texts: pa.Array) -> pa.Array:
+        return pa.array(map(strictly, texts.to_pylist()), pa.string())
+
+    # Keeps Spark from copying the call into every filter on the result.
+    return F.try_parse_json(valid_objects.asNondeterministic()(text))
 
 
 def string_at(document: Column, path: str) -> Column:

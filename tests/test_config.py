@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,10 @@ from pyspark.sql.types import StructType
 
 from cardsift.config import PRODUCTION_PARAMS, BoostParams, FeatureSpec, ModelConfig, config_document
 from cardsift.errors import ConfigError
+from cardsift.queries import features, leaderboard, production
 from cardsift.sources.configs import load_config, save_config
+from tests.comparison import assert_same_rows
+from tests.datasets import txn, write_tables
 
 DOCUMENT = config_document(FeatureSpec(), PRODUCTION_PARAMS)
 
@@ -53,3 +57,32 @@ def test_columns_must_exist_and_be_numeric(spark):
 def test_the_example_config_holds_the_production_setting(spark):
     config = load_config(spark, str(Path(__file__).parents[1] / "configs" / "production.json"))
     assert (config.spec, config.params) == (FeatureSpec(), PRODUCTION_PARAMS)
+
+
+@pytest.fixture(scope="module")
+def edge_json_dir(tmp_path_factory):
+    """Configs made up for the test. Only the last is valid JSON, although it repeats a key; all have equal scores."""
+    sound = json.dumps(config_document(FeatureSpec(), BoostParams(n_estimators=2)))
+    texts = [sound + "] junk", sound + " junk", '{"note": NaN, ' + sound[1:], '{"model": "draft", ' + sound[1:]]
+    history = [*map(txn, range(60))]
+    return write_tables(
+        tmp_path_factory.mktemp("json"),
+        card_txns=history,
+        fold_scores=[{**row, "model_id": no, "fold": 0, "probability_one": 0.5} for row in history for no in range(4)],
+        model_configs=[{"model_id": key, "config_json": text} for key, text in enumerate(texts)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (features.config_feature_coverage, "status", [*((key, "unreadable") for key in range(3)), (3, "ok")]),
+        (leaderboard.run_record_append, "n_estimators", [*((key, None) for key in range(3)), (3, 2)]),
+        (leaderboard.best_params, "setting_count", [(3, 1)]),
+        (leaderboard.selection_summary, "n_estimators", [(3, 2)]),
+        (production.train_from_best_setting, "n_estimators", [(3, 2)]),
+    ],
+)
+def test_trailing_junk_is_invalid_and_a_repeated_key_is_not(spark, edge_json_dir, query, column, expected):
+    result = query(spark, edge_json_dir).withColumnRenamed("tuned_model_id", "model_id")
+    assert_same_rows(result.select("model_id", column).distinct(), expected)

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams, FeatureSpec
 from cardsift.errors import MissingClassError
+from cardsift.learning import candidates
 from cardsift.learning.candidates import CANDIDATES, BoostingLearner
 from cardsift.learning.diagnostics import learning_curve, with_donor
 from cardsift.learning.model import FraudModel
 from cardsift.learning.validation import TUNING_GRID, CrossValidation, expand_grid
 from cardsift.operators.sampling import split_at_random
 from cardsift.plans.selection import StudyDesign, hand_over, run_study, tuning_folds
-from cardsift.queries import selection
+from cardsift.queries import production, selection
 from cardsift.schema import FEATURES
 from cardsift.sources.artifacts import load_model
 from cardsift.sources.configs import load_config
@@ -114,10 +116,38 @@ def test_the_hand_over_prefers_the_lower_id_and_refreshes_the_fraud_weight(spark
     assert config.document["fixed_params"]["scale_pos_weight"] < 20
 
 
-def test_the_hand_over_can_replace_the_column_roles(spark, odd_dir, folder):
-    spec = FeatureSpec(passthrough=("v2",))
-    hand_over(read_table(spark, odd_dir, "fold_scores"), read_table(spark, odd_dir, "model_configs"), folder, spec)
-    assert load_config(spark, folder).spec == spec
+@pytest.mark.parametrize(
+    ("target", "roles", "expected"),
+    [
+        ("fraud_class", {"passthrough_columns": ["v2", "v5", "v2"]}, True),
+        ("fraud_class", {"scaled_columns": ["v9"], "passthrough_columns": ["v9"]}, True),
+        ("fraud_class", {"scaled_columns": ["merchant_id"]}, False),
+        ("fraud_class", {}, False),
+        ("Class", {"scaled_columns": ["amount"]}, False),
+    ],
+)
+def test_the_best_setting_trains_with_its_own_roles_if_they_are_usable(spark, folder, caplog, target, roles, expected):
+    tuned = BoostParams(n_estimators=2, max_depth=15).tuned()
+    config = json.dumps({"target_column": target, "preprocessing": roles, "tuned_params": tuned})
+    history = [*map(txn, range(100)), txn(100, v1=None), txn(101, v2=None, v9=None)]
+    scores = [{**row, "model_id": 1, "fold": 0, "probability_one": 0.5} for row in history]
+    write_tables(folder, card_txns=history, fold_scores=scores, model_configs=[{"model_id": 1, "config_json": config}])
+    result = production.train_from_best_setting(spark, folder).select("txn_id", "max_depth")
+    assert_same_rows(result, [(key, 15) for key in range(101 if expected else 0)])
+    assert ("cannot be trained" in caplog.text) != expected
+
+
+def test_an_unpruned_learner_fits_a_bounded_sample_and_scores_every_row(rows, folds):
+    bounded = replace(CANDIDATES["tree"], max_rows=150)
+    drawn = bounded.within_bound(folds.everything).counts
+    assert drawn.total == pytest.approx(150, abs=25) and drawn.fraud_count == folds.everything.counts.fraud_count
+    assert FraudModel.fit(rows, SPEC, bounded).score(rows).where("probability_one >= 0").count() == 400
+    assert CANDIDATES["forest"].within_bound(folds.everything) is folds.everything
+
+
+def test_the_folds_are_laid_out_once_for_all_learners(folds, monkeypatch):
+    monkeypatch.delattr(candidates, "materialize")
+    assert folds.out_of_fold(CANDIDATES["tree"]).count() == 400
 
 
 def test_logistic_coefficients_reach_the_minimum(spark, odd_dir):
