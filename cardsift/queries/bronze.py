@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.csv_lines import bad_lines, check_headers, infer_types
 from cardsift.plans.ingestion import delivery_inventory, ingest, ingest_checked_csv, load_deliveries
-from cardsift.queries.inputs import FEATURE_LIST_SQL
-from cardsift.schema import BATCH_DATE, CSV_SCHEMA, FEATURES, LABEL
+from cardsift.schema import BATCH_DATE, CSV_SCHEMA
 from cardsift.sources.csv_files import export_csv, restore_files
 from cardsift.sources.layers import Layer, read_layer
 from cardsift.sources.scratch import scratch_folder
@@ -34,12 +33,14 @@ cells AS (
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the features and the label of the history as CSV, and read them back with inferred types."""
-    history = read_table(spark, data_dir, "card_txns").select(*FEATURES, LABEL)
-    return read_source(spark, export_csv(history, scratch_folder(spark, "csv-scan")))
+    """Export the history as CSV, read it back with inferred types, and widen these to the history's own."""
+    history = read_table(spark, data_dir, "card_txns")
+    return read_source(spark, export_csv(history, scratch_folder(spark, "csv-scan"))).select(
+        *(F.col(name).cast(kind) for name, kind in history.dtypes)
+    )
 
 
-CSV_SCAN_SQL = f"SELECT {FEATURE_LIST_SQL}, fraud_class FROM card_txns"
+CSV_SCAN_SQL = "SELECT * FROM card_txns"
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cardsift.sources.layers import read_layer
 from cardsift.sources.tables import read_table
 from cardsift.sources.versions import current_version
 from tests.comparison import assert_same_rows
-from tests.datasets import day, txn, txn_frame
+from tests.datasets import HEADER, csv_line, day, txn, txn_frame, write_tables
 
 
 @pytest.fixture
@@ -104,3 +104,18 @@ def test_a_replayed_delivery_replaces_only_itself(spark, folder):
     assert_same_rows(read_layer(spark, layer).where("txn_id <> 3"), untouched)
     expected = [("cards", day(0), 1, 1, 1), ("cards", day(1), 1, 1, 2), ("feed", day(1), 1, 1, 1)]
     assert_same_rows(delivery_inventory(spark, layer, load_log), expected)
+
+
+def test_ids_dates_and_times_of_an_export_are_inferred(spark, odd_dir, folder):
+    exported = export_csv(read_table(spark, odd_dir, "card_txns"), folder)
+    kinds = [kind for _, kind in read_csv(spark, exported).dtypes]
+    assert kinds == ["bigint", "int", "timestamp", "date", *["double"] * 30, "int"]
+
+
+def test_all_csv_queries_refuse_a_header_behind_a_byte_order_mark(spark, folder):
+    # Made up for the test: the first file starts with the mark.
+    lines = [(1, 1, "\ufeff" + HEADER), (1, 2, csv_line(1)), (2, 1, HEADER), (2, 2, csv_line(2))]
+    write_tables(folder, txn_csv_lines=[dict(zip(("file_id", "line_no", "line_text"), line)) for line in lines])
+    assert_same_rows(bronze.csv_header_check(spark, folder).select("file_id", "accepted"), [(1, False), (2, True)])
+    assert_same_rows(bronze.csv_bad_lines(spark, folder).select("file_id", "reason"), [(1, "refused_file")])
+    assert_same_rows(bronze.bronze_ingest_csv(spark, folder).select("txn_id"), [(2,)])
