@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.values import counts_of, double_literals, is_finite, named
 from cardsift.operators.joins import join_lookup
-from cardsift.operators.sizing import shuffle_width
+from cardsift.operators.sizing import for_sketching, shuffle_width
 
 BUCKET = "_bucket"
 _SLICE = "_slice"
 _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 32_768
-_SAMPLES_PER_BUCKET = 100
 _FINE_STEPS = 16
 _LARGEST_CUT = sys.float_info.max / _FINE_STEPS
 
@@ -31,15 +30,13 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def value_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Quantiles of a bounded sample of a column, which cut it into buckets of similar size.
+    """Approximate quantiles of a column, from one pass, which cut it into buckets of similar size.
 
     They are taken over all groups together, which bounds the share of any group in any bucket.
     """
     values, buckets = rows.select(value).where(is_finite(F.col(value))), bucket_count(rows.sparkSession)
-    wanted = _SAMPLES_PER_BUCKET * buckets
-    sample = values.sample(wanted / max(values.count(), wanted), seed=0)
     shares = double_literals(step / buckets for step in range(buckets + 1))
-    return sample.agg(F.percentile_approx(value, shares, 4 * buckets)).first()[0] or []
+    return for_sketching(values).agg(F.percentile_approx(value, shares, 4 * buckets)).first()[0] or []
 
 
 def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], fine: bool = False) -> DataFrame:
