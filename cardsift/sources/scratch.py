@@ -2,10 +2,12 @@
 
 import atexit
 import tempfile
+import threading
 from posixpath import normpath
 from typing import Self
 from urllib.parse import urlsplit
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from cardsift.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_lock = threading.Lock()
+# For each session, the value of that setting before each open workspace. Threads may close them in any order.
+_to_restore: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -70,12 +75,14 @@ class Workspace:
         self._tables: list[tuple[DataFrame, str]] = []
 
     def __enter__(self) -> Self:
-        self._freed_before = self._spark.conf.get(_FREE_SHUFFLES)
-        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        with _lock:
+            _to_restore.setdefault(self._spark, []).append(self._spark.conf.get(_FREE_SHUFFLES))
+            self._spark.conf.set(_FREE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(_FREE_SHUFFLES, self._freed_before)
+        with _lock:
+            self._spark.conf.set(_FREE_SHUFFLES, _to_restore[self._spark].pop())
         self.discard(*(table for table, _ in self._tables))
 
     def store(self, rows: DataFrame) -> DataFrame:
