@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import as_lists, in_slices, mix, offsets_of, sums_of, text_slices
+from cardsift.llm.counts import most_frequent
 from cardsift.llm.documents import keyed_texts, map_columns
 from cardsift.llm.gru import Network, Trainer
 from cardsift.llm.words import split_words
@@ -138,15 +139,10 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
 
 
 def _frequent_words(counts: DataFrame, spellings: list, settings: ModelSettings) -> FrequentWords:
-    wanted = max(settings.broadcast_words, settings.shortlist)
-    least, remaining = 0, wanted
-    # Finding the count at which the list ends spares every task from sending a full list of its own.
-    for least, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(wanted):
-        if (remaining := remaining - words) <= 0:
-            break
     is_end = F.col("key") == _END_KEY
-    top = counts.where(is_end | (F.col("count") >= least)).orderBy(~is_end, F.desc("count"), "key").limit(wanted)
-    keys, top_counts = (column.to_numpy() for column in top.toArrow().columns)
+    top = most_frequent(counts.where(~is_end), "key", max(settings.broadcast_words, settings.shortlist))
+    top = pa.concat_tables([counts.where(is_end).toArrow(), top.toArrow()])
+    keys, top_counts = (column.to_numpy() for column in top.columns)
     if not len(keys):
         keys, top_counts, spellings = np.array([_END_KEY]), np.array([0]), [(_END_KEY % SPELLINGS, 0, 1)]
 

@@ -44,8 +44,9 @@ def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFra
 def tricky_texts() -> list[str]:
     """Special tokens, contractions, every Latin character, and characters that normalization or case changes."""
     draw, latin = random.Random(0), [chr(point) for point in range(0x250)]
-    parts = [*"aZ09 \n'<|>.", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "ΑΣ", "İ", "ẞ", "Å"]
-    parts += ["é", "́", "̸", " ", "　", "​", "﻿", "가", "ᆨ", "٣", "½", "👩‍💻"]
+    parts = [*"aZ09 \n'<|>.", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "ΑΣ", *"İẞ٣½😀"]
+    # Combining marks, the angstrom sign, Hangul letters that compose, and wide and invisible spaces.
+    parts += "\u0301\u0338\u212b\u1100\u1161\u11a8\u00a0\u3000\u200b\u200d\ufeff"
     return ["".join(draw.choices(pool, k=40)) for pool in (parts, latin, latin[:256] + [" "] * 60) for _ in range(150)]
 
 
