@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 from cardsift.llm import elias_fano, tokenizing
 from cardsift.llm.arrays import SLICE_BYTES, as_lists, in_slices, list_offsets, offsets_of, slices
 from cardsift.llm.documents import keyed_texts, map_columns, open_location
+from cardsift.llm.merges import byte_alphabet
 from cardsift.operators.ordering import BUCKET, running_totals
 from cardsift.operators.sizing import shuffle_width
 from cardsift.sources import files
@@ -33,7 +34,6 @@ from cardsift.sources.scratch import Workspace
 
 SHARD_TOKENS = 1 << 27
 _SHARD_DOCS = 1 << 18
-_PIECES_PER_CALL = 256
 _MAGIC = b"TOKENSEF"
 _FOOTER = struct.Struct("<QIIqIB8s")
 _SHARDS = "shard_no long, file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
@@ -144,13 +144,16 @@ def _encode(definition: Broadcast, by_word: bool, batches: Iterator[pa.RecordBat
 
 
 def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
-    ids, counts = [], []
-    for start in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[start : start + _PIECES_PER_CALL].to_numpy(False).tolist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        counts.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
-    return as_lists(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
+    """A plain piece is already one normalized word, and goes straight to the library's model in its spelling."""
+    merge, spelling, ids, offsets = tokenizer.model.tokenize, byte_alphabet(), [], [0]
+    for piece, plain in zip(pieces.to_numpy(False), tokenizing.is_plain(pieces).to_numpy(False).tolist()):
+        if plain:
+            spelt = piece if piece.isascii() else piece.encode().decode("latin-1").translate(spelling)
+            ids += [token.id for token in merge(spelt)]
+        else:
+            ids += tokenizer.encode(piece, add_special_tokens=False).ids
+        offsets.append(len(ids))
+    return as_lists(np.array(ids, np.int32), offsets)
 
 
 def _write_shards(
