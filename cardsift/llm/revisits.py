@@ -4,7 +4,8 @@ A crawler that gets a 304 archives only its headers. The content is that of the
 same canonical URL, provided that the validators agree, and the headers are updated as a cache would (RFC 9111).
 
 The as-of join moves only URLs and times. A URL's history is sorted an hour at a time, and one row per hour carries
-the latest response forward, so a URL that fills the archive is spread over tasks. Payloads join once, at the end.
+the latest response forward, so a URL that fills the archive is spread over tasks. The records are read once, and
+payloads are shuffled once, in a last join that Spark splits where many revisits share a response.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +30,9 @@ HOP_BY_HOP = (
 )
 # Headers that say how to read the archived bytes, which a 304 must not change.
 PAYLOAD_BOUND = ("content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type")
-REVISITS_PER_TASK = 1000
 
 
-def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_TASK) -> DataFrame:
+def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each revisit among records with the columns of ``warc.parse_records``; others are ignored.
 
     It has the revisit's ``record_id``, ``url``, ``canonical_url`` and ``fetched_at``, and a ``resolution``:
@@ -46,43 +46,31 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_T
 
     A 304 without validators is accepted, and so is one with the response's payload digest. Of responses at one
     instant, the greatest record id counts. A repeated response counts once, and a repeated revisit is answered each
-    time. Null headers are none, and a null payload is an empty one. A payload is copied to one more task for every
-    ``revisits_per_task`` that need it.
+    time. Null headers are none, and a null payload is an empty one.
     """
     is_full = (F.col("warc_type") == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
     is_revisit = F.col("warc_type") == "revisit"
     is_304 = F.coalesce(F.col("profile").rlike("/server-not-modified>?$"), F.col("status") == 304, F.lit(False))
-    key = F.struct(F.xxhash64("warc_type", "record_id", "url", "fetched_at"), F.xxhash64("payload")).alias("key")
-    index = records.where(is_full | is_revisit).select(
-        *("record_id", "url", "fetched_at", "payload_digest", key),
+    relevant = records.where(is_full | is_revisit).select(
+        *("record_id", "url", "fetched_at", "payload_digest"),
+        F.monotonically_increasing_id().alias("row_no"),
         is_revisit.alias("is_revisit"),
         is_304.alias("is_304"),
         canonical_url(F.col("url")).alias("canonical_url"),
         F.coalesce("headers", F.array()).alias("headers"),
+        F.coalesce("payload", F.lit(b"")).alias("payload"),
     )
+    stored = materialize_columns(relevant)
+    index = stored.drop("payload")
     with Workspace(records.sparkSession) as work:
-        index = work.store(index)
         usable = index.dropna(subset=["canonical_url", "fetched_at"])
         responses = usable.where(~F.col("is_revisit")).withColumnRenamed("fetched_at", "response_at")
-        response = F.max(F.struct("record_id", "key", "payload_digest", "headers")).alias("response")
+        response = F.max(F.struct("record_id", "payload_digest", "headers", "row_no")).alias("response")
         responses = responses.groupBy("canonical_url", "response_at").agg(response)
         earlier = work.store(_latest_earlier(usable)).join(work.store(responses), ["canonical_url", "response_at"])
         pairs = index.where("is_revisit").join(earlier, ["canonical_url", "fetched_at"], "left")
         matched = materialize_columns(_judge(pairs))
-        demand = matched.groupBy("key").count()
-        demand = materialize_columns(demand.select("key", F.ceil(F.col("count") / revisits_per_task).alias("copies")))
-    return _with_payloads(matched, records.where(is_full).select(key, "payload"), demand.where(F.col("copies") > 1))
-
-
-def _with_payloads(revisits: DataFrame, payloads: DataFrame, in_demand: DataFrame) -> DataFrame:
-    on = ["key"]
-    if not in_demand.isEmpty():
-        on, copies = ["key", "copy"], F.coalesce("copies", F.lit(1))
-        revisits, payloads = (rows.join(in_demand, "key", "left") for rows in (revisits, payloads))
-        revisits = revisits.withColumn("copy", F.pmod(F.xxhash64("record_id", "fetched_at"), copies))
-        payloads = payloads.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("copies")
-    payloads = payloads.withColumn("payload", F.coalesce("payload", F.lit(b""))).dropDuplicates(on)
-    return revisits.join(payloads, on, "left").drop(*on, "copies")
+    return matched.join(stored.where(~F.col("is_revisit")).select("row_no", "payload"), "row_no", "left").drop("row_no")
 
 
 def _latest_earlier(index: DataFrame) -> DataFrame:
@@ -116,8 +104,8 @@ def _judge(pairs: DataFrame) -> DataFrame:
         F.when(F.col("is_304"), F.col("response.record_id")).alias("response_id"),
         F.when(F.col("is_304"), F.col("response_at")).alias("response_at"),
         F.when(is_resolved, merge_headers(F.col("response.headers"), F.col("headers"))).alias("headers"),
-        # The others keep their own key, which matches no payload and, unlike null, spreads over the tasks.
-        F.when(is_resolved, F.col("response.key")).otherwise(F.col("key")).alias("key"),
+        # The others keep their own number, which matches no payload and, unlike null, spreads over the tasks.
+        F.when(is_resolved, F.col("response.row_no")).otherwise(F.col("row_no")).alias("row_no"),
     )
 
 

@@ -36,7 +36,7 @@ def revisit(name, url, minute, *headers, profile="server-not-modified"):
 
 def parsed(spark, records):
     rows = parse_records(literal_table(spark, zip(records), "record binary"))
-    return rows.withColumns({name: F.lit(1) for name in ("key", "canonical_url", "response", "resolution", "copy")})
+    return rows.withColumns({name: F.lit(1) for name in ("row_no", "canonical_url", "response", "resolution")})
 
 
 def test_spellings_of_a_url(spark):
@@ -108,7 +108,7 @@ def test_the_join_equals_a_search_of_each_history_also_where_a_url_is_hot(spark)
         earlier = [when for where, when in fetches if where == url and when < minute]
         return f"{url}{max(earlier)}".encode() if earlier else None
 
-    result = resolve_revisits(parsed(spark, records), revisits_per_task=5).select("record_id", "payload")
+    result = resolve_revisits(parsed(spark, records)).select("record_id", "payload")
     assert_same_rows(result, [(str(number), payload(*visit)) for number, visit in enumerate(visits)])
 
 
