@@ -79,7 +79,7 @@ def edge_json_dir(tmp_path_factory):
         (features.config_feature_coverage, "status", [*((key, "unreadable") for key in range(3)), (3, "ok")]),
         (leaderboard.run_record_append, "n_estimators", [*((key, None) for key in range(3)), (3, 2)]),
         (leaderboard.best_params, "setting_count", [(3, 1)]),
-        (leaderboard.selection_summary, "n_estimators", [(3, 2)]),
+        (leaderboard.selection_summary, "n_samples", [(3, 60)]),
         (production.train_from_best_setting, "n_estimators", [(3, 2)]),
     ],
 )
