@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cardsift.errors import ConfigError
 from cardsift.llm import tokenizing
 from cardsift.llm.arrays import SLICE_BYTES, as_lists, bytes_of, in_slices, list_offsets, offsets_of, owners_of, slices
+from cardsift.llm.counts import most_frequent
 from cardsift.llm.documents import keyed_texts, map_columns
 from cardsift.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from cardsift.llm.merges import Merges, byte_alphabet
@@ -48,9 +49,9 @@ class BpeCodec:
         definition = tokenizing.read_definition(spark, tokenizer_path)
         vocabulary = _vocabulary(definition)
         counts = map_columns(keyed_texts(docs).select("text"), _count_pieces, "piece string, count long")
-        ranked = counts.groupBy("piece").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "piece")
         with Workspace(spark) as work:
-            frequent = work.store(ranked.limit(lexicon_words)).toArrow()["piece"].combine_chunks()
+            counts = work.store(counts.groupBy("piece").agg(F.sum("count").alias("count")))
+            frequent = most_frequent(counts, "piece", lexicon_words).toArrow()["piece"].combine_chunks()
         lexicon = compile_lexicon(vocabulary.entries(frequent))
         return cls(spark.sparkContext.broadcast(definition), ship_file(spark, lexicon, ".lexicon"))
 
