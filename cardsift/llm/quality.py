@@ -35,7 +35,7 @@ def score_quality(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``quality_probability``, and ``kept`` if that reaches the threshold.
 
-    Further columns explain the verdict: ``junk_probability`` and ``toxic_probability`` by the text alone,
+    Further columns explain the decision: ``junk_probability`` and ``toxic_probability`` by the text alone,
     ``host_prior`` and ``path_prior``. ``text_key`` tells apart rows that share an id.
 
     A null text is judged as an empty one. A row without a host gets the corpus's prior, and one without a path its

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardsift.llm import elias_fano, tokenizing
-from cardsift.llm.arrays import SLICE_BYTES, as_lists, in_slices, list_offsets, offsets_of, slices
+from cardsift.llm.arrays import SLICE_BYTES, as_lists, in_slices, list_offsets, slices
 from cardsift.llm.documents import keyed_texts, map_columns, open_location
 from cardsift.llm.merges import byte_alphabet
 from cardsift.operators.ordering import BUCKET, running_totals

@@ -33,7 +33,7 @@ def test_held_out_accuracy_on_the_standard_tables(spark, large_dir, quarter):
     assert held_out.kept[held_out.toxic == 1].mean() < 0.1
 
 
-def test_junk_and_toxic_rows_go_and_odd_rows_get_a_verdict(spark, classifier):
+def test_junk_and_toxic_rows_go_and_odd_rows_are_judged_too(spark, classifier):
     rows, labels = (part[200:] for part in labelled_corpus(240))
     urls = ["https://a.example/news/1", "https://a.example/", "not a URL", None]
     docs = documents(spark, [(*row, urls[at % 4]) for at, row in enumerate(rows + odd_rows())], ", url string")
