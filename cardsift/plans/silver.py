@@ -107,7 +107,7 @@ def rebuild_silver(
     Rows that differ only in their load time are copies, so neither a rerun nor a re-ingested file adds any.
     The report is observed on the way to the write: one scan and one shuffle serve both. Merged corrections stay.
     """
-    return _clean(read_layer(spark, bronze), bronze, silver, rules, before_publish, rebuilds=True)
+    return _clean(Layer(spark, bronze), None, silver, rules, before_publish)
 
 
 def update_silver(
@@ -120,7 +120,7 @@ def update_silver(
     source, cleaned = Layer(spark, bronze), _rows(spark, silver).state().get("cleaned")
     same_basis = cleaned and cleaned["basis"] == _basis(source, rules)
     if same_basis and "has_replaced_partitions" not in source.state() and KEY in source.read().columns:
-        return _clean(source.read_after(cleaned["through"]), bronze, silver, rules, before_publish, rebuilds=False)
+        return _clean(source, cleaned["through"], silver, rules, before_publish)
     return rebuild_silver(spark, bronze, silver, rules, before_publish)
 
 
@@ -129,30 +129,28 @@ def _basis(bronze: Layer, rules: Sequence[Rule]) -> list:
 
 
 def _clean(
-    raw: DataFrame,
-    bronze: str,
-    silver: str,
-    rules: Sequence[Rule],
-    before_publish: BeforePublish | None,
-    rebuilds: bool,
+    bronze: Layer, after: int | None, silver: str, rules: Sequence[Rule], before_publish: BeforePublish | None
 ) -> dict[str, Any]:
-    spark, quality = raw.sparkSession, Observation()
+    """Add the rows of bronze ``after`` a version, or else replace silver from all of them."""
+    spark, quality = bronze.spark, Observation()
+    # Noted before reading, so that a batch which arrives meanwhile is cleaned again rather than never.
+    seen, basis = latest_version(spark, bronze.location), _basis(bronze, rules)
+    raw = read_layer(spark, bronze.location) if after is None else bronze.read_after(after)
     distinct = count_copies(raw).observe(quality, *quality_measures(rules))
     rows = distinct.where(passes(rules)).drop(COPIES).withColumn(CLEANED_AT, now())
 
     def publish(version: Version) -> None:
         version.notes["quality"] = [quality.get]
-        if (source := Layer(spark, bronze)).exists():
-            through = current_version(spark, bronze).number
-            version.notes["state"]["cleaned"] = {"basis": _basis(source, rules), "through": through}
+        if seen:
+            version.notes["state"]["cleaned"] = {"basis": basis, "through": seen.number}
         if before_publish:
             before_publish(version)
 
-    if rebuilds:
+    if after is None:
         _rows(spark, silver).replace(_in_layout(rows), publish)
     else:
         add_clean_rows(rows, silver, publish)
-    log.info("cleaned %s into %s: %s", bronze, silver, quality.get)
+    log.info("cleaned %s into %s: %s", bronze.location, silver, quality.get)
     return quality.get
 
 
