@@ -28,8 +28,8 @@ MAX_UNPRUNED_ROWS = 1_000_000
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "weightCol": "_weight"}
 _UNPRUNED = {"maxDepth": 30, "cacheNodeIds": True}
-_FOREST_PARTS = 10
-_TREES_PER_PART = 10
+_FOREST_PARTS = 4
+_TREES_PER_PART = 25
 
 
 class Classifier(Protocol):
