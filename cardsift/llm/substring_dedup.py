@@ -12,8 +12,10 @@ to their rows, so a passage that a third of the corpus holds collapses before th
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -38,6 +40,7 @@ from cardsift.llm.words import split_words
 from cardsift.sources.scratch import Workspace, materialize_columns
 
 WINDOW_WORDS = 50
+_COMPARED_BYTES = 4 * 1024 * 1024
 _STRETCHES = "anchor long, content long, doc_id long, text_key int, first int, windows int"
 _CUT = "struct<text string, n_words long, n_removed long, removed_spans array<struct<start long, end long>>>"
 
@@ -103,8 +106,10 @@ def _repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
         judged = work.store(with_owner(suspects, "left"))
         open_stretches = _by_row(judged.where(F.col("varied") & ~is_repeat), "anchor")
         reopened = texts.join(open_stretches, ROW_KEY)
-        windows = work.store(map_columns(reopened, _single_windows, _STRETCHES, window=window))
-        repeats = judged.drop("varied").unionByName(with_owner(windows, "inner")).where(is_repeat)
+        windows = work.store(map_columns(reopened, _compare_windows, f"{_STRETCHES}, settled boolean", window=window))
+        unsettled = with_owner(windows.where(~F.col("settled")), "inner")
+        repeats = judged.where(is_repeat), windows.where("settled"), unsettled.where(is_repeat)
+        repeats = reduce(DataFrame.union, (rows.select(*ROW_KEY, "first", "windows") for rows in repeats))
         return materialize_columns(_by_row(repeats))
 
 
@@ -130,19 +135,27 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         )
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
-    """The listed stretches, taken apart into stretches of one window."""
-    for batch in in_slices(batches):
+def _compare_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """Take the listed stretches apart into single windows, except where an earlier document nearby settles them.
+
+    Of a passage in very many documents, each task thus sends only one copy on to the shuffle.
+    """
+    for batch in in_slices(batches, _COMPARED_BYTES):
         words, stretches = split_words(batch["text"]), batch["stretches"].flatten()
         counts = stretches.field("windows").to_numpy()
-        rows = np.repeat(owners_of(list_offsets(batch["stretches"])), counts)
-        firsts = ranges(stretches.field("first").to_numpy(), counts)
+        stretch_of, firsts = owners_of(offsets_of(counts)), ranges(stretches.field("first").to_numpy(), counts)
+        rows = owners_of(list_offsets(batch["stretches"]))[stretch_of]
+        anchors, ids = stretches.field("anchor").to_numpy()[stretch_of], batch["doc_id"].to_numpy()[rows]
+        contents = RangeHasher(words.hashes()).windows(window)[words.offsets[rows] + firsts].view(np.int64)
+        settled = ids > pd.Series(ids).groupby([anchors, contents], sort=False).transform("min").to_numpy()
+        opening = np.flatnonzero(~settled | changes(settled) | changes(stretch_of))
         yield (
-            np.repeat(stretches.field("anchor").to_numpy(), counts),
-            RangeHasher(words.hashes()).windows(window)[words.offsets[rows] + firsts].view(np.int64),
-            *batch.select(ROW_KEY).take(rows).columns,
-            firsts,
-            np.ones_like(firsts),
+            anchors[opening],
+            contents[opening],
+            *batch.select(ROW_KEY).take(rows[opening]).columns,
+            firsts[opening],
+            np.diff(opening, append=len(firsts)),
+            settled[opening],
         )
 
 
