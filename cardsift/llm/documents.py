@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.shipping import ship_package
 
 # A hash of the text tells apart rows that share an id.
@@ -43,7 +44,8 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str, key
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
-    return join_findings(docs, unwanted.select(*ROW_KEY), unused_name(docs), "anti", key)
+    """The documents are shuffled only if the stored ``unwanted`` keys prove too many to broadcast."""
+    return join_findings(docs, broadcast_if_small(unwanted.select(*ROW_KEY)), unused_name(docs), "anti", key)
 
 
 def map_columns(rows: DataFrame, task: Callable[..., Iterator[tuple]], ddl: str, **settings: object) -> DataFrame:

@@ -21,6 +21,7 @@ from cardsift.llm.arrays import as_lists, bytes_of, in_slices, list_offsets, mix
 from cardsift.llm.components import connected_components
 from cardsift.llm.documents import ROW_KEY, keyed_texts, map_columns
 from cardsift.llm.minhash import BAND_MASK, MinHash
+from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.scratch import Workspace, materialize_columns
 
 BLOCK_SETS = 200
@@ -66,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The kept document of each group, with all its columns. Of rows equal in id and text, one stays."""
     groups = near_duplicate_groups(docs, minhash)
-    kept = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "anti").to(docs.schema)
+    copies = broadcast_if_small(groups.where(~F.col("kept")).select("doc_id"))
+    kept = docs.join(copies, "doc_id", "anti").to(docs.schema)
     return kept if groups.where(F.col("n_rows") > 1).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
