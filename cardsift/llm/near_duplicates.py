@@ -83,8 +83,7 @@ class _LinkSearch:
         self._members = work.store(placed.join(shared, "bucket"))
         central = self._members.groupBy("set_no").agg(F.sum("count").alias("centrality"))
         suspects = sets.select("set_no", *ROW_KEY, "n_shingles", "signature", load.alias("load"))
-        suspects = work.store(suspects.join(central, "set_no"))
-        self._suspects = work.store(suspects.join(texts, ROW_KEY).dropDuplicates(["set_no"]))
+        self._suspects = work.store(suspects.join(central, "set_no").join(texts, ROW_KEY).dropDuplicates(["set_no"]))
 
     def links(self) -> DataFrame:
         near_centres = self._compare(self._tiles_around_centres())
@@ -93,7 +92,7 @@ class _LinkSearch:
     def _tiles_around_centres(self) -> DataFrame:
         store = self._work.store
         rank = F.struct("centrality", F.bitwise_not("doc_id").alias("seniority"), "set_no").alias("rank")
-        ranked = store(self._members.join(self._suspects.select("set_no", "load", rank), "set_no"))
+        ranked = self._members.join(self._suspects.select("set_no", "load", rank), "set_no")
         centres = store(ranked.groupBy("bucket").agg(F.max("rank").alias("centre")))
         led = ranked.join(centres, "bucket").groupBy("set_no", "load").agg(F.max("centre")["set_no"].alias("centre"))
         led = store(led.where(F.col("set_no") != F.col("centre")))
@@ -107,12 +106,15 @@ class _LinkSearch:
         labels = links.groupBy("set_no").agg(F.min("label").alias("label"))
         labelled = self._suspects.join(labels, "set_no", "left")
         labelled = labelled.select("set_no", "load", F.coalesce("label", "doc_id").alias("label"))
-        members = self._in_mixed_buckets(self._members.drop("count").join(labelled, "set_no"))
-        is_crowded = F.col("blocks") > 2
-        if not members.where(is_crowded).isEmpty():
-            loners = self._loners(members.where(is_crowded).select("set_no").distinct())
-            rest = members.join(loners, (F.col("set_no") == F.col("loner")) & is_crowded, "anti")
-            members = self._in_mixed_buckets(rest.select("bucket", "set_no", "load", "label"))
+        members = self._work.store(self._members.drop("count").join(labelled, "set_no"))
+        buckets, is_crowded = self._mixed_buckets(members), F.col("blocks") > 2
+        if not buckets.where(is_crowded).isEmpty():
+            mixed = members.join(buckets, "bucket")
+            loners = self._loners(mixed.where(is_crowded).select("set_no"))
+            rest = mixed.join(loners, (F.col("set_no") == F.col("loner")) & is_crowded, "anti")
+            members = self._work.store(rest.select(*members.columns))
+            buckets = self._mixed_buckets(members)
+        members = members.join(buckets, "bucket")
 
         # The largest group takes the last blocks, and meets only the blocks before them.
         in_largest, minor = F.col("label") == F.col("largest"), F.col("minor_blocks")
@@ -123,9 +125,8 @@ class _LinkSearch:
         tile = F.struct("bucket", F.least("block", "partner"), F.greatest("block", "partner"), band)
         return met.where(F.col("block") != F.col("partner")).select(_tile_key(tile), "set_no", "label")
 
-    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several labels, with the ``largest`` group and the blocks that are needed."""
-        members = self._work.store(members)
+    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The buckets that hold several labels, with their ``largest`` group and the blocks that they need."""
         groups = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
         minor_blocks = F.ceil(F.sum("load") - F.max("load"))
         buckets = groups.groupBy("bucket").agg(
@@ -133,7 +134,7 @@ class _LinkSearch:
             minor_blocks.alias("minor_blocks"),
             (minor_blocks + F.ceil(F.max("load"))).alias("blocks"),
         )
-        return self._work.store(members.join(self._work.store(buckets.where(F.col("minor_blocks") > 0)), "bucket"))
+        return self._work.store(buckets.where(F.col("minor_blocks") > 0))
 
     def _loners(self, crowd: DataFrame) -> DataFrame:
         """The sets that share too few of their shingles with the whole crowd to link with any one of it."""
@@ -151,7 +152,7 @@ class _LinkSearch:
         """Only the sets that pass on their signatures have their texts sent to a tile."""
         signed = tiles.join(self._suspects.select("set_no", "signature"), "set_no")
         signed = _gather(signed, "set_no", "label", "signature")
-        passed = self._work.store(map_columns(signed, _screen, "tile long, set_no long", minhash=self._minhash))
+        passed = map_columns(signed, _screen, "tile long, set_no long", minhash=self._minhash)
         whole = _gather(passed.join(self._suspects, "set_no"), "centrality", "doc_id", "set_no", "text")
         links = map_columns(whole, _confirm, "set_no long, doc_id long, label long", minhash=self._minhash)
         return self._work.store(links)
