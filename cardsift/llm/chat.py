@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 RESTARTS = ("create", "edit", "regenerate", "delete")
+MESSAGES_PER_PART = 1024
 _EVENTS_PER_SEGMENT = 1024
 
 
@@ -46,15 +47,17 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_conversations(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), messages_per_part: int | None = None
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), messages_per_part: int | None = MESSAGES_PER_PART
 ) -> DataFrame:
     """For each conversation: ``conv_id``, ``part``, ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
     A span covers the escaped text of one message in ``loss_roles``, as zero-based ``start`` and ``length`` in code
-    points, and as ``byte_start`` and ``byte_length`` in UTF-8. With ``messages_per_part``, a conversation is rendered
-    as one row for each such range of message numbers, which bounds a row; the parts add up to the whole.
+    points, and as ``byte_start`` and ``byte_length`` in UTF-8. Each range of ``messages_per_part`` message numbers is
+    a row of its own, so a very long conversation is spread over tasks, and its parts add up to the whole. ``None``
+    renders every conversation as one row.
 
-    A null role or text is empty. Messages with one number are ordered by role and text, and a null number is last.
+    A null role or text is empty. Messages with one number are ordered by role and text. Those with a null number are
+    last, in the null part.
     """
     part = F.floor(F.col("message_no") / messages_per_part) if messages_per_part else F.lit(0).cast("long")
     role, text = _or_empty("role"), _or_empty("text")

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.llm.chat import RESTARTS, fold_events, masked_texts, parse_turns, render_conversations
+from cardsift.llm.chat import MESSAGES_PER_PART, RESTARTS, fold_events, masked_texts, parse_turns, render_conversations
 from cardsift.sources.literals import literal_table
 from tests.comparison import assert_same_rows
 
@@ -77,8 +77,19 @@ def test_hostile_roles_and_texts_read_back_exactly(spark, messages_per_part):
     assert max(len(row.turns) for row in rows) == (messages_per_part or len(turns))
 
 
+def test_a_very_long_conversation_is_split_by_default(spark):
+    count = 3 * MESSAGES_PER_PART + 5
+    events = [(1, number, number, "create", "assistant", str(number)) for number in range(count)]
+    rendered = render_conversations(fold_events(table(spark, events, EVENTS)))
+    parts = sorted(rendered.select("part", masked_texts(F.col("formatted"), F.col("loss_spans"))).collect())
+    assert [len(texts) for _, texts in parts] == [MESSAGES_PER_PART] * 3 + [5]
+    assert [text for _, texts in parts for text in texts] == list(map(str, range(count)))
+
+
 def test_ties_and_null_numbers_have_an_order_and_an_empty_log_renders_nothing(spark):
     rows = [(1, None, "a", "last"), (1, 0, "b", "x"), (1, 0, "a", "z"), (1, 0, "a", "y"), (1, 0, "a", "y")]
-    turns = render_conversations(table(spark, rows, MESSAGES)).select(parse_turns(F.col("formatted"))).first()[0]
-    assert [turn.text for turn in turns] == ["y", "y", "z", "x", "last"]
+    for messages_per_part in (None, MESSAGES_PER_PART):
+        rendered = render_conversations(table(spark, rows, MESSAGES), messages_per_part=messages_per_part)
+        parts = rendered.orderBy(F.asc_nulls_last("part")).select(parse_turns(F.col("formatted"))).collect()
+        assert [turn.text for (turns,) in parts for turn in turns] == ["y", "y", "z", "x", "last"]
     assert render_conversations(fold_events(table(spark, [], EVENTS))).isEmpty()
