@@ -1,7 +1,8 @@
 """Judge a text on its own: two logistic regressions, for junk and for toxicity, on its shape and its telling terms.
 
 A term is a word or the stem of one. Spark counts all terms of the labelled examples, and those most associated
-with a defect become features. An L1 penalty then drops the ones that merely accompany a better one.
+with a defect become features. An L1 penalty then drops the ones that merely accompany a better one. A repeated term
+weighs more, but its count saturates as in BM25, so that length alone condemns no text.
 """
 
 from collections.abc import Iterator
@@ -24,12 +25,16 @@ TERMS_PER_DEFECT = 1024
 _STEM_BYTES = (4, 5, 6)
 # A term needs this log-likelihood ratio against the base rate, and this share of defects among its texts.
 _LEAST_EVIDENCE, _LEAST_PRECISION = 8.0, 0.3
-_L1, _L2, _SWEEPS = 0.3, 0.02, 30
+_L1, _L2, _SWEEPS = 0.1, 0.1, 30
+# However often a term occurs, it weighs less than this many times its single occurrence.
+_SATURATION = 3.0
 _CERTAIN_LOGIT = 30.0
 # The kinds of bytes whose shares describe a text's shape: capitals, digits, stops, exclamations, signs and breaks.
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#$%&*+<=>@[\\]^_`{|}~", b"\n")
 _SHAPE_FEATURES = len(_BYTE_KINDS) + 4
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_EXAMPLES = """doc_id long, junk boolean, toxic boolean, shape array<double>,
+    hits array<struct<term int, strength float>>"""
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,9 @@ class TextClassifier:
 
     def defect_chances(self, texts: pa.Array) -> np.ndarray:
         """A null text is judged as an empty one."""
-        shapes, hits, offsets = _features(texts, self.terms)
-        logits = shapes @ self.shape_weights
-        np.add.at(logits, owners_of(offsets), self.term_weights[hits])
+        shapes, hits = _features(texts, self.terms)
+        logits, (rows, terms, strengths) = shapes @ self.shape_weights, _entries(hits)
+        np.add.at(logits, rows, self.term_weights[terms] * strengths[:, None])
         return _sigmoid(logits)
 
 
@@ -69,8 +74,7 @@ def train_text_classifier(docs: DataFrame, labels: DataFrame, max_examples: int
         ranked = (telling.where(F.col(defect) > 0).orderBy(F.desc(defect), "term") for defect in DEFECTS)
         chosen = [[row.term for row in rows.take(TERMS_PER_DEFECT)] for rows in ranked]
         terms = pd.Index(sum(chosen, []), np.int64).unique()
-        columns = "doc_id long, junk boolean, toxic boolean, shape array<double>, hits array<int>"
-        table = map_columns(examples, _describe, columns, terms=terms).toArrow().sort_by("doc_id")
+        table = map_columns(examples, _describe, _EXAMPLES, terms=terms).toArrow().sort_by("doc_id")
 
     shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(-1, _SHAPE_FEATURES)
     hits = table["hits"].combine_chunks()
@@ -101,17 +105,19 @@ def _regress(shapes: np.ndarray, hits: pa.ListArray, terms: np.ndarray, outcomes
     if outcomes.all() or not outcomes.any():
         dense[0] = -_CERTAIN_LOGIT
         return dense, sparse
-    by_term = pd.Series(owners_of(list_offsets(hits))).groupby(hits.flatten().to_numpy())
-    holders = {term: rows.to_numpy() for term, rows in by_term}
+    hit_rows, hit_terms, hit_strengths = _entries(hits)
+    places = pd.Series(hit_terms).groupby(hit_terms).indices
+    holders = [(hit_rows[places[term]], hit_strengths[places[term]]) for term in terms]
     dense[0] = np.log(outcomes.mean() / (1 - outcomes.mean()))
     logits = shapes @ dense
     for _ in range(_SWEEPS):
-        for number, rows in enumerate(map(holders.get, terms)):
+        for number, (rows, strengths) in enumerate(holders):
             chances = _sigmoid(logits[rows])
-            slope = (chances - outcomes[rows]).sum() + _L1 + _L2 * sparse[number]
-            step = min(max(-slope / (chances @ (1 - chances) + _L2), -sparse[number], -2.0), 2.0)
+            slope = (chances - outcomes[rows]) @ strengths + _L1 + _L2 * sparse[number]
+            bend = (chances * (1 - chances)) @ strengths**2 + _L2
+            step = min(max(-slope / bend, -sparse[number], -2.0), 2.0)
             sparse[number] += step
-            logits[rows] += step
+            logits[rows] += step * strengths
         chances = _sigmoid(logits)
         curvature = (shapes.T * (chances * (1 - chances))) @ shapes + _L2 * np.eye(len(dense))
         steps = -np.linalg.solve(curvature, shapes.T @ (chances - outcomes) + _L2 * dense)
@@ -128,8 +134,8 @@ def _terms(words: Words) -> np.ndarray:
     return np.column_stack([hash_spans(words.content, words.starts, size) for size in sizes]).view(np.int64)
 
 
-def _features(texts: pa.Array, known_terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's shape, and the set of known terms that it has. Roots of shares make a short defect count."""
+def _features(texts: pa.Array, known_terms: pd.Index) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's shape, and the known terms that it has. Roots of shares make a short defect count."""
     words, (content, borders) = split_words(texts, lower=True), bytes_of(texts.fill_null(""))
     terms, sizes = _terms(words), np.diff(borders)
     kinds = np.zeros(256, np.uint8)
@@ -143,10 +149,26 @@ def _features(texts: pa.Array, known_terms: pd.Index) -> tuple[np.ndarray, np.nd
     shares.append(sums_of(stutters, words.offsets, np.int64) / (words.counts + 5))
     lengths = np.log((sizes + 30) / (6 * words.counts + 30)), np.log1p(words.counts) / 5 - 1
     shapes = np.column_stack([np.ones(len(texts)), *(3 * np.sqrt(shares)), *lengths])
+    return shapes, _hits(terms, words.offsets, known_terms)
 
+
+def _hits(terms: np.ndarray, offsets: np.ndarray, known_terms: pd.Index) -> pa.ListArray:
+    """For each text, the number and strength of its known terms. A word that is its own stem counts once."""
     found = known_terms.get_indexer(terms.ravel())
     places = np.flatnonzero(found >= 0)
-    return shapes, *as_sets(found[places], np.searchsorted(places, terms.shape[1] * words.offsets))
+    words, columns = np.divmod(places, terms.shape[1])
+    distinct = (columns == 0) | (terms[words, columns] != terms[words, 0])
+    rows = np.searchsorted(offsets, words[distinct], "right") - 1
+    cells, counts = np.unique(rows * len(known_terms) + found[places[distinct]], return_counts=True)
+    rows, numbers = np.divmod(cells, len(known_terms))
+    strengths = _SATURATION * counts / (counts + _SATURATION - 1)
+    hits = pa.StructArray.from_arrays([numbers.astype(np.int32), strengths.astype(np.float32)], ["term", "strength"])
+    return as_lists(hits, np.searchsorted(rows, np.arange(len(offsets))))
+
+
+def _entries(hits: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and strength of every hit."""
+    return owners_of(list_offsets(hits)), *(field.to_numpy() for field in hits.flatten().flatten())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -161,6 +183,6 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _describe(batches: Iterator[pa.RecordBatch], terms: pd.Index) -> Iterator[tuple]:
     for batch in in_slices(batches):
-        shapes, hits, offsets = _features(batch["text"], terms)
+        shapes, hits = _features(batch["text"], terms)
         shapes = as_lists(shapes.ravel(), np.arange(len(batch) + 1) * _SHAPE_FEATURES)
-        yield *batch.select(["doc_id", *DEFECTS]).columns, shapes, as_lists(hits.astype(np.int32), offsets)
+        yield *batch.select(["doc_id", *DEFECTS]).columns, shapes, hits

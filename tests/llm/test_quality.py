@@ -1,12 +1,15 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardsift.llm.quality import combine_with_sites, drop_low_quality, score_quality
-from cardsift.llm.text_classifier import train_text_classifier
+from cardsift.llm.text_classifier import TextClassifier, train_text_classifier
 from cardsift.llm.urls import host_of, section_of
+from cardsift.llm.words import split_words
 from cardsift.sources.literals import literal_table
 from cardsift.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -47,6 +50,13 @@ def test_junk_and_toxic_rows_go_and_odd_rows_are_judged_too(spark, classifier):
     assert_same_rows(kept.select("doc_id"), [(row.doc_id,) for row in scores if row.kept])
 
 
+def test_a_repeated_term_weighs_more_but_within_a_bound(classifier):
+    terms = pd.Index(split_words(pa.array(["oaf"])).hashes().view(np.int64))
+    one_term = TextClassifier(terms, np.zeros_like(classifier.shape_weights), np.ones((1, 2)))
+    chances = one_term.defect_chances(pa.array([None, "an oaf", "", "Oaf, you oaf!", "oaf " * 100_000, "loaf"]))[:, 1]
+    assert np.log(chances / (1 - chances)) == pytest.approx([0, 1, 0, 1.5, 3, 0], abs=1e-3)
+
+
 def test_without_labels_everything_stays_and_an_empty_table_stays_empty(spark, classifier):
     docs, nowhere = documents(spark, [(1, prose(1, 20)), (2, None)]), F.lit(None).cast("string")
     untrained = train_text_classifier(docs, literal_table(spark, [], LABELS))
