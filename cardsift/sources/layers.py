@@ -1,6 +1,6 @@
 """Bronze, silver, gold and other stored tables, as versioned Parquet folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
@@ -21,6 +21,9 @@ from cardsift.sources.versions import (
     version_numbers,
 )
 
+# A version's number, and a partition's path within it. The empty path stands for all that the version wrote.
+Folder = tuple[int, str]
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -59,7 +62,7 @@ class Layer:
         schema = _schema_of(version).add(VERSION, "integer")
         if not version.notes["folders"]:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.location}/{name}{partition}" for name, partition in version.notes["folders"]]
+        paths = [self._path(number) + partition for number, partition in _folders_of(version)]
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).select(*schema.names)
 
     def append(self, rows: DataFrame, before_publish: BeforePublish | None = None) -> int:
@@ -83,8 +86,7 @@ class Layer:
         since = self.state().get("since")
         in_use = {version.number for version in finished_versions(self.spark, self.location) if version.number >= since}
         numbers = sorted(set(version_numbers(self.spark, self.location)) - in_use)
-        folders = [Version(self.location, number, {}).folder for number in numbers]
-        return [folder for folder in folders if not files.remove_own_folder(self.spark, folder)]
+        return [folder for folder in map(self._path, numbers) if not files.remove_own_folder(self.spark, folder)]
 
     def _write(
         self, rows: DataFrame, keep: Literal["all", "none", "other_partitions"], before_publish: BeforePublish | None
@@ -94,20 +96,23 @@ class Layer:
         previous = None if keep == "none" else latest_version(self.spark, self.location)
         kept, state = [], {}
         if previous:
-            rows, kept, state = self._conform(rows, previous), previous.notes["folders"], self.state()
+            rows, kept, state = self._conform(rows, previous), list(_folders_of(previous)), self.state()
         written = Observation()
         with new_version(self.spark, self.location, before_publish) as version:
             counted = rows.observe(written, F.count("*").alias("rows"))
             counted.write.mode("append").partitionBy(*self.partition_by).parquet(version.folder)
             row_count = written.get["rows"]
-            partitions = self._partitions(version) if row_count else []
-            if keep == "other_partitions" and any(partition in partitions for _, partition in kept):
-                kept = [(name, partition) for name, partition in kept if partition not in partitions]
-                state["has_replaced_partitions"] = True
+            added = [(version.number, "")] if row_count else []
+            if keep == "other_partitions":
+                kept, added = self._leaves(kept), self._leaves(added)
+                replaced = {partition for _, partition in added} & {partition for _, partition in kept}
+                if replaced:
+                    kept = [(number, partition) for number, partition in kept if partition not in replaced]
+                    state["has_replaced_partitions"] = True
             version.notes.update(
                 schema=rows.schema.jsonValue(),
                 partition_by=list(self.partition_by),
-                folders=[*kept, *((version.name, partition) for partition in partitions)],
+                folders=_as_runs([*kept, *added]),
                 rows_written=row_count,
                 state={"since": version.number, **state},
             )
@@ -119,14 +124,21 @@ class Layer:
             raise SchemaMismatchError(f"{self.location} is partitioned by {stored.notes['partition_by']}")
         return conform(rows, _schema_of(stored), self.location)
 
-    def _partitions(self, version: Version) -> list[str]:
+    def _path(self, number: int) -> str:
+        return Version(self.location, number, {}).folder
+
+    def _leaves(self, folders: Iterable[Folder]) -> list[Folder]:
+        """The same folders, with whole versions taken apart into their partitions."""
+        return [(number, leaf) for number, path in folders for leaf in ([path] if path else self._partitions(number))]
+
+    def _partitions(self, number: int) -> list[str]:
         """The paths of a version's leaf folders, relative to the version."""
         paths = [""]
         for column in self.partition_by:
             paths = [
                 f"{path}/{name}"
                 for path in paths
-                for name in files.list_names(self.spark, version.folder + path, f"{column}=")
+                for name in files.list_names(self.spark, self._path(number) + path, f"{column}=")
             ]
         return paths
 
@@ -141,6 +153,24 @@ def conform(rows: DataFrame, schema: StructType, location: str) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def _as_runs(folders: Iterable[Folder]) -> list[list]:
+    """Note consecutive versions as ``[first name, partition, last number]``, so appends do not lengthen the notes."""
+    runs = []
+    for number, partition in folders:
+        if runs and runs[-1][1:] == [partition, number - 1]:
+            runs[-1][2] = number
+        else:
+            runs.append([f"{VERSION}={number}", partition, number])
+    return runs
+
+
+def _folders_of(version: Version) -> Iterator[Folder]:
+    """A run without a last number is a single version."""
+    for name, partition, *last in version.notes["folders"]:
+        first = int(name.removeprefix(f"{VERSION}="))
+        yield from ((number, partition) for number in range(first, max([first, *last]) + 1))
+
+
 def _is_own_or_hidden(name: str) -> bool:
     return name.startswith((f"{VERSION}=", "_", "."))
 
