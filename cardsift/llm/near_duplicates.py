@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import as_lists, bytes_of, in_slices, list_offsets, mix, owners_of, sums_of
 from cardsift.llm.components import connected_components
-from cardsift.llm.documents import ROW_KEY, keyed_texts, map_columns
+from cardsift.llm.documents import ROW_KEY, keyed_texts, map_columns, unused_name
 from cardsift.llm.minhash import BAND_MASK, MinHash
 from cardsift.operators.joins import broadcast_if_small
 from cardsift.sources.scratch import Workspace, materialize_columns
@@ -65,11 +65,19 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The kept document of each group, with all its columns. Of rows equal in id and text, one stays."""
-    groups = near_duplicate_groups(docs, minhash)
-    copies = broadcast_if_small(groups.where(~F.col("kept")).select("doc_id"))
-    kept = docs.join(copies, "doc_id", "anti").to(docs.schema)
-    return kept if groups.where(F.col("n_rows") > 1).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """The kept document of each group, with all its columns. Of rows equal in id and text, one stays.
+
+    Only the rows that share an id are shuffled to find such repeats.
+    """
+    groups, name = near_duplicate_groups(docs, minhash), unused_name(docs)
+
+    def matching(listed: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(listed.select(F.col("doc_id").alias(name)))
+        return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), how)
+
+    is_kept, shares_id = F.col("kept"), F.col("n_rows") > 1
+    alone, sharing = matching(groups.where(~is_kept | shares_id), "anti"), groups.where(is_kept & shares_id)
+    return alone if sharing.isEmpty() else alone.union(matching(sharing, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 class _LinkSearch:

@@ -7,7 +7,7 @@ import pytest
 from cardsift.llm import near_duplicates
 from cardsift.llm.components import connected_components
 from cardsift.llm.minhash import MinHash
-from cardsift.llm.near_duplicates import near_duplicate_groups
+from cardsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cardsift.sources.literals import literal_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
@@ -64,6 +64,12 @@ def test_large_groups_and_boilerplate_cost_work_in_proportion(spark, monkeypatch
     assert max(tiles) <= 40 and sum(tiles) <= 2 * len(texts)
 
 
+def test_copies_and_repeated_rows_go_and_other_rows_under_a_shared_or_null_id_stay(spark):
+    staying = [(1, prose(1, 30)), (2, prose(2, 30)), (2, prose(3, 30)), (None, prose(1, 30)), (None, None), (5, None)]
+    going = [(3, prose(1, 30)), (4, prose(3, 30)), (4, prose(3, 30)), *staying[1:]]
+    assert_same_rows(drop_near_duplicates(documents(spark, staying + going)), documents(spark, staying))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
