@@ -6,8 +6,16 @@ from pyspark import TaskContext
 from cardsift.llm import documents, queries
 from tests.comparison import assert_same_rows
 
+QUERIES = [
+    queries.token_file_contents,
+    queries.language_model_scores,
+    queries.near_duplicate_components,
+    queries.repeated_passage_removal,
+    queries.bpe_round_trip,
+]
 
-@pytest.mark.parametrize("query", [queries.token_file_contents, queries.language_model_scores])
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_the_first_attempt_of_every_task_may_fail(spark, sample_dir, monkeypatch, query):
     def die_once(*arguments):
         yield from as_batches(*arguments)
