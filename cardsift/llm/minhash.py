@@ -70,13 +70,17 @@ class MinHash:
             hashes = mix(hashes + minima[:, row :: self.band_rows])
         return (hashes.view(np.int64) & ~BAND_MASK) | np.arange(self.bands)
 
-    def plausible(self, signatures: np.ndarray, labels: np.ndarray, band: int) -> np.ndarray:
-        """Which signatures resemble one with another label. A pair that met in an earlier band is left to that."""
+    def plausible(self, signatures: np.ndarray, labels: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Which signatures resemble one with another label. A pair that shares an ``earlier`` bucket is left to that.
+
+        Only the buckets can tell: signatures are cut short, so a band of theirs may agree by chance.
+        """
         by_function = np.ascontiguousarray(signatures.T)
         equal = by_function[:, :, None] == by_function[:, None, :]
         alike = (equal.sum(axis=0, dtype=np.uint16) >= self.least_agreement) & (labels[:, None] != labels)
-        if band and alike.any():
-            alike &= ~equal.reshape(self.bands, self.band_rows, *alike.shape)[:band].all(axis=1).any(axis=0)
+        if earlier.size and alike.any():
+            by_band = np.ascontiguousarray(earlier.T)
+            alike &= (by_band[:, :, None] != by_band[:, None, :]).all(axis=0)
         return alike.any(axis=1)
 
     def groups(self, texts: pa.Array) -> np.ndarray:

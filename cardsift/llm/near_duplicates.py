@@ -90,7 +90,7 @@ class _LinkSearch:
         shared = work.store(placed.groupBy("bucket").count().where(F.col("count") > 1))
         self._members = work.store(placed.join(shared, "bucket"))
         central = self._members.groupBy("set_no").agg(F.sum("count").alias("centrality"))
-        suspects = sets.select("set_no", *ROW_KEY, "n_shingles", "signature", load.alias("load"))
+        suspects = sets.select("set_no", *ROW_KEY, "n_shingles", "signature", "buckets", load.alias("load"))
         self._suspects = work.store(suspects.join(central, "set_no").join(texts, ROW_KEY).dropDuplicates(["set_no"]))
 
     def links(self) -> DataFrame:
@@ -158,8 +158,9 @@ class _LinkSearch:
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         """Only the sets that pass on their signatures have their texts sent to a tile."""
-        signed = tiles.join(self._suspects.select("set_no", "signature"), "set_no")
-        signed = _gather(signed, "set_no", "label", "signature")
+        signed = tiles.join(self._suspects.select("set_no", "signature", "buckets"), "set_no")
+        earlier = F.slice("buckets", 1, F.col("tile").bitwiseAND(BAND_MASK).cast("int"))
+        signed = _gather(signed.withColumn("earlier", earlier), "set_no", "label", "signature", "earlier")
         passed = map_columns(signed, _screen, "tile long, set_no long", minhash=self._minhash)
         whole = _gather(passed.join(self._suspects, "set_no"), "centrality", "doc_id", "set_no", "text")
         links = map_columns(whole, _confirm, "set_no long, doc_id long, label long", minhash=self._minhash)
@@ -207,10 +208,12 @@ def _screen(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[tup
     for batch in batches:
         sets, offsets, tiles = batch["sets"].flatten(), list_offsets(batch["sets"]), batch["tile"].to_numpy()
         signatures, labels = bytes_of(sets.field("signature"))[0].reshape(len(sets), -1), sets.field("label").to_numpy()
+        earlier = sets.field("earlier")
+        by_tile = np.split(earlier.flatten().to_numpy(), list_offsets(earlier)[offsets[1:-1]])
         passed = np.concatenate(
             [
-                minhash.plausible(signatures[start:end], labels[start:end], tile & BAND_MASK)
-                for tile, (start, end) in zip(tiles.tolist(), pairwise(offsets.tolist()))
+                minhash.plausible(signatures[start:end], labels[start:end], buckets.reshape(end - start, -1))
+                for buckets, (start, end) in zip(by_tile, pairwise(offsets.tolist()))
             ]
         )
         yield tiles[owners_of(offsets)[passed]], sets.field("set_no").filter(passed)

@@ -50,6 +50,19 @@ def test_groups_equal_those_of_comparing_every_pair(spark):
     assert_same_rows(result.drop("n_rows"), group_by_every_pair(rows))
 
 
+def test_a_band_that_agrees_only_in_its_low_bytes_hides_no_link(spark, monkeypatch):
+    minhash, pairs = MinHash(), [(prose(seed, 104), prose(seed, 84)) for seed in (402, 656, 772, 873)]
+    for pair in pairs:
+        one, other = minhash.minima(*minhash.shingle_sets(pa.array(pair))).reshape(2, minhash.bands, -1)
+        assert (one % 256 == other % 256).all(axis=1).argmax() < (one == other).all(axis=1).argmax()
+
+    # Without centres, the pairs can meet only in the tiles of their buckets.
+    around_centres = near_duplicates._LinkSearch._tiles_around_centres
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_tiles_around_centres", lambda own: around_centres(own).limit(0))
+    rows = list(enumerate(text for pair in pairs for text in pair))
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)).drop("n_rows"), group_by_every_pair(rows))
+
+
 def test_large_groups_and_boilerplate_cost_work_in_proportion(spark, monkeypatch):
     def count_and_gather(rows, *columns):
         tiles.extend(size for _, size in rows.groupBy("tile").count().collect())
