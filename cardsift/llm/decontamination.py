@@ -16,13 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.arrays import RangeHasher, as_lists, changes, in_slices, mix, offsets_of, owners_of
+from cardsift.llm.arrays import RangeHasher, as_lists, in_slices, offsets_of, owners_of
 from cardsift.llm.documents import ROW_KEY, join_findings, keyed_texts, map_columns, without_rows
 from cardsift.llm.templates import LITERAL, NAME, Tokens, tokenize
 from cardsift.sources.scratch import Workspace, materialize_columns
 
-_WINDOWS = """doc_id long, text_key int, hash long, place int, width int, repeats long,
-    slots array<struct<kind byte, value long>>"""
+_WINDOWS = "doc_id long, text_key int, hash long, place int, width int, slots array<struct<kind byte, value long>>"
 # The filter takes its three probes from these bits of a hash. Beyond its largest size it only lets more through.
 _PROBE_SHIFTS = (36, 18, 0)
 _FILTER_BITS_PER_WINDOW = 256
@@ -41,15 +40,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     """The passages that documents share with a benchmark of ``item_id`` and ``text``.
 
     They have ``doc_id``, ``text_key``, ``item_id``, ``first_token``, ``end_token``, ``changed_slots`` and
-    ``consistent``. Of items that share a window, and repeat their values alike in it, the one with the smallest id
-    stands for all. Null and empty texts, and items with too few literal words, match nothing. Null ids are ids like
-    any other. Texts may have any length.
+    ``consistent``. Items that share a window each get a passage, which is judged on their own values. Null and empty
+    texts, and items with too few literal words, match nothing. Null ids are ids like any other. Texts may have any
+    length.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with Workspace(docs.sparkSession) as work:
-        item = F.min(F.struct("doc_id", "text_key", "place", "width", "slots")).alias("item")
-        known = map_columns(items, _item_windows, _WINDOWS, matching=matching).groupBy("hash", "repeats").agg(item)
-        known = work.store(known.drop("repeats"))
+        item = F.struct("doc_id", "text_key", "place", "width", "slots").alias("item")
+        known = work.store(map_columns(items, _item_windows, _WINDOWS, matching=matching).select("hash", item))
         widths = dict(known.groupBy("item.width").count().collect())
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, sum(widths.values())))
         windows = map_columns(keyed_texts(docs), _document_windows, _WINDOWS, widths=sorted(widths), bloom=bloom)
@@ -117,11 +115,10 @@ def _item_windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iter
         widths = np.minimum(np.diff(tokens.offsets), matching.window)[owners_of(tokens.offsets)]
         for view in _views(tokens):
             literals, hasher = offsets_of(view.kinds == LITERAL), RangeHasher(view.template())
-            repeats = RangeHasher(mix(_distances_to_same_slot(view)))
             for width in np.unique(widths).tolist():
                 is_specific = literals[width:] - literals[:-width] >= matching.min_literals
                 starts = np.flatnonzero(is_specific & (widths[: len(is_specific)] == width))
-                yield _describe(batch, view, starts, width, hasher.windows(width), repeats.windows(width))
+                yield _describe(batch, view, starts, width, hasher.windows(width))
 
 
 def _document_windows(batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: Broadcast) -> Iterator[tuple]:
@@ -136,7 +133,7 @@ def _document_windows(batches: Iterator[pa.RecordBatch], widths: Sequence[int],
                     probes = (left >> shift).view(np.int64) & (8 * len(bits) - 1)
                     passed = np.flatnonzero((bits[probes >> 3] >> (probes & 7).astype(np.uint8) & 1).view(bool))
                     starts, left = starts[passed], left[passed]
-                yield _describe(batch, view, starts, width, hashes, np.zeros_like(hashes))
+                yield _describe(batch, view, starts, width, hashes)
 
 
 def _views(tokens: Tokens) -> tuple[Tokens, Tokens]:
@@ -144,19 +141,7 @@ def _views(tokens: Tokens) -> tuple[Tokens, Tokens]:
     return tokens, tokens._replace(kinds=np.full_like(tokens.kinds, LITERAL))
 
 
-def _distances_to_same_slot(tokens: Tokens) -> np.ndarray:
-    """For each slot, how far back its text last had the same value; otherwise zero."""
-    slots = np.flatnonzero(tokens.kinds != LITERAL)
-    slots = slots[tokens.values[slots].argsort(kind="stable")]
-    again = ~(changes(tokens.values[slots]) | changes(owners_of(tokens.offsets)[slots]))
-    distances = np.zeros(len(tokens.kinds), np.uint64)
-    distances[slots[again]] = np.diff(slots)[again[1:]]
-    return distances
-
-
-def _describe(
-    batch: pa.RecordBatch, tokens: Tokens, starts: np.ndarray, width: int, hashes: np.ndarray, repeats: np.ndarray
-) -> tuple:
+def _describe(batch: pa.RecordBatch, tokens: Tokens, starts: np.ndarray, width: int, hashes: np.ndarray) -> tuple:
     """The columns of those windows that lie within one text."""
     rows = np.searchsorted(tokens.offsets, starts, "right") - 1
     inside = starts + width <= tokens.offsets[rows + 1]
@@ -169,6 +154,5 @@ def _describe(
         hashes[starts].view(np.int64),
         starts - tokens.offsets[rows],
         np.full(len(starts), width),
-        repeats[starts].view(np.int64),
         as_lists(slots, np.searchsorted(window_of, np.arange(len(starts) + 1))),
     )

@@ -19,10 +19,10 @@ ITEMS = [(1, ORIGINAL), (2, SHORT), (3, "Add 2 and 2."), (4, None), (5, ""), (6,
 
 # Each text with the items that it holds, and whether their values differ; None for a clean text.
 CASES = [
-    (f"{prose(2, 40)} {ORIGINAL} {prose(3, 40)}", [1], False),
-    (ORIGINAL.upper().replace(",", " —"), [1], False),
-    (QUESTION("Cem", "Dee", "1,200.5", "seven", "pounds", "pounds", "Cem"), [1], True),
-    (QUESTION("Bob", "Ann", 5, 5, "kg", "kg", "Bob"), [1], True),
+    (f"{prose(2, 40)} {ORIGINAL} {prose(3, 40)}", [1, 6], False),
+    (ORIGINAL.upper().replace(",", " —"), [1, 6], False),
+    (QUESTION("Cem", "Dee", "1,200.5", "seven", "pounds", "pounds", "Cem"), [1, 6], True),
+    (QUESTION("Bob", "Ann", 5, 5, "kg", "kg", "Bob"), [1, 6], True),
     (f"{prose(4, 100_000)} “{SHORT.lower()}”", [2], False),
     (prose(1, 30).split(" ", 20)[-1], [], False),
     (prose(1, 30).split(" ", 21)[-1], None, False),
@@ -64,6 +64,17 @@ def test_slots_must_be_renamed_consistently_over_the_whole_passage(spark):
     assert_same_rows(passages.select("doc_id", "first_token", "end_token", "consistent"), expected)
 
 
+def test_every_item_that_shares_a_window_is_named_and_judged_on_its_own(spark):
+    # Made up for the test: two questions of one template, and a third that lies inside the first.
+    asked = "{} lends {} {} to {}, who is slow to pay, so {} asks for {} back with thanks".format
+    first, second = asked("Ann", 5, "euros", "Bob", "Ann", 5), asked("Eve", 7, "cents", "Fay", "Eve", 7)
+    items = [(1, first), (2, second), (3, first.partition(", so")[0])]
+    benchmark = literal_table(spark, items, "item_id long, text string")
+    rows = list(enumerate(asked("Cem", 8, "yen", "Dee", last, 8) for last in ("Cem", "Dee")))
+    expected = [(0, True, [1, 2, 3], True), (1, True, [3], True)]
+    assert_same_rows(contamination_report(documents(spark, rows), benchmark), expected)
+
+
 def test_only_the_contaminated_rows_go_even_under_a_shared_or_null_id(spark, benchmark):
     clean = [(1, "fine"), (1, "fine"), (None, None), (2, "")]
     docs = documents(spark, [*clean, (1, SHORT), (None, SHORT), (3, SHORT), (3, SHORT)])
