@@ -30,7 +30,11 @@ _MAX_FILTER_BITS = 1 << 28
 
 @dataclass(frozen=True)
 class Matching:
-    """A window has ``window`` tokens, or all those of a shorter item. It needs ``min_literals`` that are no slots."""
+    """A window has ``window`` tokens, or all those of a shorter item. It needs ``min_literals`` that are no slots.
+
+    Where no window of an item has that many, its windows widen until one does, up to the whole item. An item with
+    fewer literals in all is found only as written, and one with fewer tokens is not found.
+    """
 
     window: int = 10
     min_literals: int = 5
@@ -41,8 +45,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
     They have ``doc_id``, ``text_key``, ``item_id``, ``first_token``, ``end_token``, ``changed_slots`` and
     ``consistent``. Items that share a window each get a passage, which is judged on their own values. Null and empty
-    texts, and items with too few literal words, match nothing. Null ids are ids like any other. Texts may have any
-    length.
+    texts, and items with too few tokens, match nothing. Null ids are ids like any other. Texts may have any length.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with Workspace(docs.sparkSession) as work:
@@ -112,15 +115,25 @@ def _passages(matches: DataFrame) -> DataFrame:
 def _item_windows(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[tuple]:
     for batch in in_slices(batches):
         tokens = tokenize(batch["text"])
-        widths = np.minimum(np.diff(tokens.offsets), matching.window)[owners_of(tokens.offsets)]
         for view in _views(tokens):
             literals, hasher = offsets_of(view.kinds == LITERAL), RangeHasher(view.template())
+            widths = _window_widths(tokens.offsets, literals, matching)
             for width in np.unique(widths).tolist():
                 is_specific = literals[width:] - literals[:-width] >= matching.min_literals
                 starts = np.flatnonzero(is_specific & (widths[: len(is_specific)] == width))
                 yield _describe(batch, view, starts, width, hasher.windows(width))
 
 
+def _window_widths(offsets: np.ndarray, literals: np.ndarray, matching: Matching) -> np.ndarray:
+    """For each token, the width of its item's windows. ``literals`` counts the literal tokens before each place."""
+    owners, lengths = owners_of(offsets), np.diff(offsets)
+    ends = np.searchsorted(literals, literals[:-1] + matching.min_literals)
+    starts = np.flatnonzero(ends <= offsets[owners + 1])
+    narrowest = lengths.copy()
+    np.minimum.at(narrowest, owners[starts], ends[starts] - starts)
+    return np.minimum(np.maximum(narrowest, matching.window), lengths)[owners]
+
+
 def _document_windows(batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: Broadcast) -> Iterator[tuple]:
     bits = bloom.value
     for batch in in_slices(batches):

@@ -75,6 +75,26 @@ def test_every_item_that_shares_a_window_is_named_and_judged_on_its_own(spark):
     assert_same_rows(contamination_report(documents(spark, rows), benchmark), expected)
 
 
+def test_windows_widen_for_questions_that_are_mostly_numbers(spark):
+    def listed(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    # Questions made up for the test. The last has too few literals to tell its template from any other list.
+    mean, largest = "Find the mean of {} and 99".format, "Which of {} is the largest, given {}?".format
+    items = [(1, mean(listed(1, 6))), (2, largest(listed(1, 30), listed(40, 5))), (3, f"{listed(70, 11)} and 3")]
+    cases = [
+        (f"{prose(1, 20)} {mean(listed(20, 6))} {prose(2, 20)}", [1], True),
+        (largest(listed(100, 30), listed(200, 5)), [2], True),
+        (items[0][1], [1], False),
+        (items[2][1], [3], False),
+        (mean(listed(20, 6)).replace("mean", "sum"), [], False),
+        (f"{listed(300, 11)} and 4", [], False),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, *_) in enumerate(cases)])
+    expected = [(number, bool(found), found, changed) for number, (_, found, changed) in enumerate(cases)]
+    assert_same_rows(contamination_report(docs, literal_table(spark, items, "item_id long, text string")), expected)
+
+
 def test_only_the_contaminated_rows_go_even_under_a_shared_or_null_id(spark, benchmark):
     clean = [(1, "fine"), (1, "fine"), (None, None), (2, "")]
     docs = documents(spark, [*clean, (1, SHORT), (None, SHORT), (3, SHORT), (3, SHORT)])
