@@ -157,6 +157,8 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words and of its end."""
     words = split_words(texts, lower=True)
     first, second, last = (words.content[places] for places in (words.starts, words.starts + 1, words.ends - 1))
+    # Whichever white space follows a word of one byte must not change its key.
+    second[words.ends - words.starts == 1] = ord(" ")
     spelling = _SPELLING_BY_START.take(first.astype(np.uint16) << 8 | second) + _SPELLING_BY_END.take(last)
     keys = words.hashes().view(np.int64) & -SPELLINGS | spelling
     return np.insert(keys, words.offsets[1:], _END_KEY), offsets_of(words.counts + 1)

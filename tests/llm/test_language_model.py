@@ -99,6 +99,13 @@ def test_counts_and_base_scores_are_exact_also_beyond_the_broadcast_words(spark,
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+def test_a_word_of_one_byte_is_one_token_whatever_white_space_follows(spark):
+    model = train_language_model(documents(spark, [(1, "a a\ta\nA")]), SMALL)
+    (row,) = model.score(documents(spark, [(2, "a\ra\x0ba\x0c")])).collect()
+    assert (model.train_tokens, model.distinct_tokens) == (5, 2)
+    assert row[:4] == (2, 4, 4, pytest.approx(3 * math.log10(4.5 / 6.5) + math.log10(1.5 / 6.5)))
+
+
 def test_a_rare_word_takes_its_share_of_its_class(spark, model, counts):
     def symbols_of(text):
         return model.frequent.value.look_up(token_keys(pa.array([text]))[0])[1]
