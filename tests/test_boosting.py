@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams, FeatureSpec
 from cardsift.errors import MissingClassError
-from cardsift.learning import blocks
+from cardsift.learning import blocks, trees
 from cardsift.learning.binning import bin_edges
 from cardsift.learning.boosting import fit_boosted, margins
 from cardsift.learning.model import FraudModel
@@ -99,6 +99,29 @@ def test_a_deep_tree_is_grown_in_full_although_its_levels_take_several_passes(sp
     assert_equals_textbook_boosting(training, [deep, deeper], models)
 
 
+@pytest.mark.parametrize(("row_count", "bins"), [(1, 64), (500, 64), (20_000, 256), (20_000, 16), (90_000, 64)])
+def test_a_pass_sums_exactly_and_scores_only_the_rows_of_its_leaves(monkeypatch, row_count, bins):
+    def add_and_count(margins, *others):
+        scored.append(len(margins))
+        return add_trees(margins, *others)
+
+    add_trees, scored, draw = trees.add_trees, [], np.random.default_rng(0)
+    monkeypatch.setattr(trees, "add_trees", add_and_count)
+    columns, labels = draw.integers(0, bins, (4, row_count), np.uint8), draw.integers(0, 2, row_count, np.uint8)
+    params, splits = replace(SMALL, bins=bins, min_leaf_rows=2), [(0, 0, bins // 2), (1, 1, bins // 2)]
+    request = trees.Request(params, (1.0, 3.0), [([], [2.0])], [0, 2, 3], 1, splits, leaves=[2, 1])
+
+    found = trees.histogram(request, columns, labels, np.zeros(row_count, np.uint64), np.full(row_count, -2.0))
+
+    rows, expected = np.flatnonzero(columns[0] > bins // 2), np.zeros((2, 2, 3, bins), complex)
+    for place, feature in enumerate(request.features):
+        leaves, cells = (columns[1, rows] <= bins // 2).astype(int), columns[feature, rows]
+        np.add.at(expected, (leaves, 0, place, cells), np.where(labels[rows], -1.5 + 0.75j, 0.5 + 0.25j))
+        np.add.at(expected, (leaves, 1, place, cells), 1)
+    np.testing.assert_array_equal(found, expected)
+    assert scored == [len(rows)]
+
+
 def test_every_row_places_the_edges_however_the_rows_are_spread(spark):
     rows = spark.range(60_000).selectExpr(
         "int(id % 3 = 0) fraud_class", "array(pow(id - 20000, 3), 1.7e9 + id, double(id % 2)) features"
