@@ -1,8 +1,10 @@
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams, FeatureSpec
@@ -146,6 +148,26 @@ def test_histograms_summed_in_stages_give_the_same_model(sets, sampled_model, mo
     assert fit_boosted(sets, [SMALL, SAMPLED], block_rows=15)[0][1] == sampled_model
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    def collect_and_measure(self):
+        rows = collect(self)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    collect, sizes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", collect_and_measure)
+    return sizes
+
+
+def test_a_fit_with_many_histograms_collects_only_its_splits(sets, collected_bytes):
+    deep = BoostParams(n_estimators=2, max_depth=12, min_leaf_weight=0.01)
+    spread = fit_boosted(sets[:1], [deep], block_rows=100)
+    _, *passes = collected_bytes
+    assert len(passes) > 4 and max(passes) < 2000
+    assert spread == fit_boosted(sets[:1], [deep])
+
+
 def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid():
     huge = blocks.Layout.plan([300_000_000_000], setting_count=1, cores=8000, block_rows=50_000)
     assert huge.per_task * 50_000 < 2_000_000 and huge.spread == huge.partitions
