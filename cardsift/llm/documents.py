@@ -3,12 +3,10 @@
 Operators work on a projection of their own and join their findings back, so the other columns may have any names.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -61,8 +59,3 @@ def _as_batches(task: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBa
     for columns in task(batch for batch in batches if len(batch)):
         if len(columns[0]):
             yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
-
-
-def open_location(uri: str) -> tuple[FileSystem, str]:
-    """How a task reaches what Spark calls ``uri``."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri).replace(" ", "%20"))

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from cardsift.llm import elias_fano, tokenizing
 from cardsift.llm.arrays import SLICE_BYTES, as_lists, in_slices, list_offsets, slices
-from cardsift.llm.documents import keyed_texts, map_columns, open_location
+from cardsift.llm.documents import keyed_texts, map_columns
 from cardsift.llm.merges import byte_alphabet
 from cardsift.operators.ordering import BUCKET, running_totals
 from cardsift.operators.sizing import shuffle_width
@@ -159,7 +159,7 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, encode: partial, end: np.ndarray, shard_tokens: int
 ) -> Iterator[tuple]:
-    file_system, path = open_location(folder)
+    file_system, path = files.open_location(folder)
     encoded = encode(batches)
     for shard_no, opening in enumerate(encoded):
         name, doc_ids, boundaries = f"{uuid4().hex}.tokens", [], [0]
@@ -183,7 +183,7 @@ def _index(doc_ids: list[int | None], boundaries: list[int], id_width: int) -> b
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) -> Iterator[tuple]:
-    file_system, path = open_location(folder)
+    file_system, path = files.open_location(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{path}/{entry['file']}") as file:
             shard = Shard(file)

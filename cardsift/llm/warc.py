@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm.documents import map_columns, open_location
+from cardsift.llm.documents import map_columns
+from cardsift.sources.files import open_location
 
 _BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 8 * 1024 * 1024
