@@ -113,7 +113,7 @@ def test_a_pass_sums_exactly_and_scores_only_the_rows_of_its_leaves(monkeypatch,
     params, splits = replace(SMALL, bins=bins, min_leaf_rows=2), [(0, 0, bins // 2), (1, 1, bins // 2)]
     request = trees.Request(params, (1.0, 3.0), [([], [2.0])], [0, 2, 3], 1, splits, leaves=[2, 1])
 
-    found = trees.histogram(request, columns, labels, np.zeros(row_count, np.uint64), np.full(row_count, -2.0))
+    found = trees.histogram(request, [(columns, labels, np.zeros(row_count, np.uint64), np.full(row_count, -2.0))])
 
     rows, expected = np.flatnonzero(columns[0] > bins // 2), np.zeros((2, 2, 3, bins), complex)
     for place, feature in enumerate(request.features):
@@ -124,6 +124,17 @@ def test_a_pass_sums_exactly_and_scores_only_the_rows_of_its_leaves(monkeypatch,
     assert scored == [len(rows)]
 
 
+def test_the_rows_of_small_leaves_are_summed_at_once_for_several_blocks(monkeypatch):
+    draw, request = np.random.default_rng(0), trees.Request(SAMPLED, (1.0, 3.0), [], [0, 1], 3, [(0, 0, 55)], [1])
+    columns, labels = draw.integers(0, 64, (2, 900), np.uint8), draw.integers(0, 2, 900, np.uint8)
+    whole = columns, labels, draw.integers(2**64, size=900, dtype=np.uint64), draw.normal(size=900)
+    expected, scored = trees.histogram(request, [whole]), []
+    monkeypatch.setattr(trees, "add_trees", lambda margins, *_: scored.append(margins) or margins)
+    found = trees.histogram(request, list(zip(*(np.split(values, 3, axis=-1) for values in whole))))
+    np.testing.assert_array_equal(found, expected)
+    assert len(scored) == 1
+
+
 def test_every_row_places_the_edges_however_the_rows_are_spread(spark):
     rows = spark.range(60_000).selectExpr(
         "int(id % 3 = 0) fraud_class", "array(pow(id - 20000, 3), 1.7e9 + id, double(id % 2)) features"
