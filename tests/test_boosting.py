@@ -199,6 +199,17 @@ def test_training_survives_the_loss_of_every_cached_block(sets, sampled_model, m
     assert fit_boosted(sets[:1], [SAMPLED], block_rows=150) == [[sampled_model]]
 
 
+def test_passes_read_a_cache_that_needs_no_unpacking_and_may_spill(sets, monkeypatch):
+    def sum_and_look(self, requests):
+        levels.append(self._cached[-1].getStorageLevel())
+        return histograms(self, requests)
+
+    histograms, levels = blocks.BinnedBlocks.histograms, []
+    monkeypatch.setattr(blocks.BinnedBlocks, "histograms", sum_and_look)
+    fit_boosted(sets[:1], [BoostParams(n_estimators=1, max_depth=1)], block_rows=150)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
+
+
 def test_checkpoints_do_not_pile_up_with_the_trees(spark, sets, monkeypatch):
     def checkpoints():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
