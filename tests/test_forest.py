@@ -11,6 +11,7 @@ from cardsift.learning.candidates import CANDIDATES
 from cardsift.learning.forest import fit_forests
 from cardsift.learning.gini import MAX_DEPTH, TreeRules, add_subtree
 from cardsift.learning.training_sets import prepare_sets
+from cardsift.operators.weights import ClassCounts
 
 SPEC = FeatureSpec(passthrough=("v1", "v2", "v3"))
 RULES = TreeRules(0x9E3779B97F4A7C15, resampled=True, feature_count=4, tried=4, bins=6, class_weights=(0.6, 2.5))
@@ -88,3 +89,13 @@ def test_large_nodes_that_cannot_be_split_are_leaves_and_go_to_no_task(spark):
     (model,) = fit_forests([training], tree_count=1, bins=32, subtree_rows=100)
     assert not model.subtree_files
     np.testing.assert_allclose(scores_of(model, training).probability_one, [1 / (1 + 1200 / 2700), 0] * 1500)
+
+
+def test_the_single_tree_learns_from_every_row_and_scores_by_its_leaves_weights(spark):
+    (training,) = noisy_sets(spark, "true")
+    huge = replace(training, counts=ClassCounts(10**9, 10**7))
+    assert CANDIDATES["tree"].within_bound(huge) is huge
+
+    scores = scores_of(*CANDIDATES["tree"].fit([training]), training)
+    share = scores.fraud_class.groupby(scores.features.map(tuple)).transform("mean")
+    np.testing.assert_allclose(scores.probability_one, 4 * share / (3 * share + 1), atol=1e-7)
