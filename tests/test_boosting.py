@@ -179,6 +179,14 @@ def test_a_fit_with_many_histograms_collects_only_its_splits(sets, collected_byt
     assert spread == fit_boosted(sets[:1], [deep])
 
 
+def test_row_counts_for_a_least_leaf_size_stay_on_the_executors_too(sets, collected_bytes, monkeypatch):
+    monkeypatch.setattr(blocks, "_DIRECT_SUM_LEAVES", 0)
+    limited = replace(SMALL, n_estimators=2, min_leaf_rows=20)
+    (models,) = fit_boosted(sets[:1], [limited], block_rows=100)
+    assert max(collected_bytes[1:]) < 2000
+    assert_equals_textbook_boosting(sets[0], [limited], models)
+
+
 def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid():
     huge = blocks.Layout.plan([300_000_000_000], setting_count=1, cores=8000, block_rows=50_000)
     assert huge.per_task * 50_000 < 2_000_000 and huge.spread == huge.partitions
