@@ -194,6 +194,11 @@ def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid()
     assert (small.partitions, small.spread) == (8, 1)
 
 
+@pytest.mark.parametrize(("block_count", "partitions"), [(400, 24), (780, 36)])
+def test_the_last_tasks_of_a_pass_keep_every_core_busy(block_count, partitions):
+    assert blocks.Layout.plan([block_count * 10], setting_count=1, cores=12, block_rows=10).partitions == partitions
+
+
 def test_training_survives_the_loss_of_every_cached_block(sets, sampled_model, monkeypatch):
     histograms = blocks.BinnedBlocks.histograms
 
