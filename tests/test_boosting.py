@@ -194,6 +194,23 @@ def test_tasks_stay_bounded_on_a_huge_table_and_all_cores_work_on_a_small_grid()
     assert (small.partitions, small.spread) == (8, 1)
 
 
+def test_a_search_gets_a_task_for_each_fold_and_group_only_while_tasks_stay_bounded():
+    search = blocks.Layout.plan([600_000, *[600_001] * 4], setting_count=36, cores=12, block_rows=50_000)
+    assert (search.partitions, search.per_task, search.spread) == (60, 13, 1)
+    larger = blocks.Layout.plan([1_600_001] * 5, setting_count=36, cores=12, block_rows=50_000)
+    one_setting = blocks.Layout.plan([600_000] * 50, setting_count=1, cores=12, block_rows=50_000)
+    for layout in (larger, one_setting):
+        assert layout.groups == 1 and layout.spread > 1 and layout.per_task <= 32
+
+
+def test_a_search_of_many_settings_takes_no_pass_and_gives_the_same_models(spark, sets, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    settings = [replace(SAMPLED, n_estimators=2, seed=seed) for seed in range(2 * cores)]
+    expected = fit_boosted(sets, settings)
+    monkeypatch.setattr(blocks.BinnedBlocks, "histograms", lambda *_: pytest.fail("histograms left their tasks"))
+    assert fit_boosted(sets, settings, block_rows=15) == expected
+
+
 @pytest.mark.parametrize(("block_count", "partitions"), [(400, 24), (780, 36)])
 def test_the_last_tasks_of_a_pass_keep_every_core_busy(block_count, partitions):
     assert blocks.Layout.plan([block_count * 10], setting_count=1, cores=12, block_rows=10).partitions == partitions
