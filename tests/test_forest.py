@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.config import FeatureSpec
-from cardsift.learning import forest
+from cardsift.learning import forest, gini
 from cardsift.learning.candidates import CANDIDATES
 from cardsift.learning.forest import fit_forests
 from cardsift.learning.gini import MAX_DEPTH, TreeRules, add_subtree
@@ -57,6 +57,37 @@ def test_every_split_has_the_least_impurity_and_no_leaf_could_be_split(depth):
     np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
+def random_rows(row_count, bins):
+    draw = np.random.default_rng(0)
+    columns, labels = draw.integers(0, bins, (4, row_count), np.uint8), draw.integers(0, 2, row_count, np.uint8)
+    return columns, labels, draw.integers(1, 4, row_count, np.uint8)
+
+
+@pytest.mark.parametrize("bins", [6, 128, 256])
+def test_large_nodes_look_up_no_single_bins_and_give_the_same_subtree(monkeypatch, bins):
+    def grown(rows_alone):
+        looked_up = []
+        monkeypatch.setattr(gini, "_ROWS_ALONE", rows_alone)
+        monkeypatch.setattr(gini, "_bins_at", lambda *args: looked_up.append(len(args[-1])) or bins_at(*args))
+        return RULES._replace(tried=2, bins=bins).subtree(1, *random_rows(5000, bins)).tolist(), sum(looked_up)
+
+    bins_at = gini._bins_at
+    subtrees, lookups = zip(*map(grown, (1, gini._ROWS_ALONE, 5000)))
+    assert subtrees[0] == subtrees[1] == subtrees[2]
+    assert 0 == lookups[0] < lookups[1] < lookups[2]
+
+
+@pytest.mark.parametrize("leaves", [[3], [25, 0, 7], list(range(25, 0, -2))])
+def test_few_leaves_and_many_are_counted_exactly_even_if_a_block_has_no_rows_in_one(leaves):
+    (columns, labels, copies), leaf_of_row = random_rows(900, RULES.bins), np.arange(900).astype(np.uint8) % 20
+    features, expected = RULES.features(np.add(leaves, 1)), np.zeros((4, 2, len(leaves), RULES.bins))
+    for (try_no, place), feature in np.ndenumerate(features):
+        rows = leaf_of_row == leaves[place]
+        np.add.at(expected, (try_no, labels[rows], place, columns[feature, rows]), copies[rows] - 1)
+    found = RULES.leaf_counts(features, columns, labels, copies - 1, leaf_of_row, leaves)
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_each_tree_has_its_own_resample_and_each_node_its_own_features():
     hashes = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
     one, other = RULES.copies(hashes), RULES._replace(salt=0xBF58476D1CE4E5B9).copies(hashes)
