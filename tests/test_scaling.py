@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.functions.rules import transaction_rules
-from cardsift.operators.cleaning import rejected
+from cardsift.operators.cleaning import deduplicate, rejected
 from cardsift.operators.curves import threshold_table
 from cardsift.operators.merging import latest_versions, stored_matches
 from cardsift.operators.sampling import assign_folds, only_sample, split_at_random
@@ -60,6 +60,14 @@ def test_rank_limits_apply_before_the_shuffle(spark, odd_dir, plan_of):
         assert re.search("WindowGroupLimit.*Partial", plan_of(rows))
 
 
+def test_copies_by_key_are_dropped_before_the_shuffle_without_an_aggregate_of_each_column(spark, plan_of):
+    rows = spark.range(60).selectExpr("nullif(id % 3, 0) txn_id", "double(nullif(id % 3, 1)) amount")
+    distinct = deduplicate(rows, "txn_id")
+    plan = plan_of(distinct)
+    assert re.search("WindowGroupLimit.*Partial", plan) and "Aggregate" not in plan
+    assert distinct.orderBy("txn_id").collect() == [(None, 0.0), (1, None), (2, 2.0)]
+
+
 def test_splitting_sampling_and_matching_do_not_shuffle_the_wide_rows(spark, odd_dir, plan_of, as_if_large):
     stored = read_table(spark, odd_dir, "card_txns")
     sample = only_sample(stored, "fraud_class", test_share=0.2, sample_share=0.1, min_rows=5, seed=1)
