@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from cardsift.config import BoostParams, FeatureSpec
 from cardsift.errors import MissingClassError
+from cardsift.functions.hashing import seeded_hash
 from cardsift.learning import blocks, trees
 from cardsift.learning.binning import bin_edges
 from cardsift.learning.boosting import fit_boosted, margins
 from cardsift.learning.model import FraudModel
 from cardsift.learning.training_sets import prepare_sets
 from cardsift.learning.trees import LEAVES_PER_PASS, leaf_members
+from cardsift.schema import DEFAULT_SEED
 from cardsift.sources.artifacts import load_model, save_model
 from tests.comparison import assert_same_rows
 from tests.datasets import INF, txn, txn_frame
@@ -240,6 +242,42 @@ def test_passes_read_a_cache_that_needs_no_unpacking_and_may_spill(sets, monkeyp
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
 
 
+def test_a_pass_copies_only_the_margins_to_python_and_the_fit_leaves_no_files(spark, monkeypatch):
+    def sum_and_measure(self, requests):
+        outcome = histograms(self, requests)
+        sizes.append(self._cached[-1].map(pickle.dumps).map(len).sum())
+        return outcome
+
+    names = tuple(f"v{number}" for number in range(1, 29))
+    values = (f"double(hash(id, '{name}')) {name}" for name in (*names, "amount"))
+    wide = spark.range(6000).selectExpr("id txn_id", "int(id % 9 = 0) fraud_class", *values)
+    histograms, sizes = blocks.BinnedBlocks.histograms, []
+    monkeypatch.setattr(blocks.BinnedBlocks, "histograms", sum_and_measure)
+    monkeypatch.setattr(blocks, "_TREES_PER_UPDATE", 1)
+    training = prepare_sets(wide, FeatureSpec(passthrough=names), [F.lit(True)])
+    fit_boosted(training, [BoostParams(n_estimators=2, max_depth=1)], block_rows=2000)
+    assert len(sizes) == 2 and max(sizes) < 9 * 6000
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/blocks-*"))
+
+
+def test_shared_storage_that_is_not_mounted_gives_the_same_model(sets, sampled_model, monkeypatch):
+    monkeypatch.setattr(blocks, "mounted_path", lambda *_: None)
+    assert fit_boosted(sets[:1], [SAMPLED], block_rows=150) == [[sampled_model]]
+
+
+def test_packed_blocks_hold_every_row_with_its_own_bins_label_and_hash(spark, sets):
+    rows = spark.range(900, numPartitions=4).selectExpr(
+        "nullif(id % 700, 3) txn_id", "int(id % 3 = 0) fraud_class", "array(double(id % 5), double(id % 7)) features"
+    )
+    block_no, row_hash = F.pmod(seeded_hash("block", DEFAULT_SEED), F.lit(6)), seeded_hash("rows", DEFAULT_SEED)
+    expected = rows.select(block_no, row_hash, "fraud_class", *(F.col("features")[at].cast("int") for at in (0, 1)))
+    found = []
+    for block in blocks.pack_blocks([replace(sets[0], rows=rows)], [[np.arange(7.0)] * 2], [6]).collect():
+        hashes, bins = np.frombuffer(block.hashes, np.int64), np.frombuffer(block.bins, np.uint8).reshape(2, -1)
+        found += [(block.block_no, *row) for row in zip(hashes.tolist(), block.labels, *bins.tolist())]
+    assert sorted(found) == sorted(map(tuple, expected.collect()))
+
+
 def test_checkpoints_do_not_pile_up_with_the_trees(spark, sets, monkeypatch):
     def checkpoints():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
