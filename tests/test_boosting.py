@@ -126,6 +126,14 @@ def test_a_pass_sums_exactly_and_scores_only_the_rows_of_its_leaves(monkeypatch,
     assert scored == [len(rows)]
 
 
+@pytest.mark.parametrize("split_count", [0, 3, 255, 300])
+def test_rows_get_the_number_that_was_given_to_their_leaf(split_count):
+    splits, columns = [(leaf, 0, leaf) for leaf in range(split_count)], np.arange(400)[None]
+    leaves, numbering = np.minimum(columns[0], split_count), [(7 * leaf + 1) % 65 for leaf in range(split_count + 1)]
+    np.testing.assert_array_equal(trees.leaf_numbers(splits, columns), leaves)
+    np.testing.assert_array_equal(trees.leaf_numbers(splits, columns, numbering), np.take(numbering, leaves))
+
+
 def test_the_rows_of_small_leaves_are_summed_at_once_for_several_blocks(monkeypatch):
     draw, request = np.random.default_rng(0), trees.Request(SAMPLED, (1.0, 3.0), [], [0, 1], 3, [(0, 0, 55)], [1])
     columns, labels = draw.integers(0, 64, (2, 900), np.uint8), draw.integers(0, 2, 900, np.uint8)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from cardsift.config import BoostParams, FeatureSpec, ModelConfig, config_document
 from cardsift.operators.features import FeatureTransform, fit_exact, fit_interpolated
 from cardsift.operators.profiling import correlations
-from cardsift.plans.gold import build_gold, read_gold
+from cardsift.plans.gold import build_gold, read_gold, split_silver
 from cardsift.queries import features, profiling
 from cardsift.queries.inputs import clean_txns
 from cardsift.schema import FEATURES
 from cardsift.sources.artifacts import load_transform, save_transform
+from cardsift.sources.layers import Layer
 from tests.brute_force import holds_rank_near
 from tests.comparison import assert_same_rows
 from tests.datasets import read_pandas, txn, txn_frame, usable_pandas, write_tables
@@ -85,6 +86,23 @@ def test_the_gold_job_reports_both_sides_and_saves_its_transform(spark, folder):
     assert load_transform(spark, f"{folder}/transform") == transform
 
 
+def test_gold_is_written_without_sorting_its_rows_by_side(spark, folder, monkeypatch):
+    def replace_and_look(layer, *arguments):
+        limits.append(int(spark.conf.get(setting)))
+        return replace(layer, *arguments)
+
+    setting, replace, limits = "spark.sql.maxConcurrentOutputFileWriters", Layer.replace, []
+    monkeypatch.setattr(Layer, "replace", replace_and_look)
+    txn_frame(spark, [txn(number) for number in range(100)]).coalesce(1).write.parquet(f"{folder}/silver")
+    config, before = ModelConfig.from_document(config_document(FeatureSpec(), BoostParams())), spark.conf.get(setting)
+
+    build_gold(spark, config, f"{folder}/silver", f"{folder}/gold", f"{folder}/transform")
+
+    assert min(limits) > 2 and spark.conf.get(setting) == before
+    stored, expected = read_gold(spark, f"{folder}/gold")[0], split_silver(spark, config, f"{folder}/silver")
+    assert sorted(stored.select("txn_id", "split").collect()) == sorted(expected.select("txn_id", "split").collect())
+
+
 def test_test_rows_do_not_affect_the_scaling(spark, tmp_path_factory):
     def gold_of(rows):
         return features.gold_features(spark, write_tables(tmp_path_factory.mktemp("gold"), card_txns=rows)).collect()
